@@ -169,3 +169,235 @@ def detect_trends_by_language_job(spark: SparkSession, base: str) -> DataFrame:
     enriched = inp.enriched.withColumn("lang", language_key())
     occ = extract.extract_keywords(enriched, inp.stopwords, carry=("lang",))
     return trends.detect_trends(occ, DEFAULT_TRENDS, group=("lang",))
+
+
+# --- archive quality -------------------------------------------------------
+
+def validate_keyword_counts_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every archived count row with its first broken rule (null when valid)."""
+    from trendwise.operators.quality import validate_keyword_counts
+    return validate_keyword_counts(Inputs(spark, base).table("count_records"))[0]
+
+
+def validate_trend_alerts_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every archived alert row with its first broken rule (null when valid)."""
+    from trendwise.operators.quality import validate_trend_alerts
+    return validate_trend_alerts(Inputs(spark, base).table("alert_records"))[0]
+
+
+def archive_quality_report_job(spark: SparkSession, base: str) -> DataFrame:
+    """Validate both archives, write valid rows and rejects to separate tables, report per rule."""
+    from trendwise.operators import quality
+    from trendwise.session import work_path
+    inp = Inputs(spark, base)
+    out = work_path(spark, "archive-quality")
+    tagged = {}
+    for name, check in [("count_records", quality.validate_keyword_counts),
+                        ("alert_records", quality.validate_trend_alerts)]:
+        all_rows, valid, rejects = check(inp.table(name))
+        valid.write.mode("overwrite").parquet(f"{out}/{name}_valid")
+        rejects.write.mode("overwrite").parquet(f"{out}/{name}_rejects")
+        back_valid = spark.read.parquet(f"{out}/{name}_valid").withColumn(
+            "violation", F.lit(None).cast("string"))
+        tagged[name] = back_valid.unionByName(spark.read.parquet(f"{out}/{name}_rejects"))
+    return quality.quality_report(tagged["count_records"], tagged["alert_records"])
+
+
+def _valid_alerts(inp: Inputs) -> DataFrame:
+    from trendwise.operators.quality import validate_trend_alerts
+    return validate_trend_alerts(inp.table("alert_records"))[1]
+
+
+def _valid_counts(inp: Inputs) -> DataFrame:
+    from trendwise.operators.quality import validate_keyword_counts
+    return validate_keyword_counts(inp.table("count_records"))[1]
+
+
+def trend_history_job(spark: SparkSession, base: str) -> DataFrame:
+    from trendwise.operators.quality import trend_history
+    return trend_history(_valid_alerts(Inputs(spark, base)))
+
+
+def merge_counts_into_archive_job(spark: SparkSession, base: str) -> DataFrame:
+    """Upsert fresh sliding-window counts into a copy of the count archive and read it back."""
+    from trendwise.operators import quality
+    from trendwise.session import work_path
+    inp = Inputs(spark, base)
+    root = work_path(spark, "count-archive")
+    archive = f"{root}/counts"
+    inp.table("count_records").write.parquet(archive)
+    merge_counts_into_archive(spark, archive, windows.keyword_counts(inp.occurrences, SLIDING),
+                              f"{root}/rejects")
+    return spark.read.schema(schemas.COUNT_SCHEMA).parquet(archive)
+
+
+def merge_counts_into_archive(spark: SparkSession, archive: str, fresh: DataFrame,
+                              rejects_path: str) -> None:
+    """Replace the count archive at ``archive`` by its upsert with ``fresh``.
+
+    Rejected archive rows are kept at ``rejects_path``. The merged rows are
+    checkpointed to the shared checkpoint folder first, which cuts the
+    lineage back to the archive files so they can be replaced.
+    """
+    from trendwise.operators import quality
+    from trendwise.session import shared_root
+    shared_root(spark)
+    current = spark.read.schema(schemas.COUNT_SCHEMA).parquet(archive)
+    _, valid, rejects = quality.validate_keyword_counts(current)
+    rejects.write.mode("overwrite").parquet(rejects_path)
+    merged = quality.merge_counts(valid, fresh).checkpoint(eager=True)
+    merged.write.mode("overwrite").parquet(archive)
+
+
+def reconcile_archived_counts_job(spark: SparkSession, base: str) -> DataFrame:
+    from trendwise.operators.quality import reconcile_counts
+    inp = Inputs(spark, base)
+    return reconcile_counts(_valid_counts(inp), inp.occurrences)
+
+
+# --- messages --------------------------------------------------------------
+
+def consume_posts_job(spark: SparkSession, base: str) -> DataFrame:
+    from trendwise.sources.messages import consume_posts
+    return consume_posts(Inputs(spark, base).table("post_messages"))
+
+
+def consume_rejects_job(spark: SparkSession, base: str) -> DataFrame:
+    from trendwise.sources.messages import consume_rejects
+    return consume_rejects(Inputs(spark, base).table("post_messages"))
+
+
+def dedupe_messages_job(spark: SparkSession, base: str) -> DataFrame:
+    from trendwise.sources.messages import dedupe_messages
+    return dedupe_messages(Inputs(spark, base).table("post_messages"))
+
+
+def publish_posts_job(spark: SparkSession, base: str) -> DataFrame:
+    from trendwise.sources.messages import publish_posts, write_messages
+    from trendwise.session import work_path
+    messages = publish_posts(post_ops.conform_posts(Inputs(spark, base).posts))
+    path = work_path(spark, "post-topic")
+    write_messages(messages, path)
+    return spark.read.schema("key string, value string").json(path)
+
+
+def publish_alerts_job(spark: SparkSession, base: str) -> DataFrame:
+    from trendwise.sources.messages import publish_alerts, write_messages
+    from trendwise.session import work_path
+    inp = Inputs(spark, base)
+    from trendwise.operators.quality import validate_trend_alerts
+    _, valid, rejects = validate_trend_alerts(inp.table("alert_records"))
+    path = work_path(spark, "alert-topic")
+    rejects.write.mode("overwrite").parquet(f"{path}-rejects")
+    write_messages(publish_alerts(valid.distinct()), path)
+    return spark.read.schema("key string, value string").json(path)
+
+
+def message_roundtrip_job(spark: SparkSession, base: str) -> DataFrame:
+    """Posts published to a message folder, read back and decoded by the consumer."""
+    from trendwise.sources.messages import as_messages, consume_posts, publish_posts
+    from trendwise.session import work_path
+    path = work_path(spark, "roundtrip-topic")
+    as_messages(publish_posts(post_ops.conform_posts(Inputs(spark, base).posts))).write.parquet(path)
+    messages = spark.read.parquet(path)
+    return consume_posts(messages).select(*schemas.POST_COLUMNS)
+
+
+# --- lake ------------------------------------------------------------------
+
+def _lake_posts(spark: SparkSession, base: str, path: str) -> None:
+    """Enriched posts minus bad clocks (judged on the chosen row) into the posts lake."""
+    from trendwise.sources.lake import write_posts
+    inp = Inputs(spark, base)
+    enriched = inp.enriched
+    chosen = inp.posts.select("uri", post_ops.clock_reason().alias("reason"))
+    kept = enriched.join(chosen, "uri")
+    kept.where(F.col("reason").isNotNull()).drop("reason").write.mode("overwrite").parquet(
+        f"{path}-quarantine")
+    write_posts(kept.where(F.col("reason").isNull()).drop("reason"), path)
+
+
+def write_lake_posts_job(spark: SparkSession, base: str) -> DataFrame:
+    from trendwise.sources.lake import partition_summary
+    from trendwise.session import work_path
+    path = work_path(spark, "lake-posts")
+    _lake_posts(spark, base, path)
+    summary = partition_summary(spark, path, "event_date", "created_at")
+    return summary.select("event_date", F.col("rows").alias("posts"), "first_at", "last_at")
+
+
+def write_lake_counts_job(spark: SparkSession, base: str) -> DataFrame:
+    from trendwise.sources.lake import read_lake, write_counts
+    from trendwise.session import work_path
+    path = work_path(spark, "lake-counts")
+    write_counts(windows.keyword_counts(Inputs(spark, base).occurrences, SLIDING), path)
+    lake = read_lake(spark, path)
+    return lake.groupBy("window_date").agg(
+        F.count(F.lit(1)).cast("long").alias("rows"), F.sum("count").cast("long").alias("occurrences"))
+
+
+def write_lake_alerts_job(spark: SparkSession, base: str) -> DataFrame:
+    from trendwise.sources.lake import read_lake, write_alerts
+    from trendwise.session import work_path
+    path = work_path(spark, "lake-alerts")
+    write_alerts(trends.detect_trends(Inputs(spark, base).occurrences, DEFAULT_TRENDS), path)
+    lake = read_lake(spark, path)
+    return lake.groupBy("window_date").agg(
+        F.count(F.lit(1)).cast("long").alias("alerts"),
+        F.count_distinct("window_start").cast("long").alias("windows"))
+
+
+REPLAY_RANGE = ("2026-03-05T00:00:00Z", "2026-03-07T00:00:00Z")
+
+
+def read_lake_range_job(spark: SparkSession, base: str) -> DataFrame:
+    from trendwise.config import utc
+    from trendwise.sources.lake import read_posts_range
+    from trendwise.session import work_path
+    path = work_path(spark, "lake-posts")
+    _lake_posts(spark, base, path)
+    start, end = (utc(t) for t in REPLAY_RANGE)
+    return read_posts_range(spark, path, start, end)
+
+
+def backfill_trends_from_lake_job(spark: SparkSession, base: str) -> DataFrame:
+    """Recompute alerts of a past range from the posts lake and replace their lake partitions."""
+    from trendwise.config import utc
+    from trendwise.session import work_path
+    root = work_path(spark, "backfill")
+    _lake_posts(spark, base, f"{root}/posts")
+    start, end = (utc(t) for t in REPLAY_RANGE)
+    return backfill_trends(spark, f"{root}/posts", f"{root}/alerts", f"{root}/alert-topic",
+                           Inputs(spark, base).stopwords, start, end, DEFAULT_TRENDS)
+
+
+def backfill_trends(spark: SparkSession, posts_lake: str, alerts_lake: str, topic_path: str,
+                    stopwords: list[str], start, end, cfg: TrendConfig) -> DataFrame:
+    """Alerts for windows inside ``[start, end)`` recomputed from archived posts.
+
+    Reads only the lake dates the range needs, plus one window length
+    before ``start`` for the first windows' previous counts; overwrites the
+    alert partitions of the range and republishes the alerts.
+    """
+    from trendwise.sources.lake import read_posts_range, write_alerts
+    from trendwise.sources.messages import publish_alerts, write_messages
+    posts = read_posts_range(spark, posts_lake, start - cfg.size, end)
+    occ = extract.extract_keywords(posts, stopwords)
+    alerts = trends.detect_trends(occ, cfg.with_(coverage=(start, end)))
+    alerts = alerts.checkpoint(eager=True)
+    write_alerts(alerts, alerts_lake)
+    write_messages(publish_alerts(alerts), topic_path)
+    return alerts
+
+
+def current_trends_job(spark: SparkSession, base: str) -> DataFrame:
+    """Snapshot of the valid archived alerts of the newest window ending within 6 hours of the instant."""
+    from datetime import timedelta
+    from trendwise.config import utc
+    from trendwise.sources.lake import newest_window, read_snapshot, replace_snapshot
+    from trendwise.session import work_path
+    alerts = _valid_alerts(Inputs(spark, base)).distinct()
+    snap = newest_window(alerts, utc("2026-03-10T12:00:00Z"), timedelta(hours=6))
+    path = work_path(spark, "current-trends")
+    replace_snapshot(snap, path, "20260310T120000Z")
+    return read_snapshot(spark, path)

@@ -193,3 +193,235 @@ SELECT make_timestamp(ws) AT TIME ZONE 'UTC' AS window_start,
        confidence AS confidence_score, ua AS unique_authors, rnk AS rank
 FROM top
 """)
+
+
+_POST_COLS = "uri, author_did, text, created_at, language, reply_to, mentions, hashtags"
+
+CONFORM_POSTS = """
+SELECT uri, author_did, text, created_at, language, reply_to,
+       coalesce(mentions, []::VARCHAR[]) AS mentions, coalesce(hashtags, []::VARCHAR[]) AS hashtags
+FROM post_feed
+"""
+
+INGEST_POSTS = f"SELECT {_POST_COLS}, seq, ingested_at FROM post_feed"
+
+DEDUPE_POSTS = f"WITH {POSTS_CTE} SELECT {_POST_COLS}, seq, ingested_at FROM posts"
+
+QUARANTINE_BAD_CLOCKS = f"""
+SELECT {_POST_COLS}, seq, ingested_at,
+       CASE WHEN created_at IS NULL THEN 'null_time' ELSE 'future_time' END AS reason
+FROM post_feed
+WHERE created_at IS NULL OR created_at > ingested_at + INTERVAL 5 MINUTE
+"""
+
+_HASHTAGS = ("list_filter(regexp_extract_all(coalesce(text, ''), "
+             f"'(?:^|{_WS})#([\\p{{L}}\\p{{M}}\\p{{N}}_]+)', 1), "
+             "lambda x, i: list_position(regexp_extract_all(coalesce(text, ''), "
+             f"'(?:^|{_WS})#([\\p{{L}}\\p{{M}}\\p{{N}}_]+)', 1), x) = i)")
+
+EXTRACT_HASHTAGS = f"WITH {POSTS_CTE} SELECT uri, {_HASHTAGS} AS hashtags FROM posts"
+
+CURRENT_HANDLES_CTE = f"""
+lookup AS (
+  SELECT handle, did, updated_at FROM (
+    SELECT lower(regexp_replace(handle, '^{_WS}+|{_WS}+$', '', 'g')) AS handle, did, updated_at,
+           row_number() OVER (PARTITION BY lower(regexp_replace(handle, '^{_WS}+|{_WS}+$', '', 'g'))
+                              ORDER BY updated_at DESC, did ASC) AS rn_
+    FROM handles) WHERE rn_ = 1
+)"""
+
+CURRENT_HANDLES = f"WITH {CURRENT_HANDLES_CTE} SELECT handle, did, updated_at FROM lookup"
+
+MENTIONS_CTE = f"""
+named AS (
+  SELECT uri, lower(unnest(regexp_extract_all(coalesce(text, ''),
+         '(?:^|{_WS})@([A-Za-z0-9.-]*[A-Za-z0-9])', 1))) AS handle
+  FROM posts
+),
+resolved AS (
+  SELECT n.uri, l.did FROM named n JOIN lookup l USING (handle)
+  UNION ALL
+  SELECT uri, unnest(mentions) AS did FROM posts
+),
+mention_lists AS (
+  SELECT p.uri, coalesce(list_sort(list_distinct(list(r.did) FILTER (WHERE r.did IS NOT NULL))),
+                         []::VARCHAR[]) AS mentions
+  FROM posts p LEFT JOIN resolved r USING (uri) GROUP BY p.uri
+)"""
+
+EXTRACT_MENTIONS = (f"WITH {POSTS_CTE}, {CURRENT_HANDLES_CTE}, {MENTIONS_CTE} "
+                    "SELECT uri, mentions FROM mention_lists")
+
+LANGUAGE_CTE = f"""
+profiles AS (
+  SELECT DISTINCT lang, lower(regexp_replace(word, '^{_WS}+|{_WS}+$', '', 'g')) AS w FROM stopwords
+),
+post_words AS (
+  SELECT DISTINCT uri, {_jlower('w0')} AS w FROM (
+    SELECT uri, unnest(regexp_extract_all(text, '[\\p{{L}}\\p{{M}}\\p{{N}}_]+')) AS w0
+    FROM posts WHERE text IS NOT NULL)
+),
+lang_scores AS (
+  SELECT uri, lang, count(*) AS s FROM post_words JOIN profiles USING (w) GROUP BY uri, lang
+),
+guess AS (
+  SELECT uri, lang FROM (
+    SELECT uri, lang, row_number() OVER (PARTITION BY uri ORDER BY s DESC, lang ASC) AS rn_
+    FROM lang_scores) WHERE rn_ = 1
+)"""
+
+DETECT_LANGUAGE = (f"WITH {POSTS_CTE}, {LANGUAGE_CTE} "
+                   "SELECT p.uri, coalesce(p.language, g.lang) AS language "
+                   "FROM posts p LEFT JOIN guess g USING (uri)")
+
+ENRICH_POSTS = (f"WITH {POSTS_CTE}, {CURRENT_HANDLES_CTE}, {MENTIONS_CTE}, {LANGUAGE_CTE} "
+                f"""
+SELECT p.uri, p.author_did, p.text, p.created_at, coalesce(p.language, g.lang) AS language,
+       p.reply_to, m.mentions, {_HASHTAGS.replace('coalesce(text', 'coalesce(p.text')} AS hashtags
+FROM posts p LEFT JOIN guess g USING (uri) JOIN mention_lists m USING (uri)
+""")
+
+EXTRACT_PHRASES = f"""
+WITH {POSTS_CTE}, {STOPS_CTE}, {TOKENS_CTE}
+SELECT a.uri, a.position::BIGINT AS position, a.author_did, a.created_at,
+       a.tok || ' ' || b.tok AS keyword, {_jlower("a.tok || ' ' || b.tok")} AS normalized_keyword
+FROM passed a JOIN passed b ON b.uri = a.uri AND b.position = a.position + 1
+WHERE a.ok AND b.ok
+"""
+
+NORMALIZE_KEYWORDS = f"""
+SELECT keyword, nk AS normalized_keyword FROM (
+  SELECT DISTINCT keyword,
+         regexp_replace({_jlower(f"regexp_replace(regexp_replace(keyword, '^{_WS}+|{_WS}+$', '', 'g'), '^#', '')")},
+                        '{_WS}+', ' ', 'g') AS nk
+  FROM count_records WHERE keyword IS NOT NULL)
+WHERE length(nk) > 0
+"""
+
+_COUNT_RULE = """CASE
+  WHEN NOT coalesce(count >= 0, false) THEN 'K1'
+  WHEN NOT coalesce(unique_authors >= 0, false) THEN 'K2'
+  WHEN NOT coalesce(window_start < window_end, false) THEN 'K3'
+  WHEN normalized_keyword IS NULL OR normalized_keyword = '' THEN 'K4' END"""
+
+_ALERT_RULE = """CASE
+  WHEN NOT coalesce(frequency >= 0, false) THEN 'T1'
+  WHEN NOT coalesce(confidence_score >= 0 AND confidence_score <= 1
+                    AND NOT isnan(confidence_score), false) THEN 'T2'
+  WHEN NOT coalesce(unique_authors >= 0, false) THEN 'T3'
+  WHEN NOT coalesce(rank >= 1, false) THEN 'T4'
+  WHEN NOT coalesce(window_start < window_end, false) THEN 'T5' END"""
+
+VALIDATE_KEYWORD_COUNTS = f"SELECT *, {_COUNT_RULE} AS violation FROM count_records"
+
+VALIDATE_TREND_ALERTS = f"SELECT *, {_ALERT_RULE} AS violation FROM alert_records"
+
+ARCHIVE_QUALITY_REPORT = f"""
+SELECT table_name, outcome, count(*) AS rows FROM (
+  SELECT 'count_records' AS table_name, coalesce({_COUNT_RULE}, 'valid') AS outcome FROM count_records
+  UNION ALL
+  SELECT 'alert_records', coalesce({_ALERT_RULE}, 'valid') FROM alert_records)
+GROUP BY table_name, outcome
+"""
+
+TREND_HISTORY = f"""
+WITH valid AS (SELECT DISTINCT * FROM alert_records WHERE {_ALERT_RULE} IS NULL)
+SELECT keyword, count(DISTINCT (window_start, window_end)) AS alerts,
+       min(window_start) AS first_window_start, max(window_start) AS last_window_start,
+       min(rank) AS best_rank, max(frequency) AS peak_frequency,
+       max(CASE WHEN NOT isnan(growth_rate) THEN growth_rate END) AS max_growth_rate
+FROM valid GROUP BY keyword
+"""
+
+DEDUPE_MESSAGES = """
+SELECT key, value, topic, partition, "offset", "timestamp", timestampType FROM (
+  SELECT *, row_number() OVER (PARTITION BY key, value
+                               ORDER BY "timestamp", partition, "offset") AS rn_
+  FROM post_messages WHERE key IS NOT NULL) WHERE rn_ = 1
+UNION ALL
+SELECT key, value, topic, partition, "offset", "timestamp", timestampType
+FROM post_messages WHERE key IS NULL
+"""
+
+RECONCILE_ARCHIVED_COUNTS = f"""
+WITH {POSTS_CTE}, {STOPS_CTE}, {TOKENS_CTE},
+arch AS (SELECT DISTINCT * FROM count_records WHERE {_COUNT_RULE} IS NULL),
+win AS (SELECT DISTINCT window_start, window_end, normalized_keyword FROM arch),
+rec AS (
+  SELECT w.window_start, w.window_end, w.normalized_keyword,
+         count(o.uri) AS rc, count(DISTINCT o.author_did) AS ra
+  FROM win w LEFT JOIN occ o ON o.normalized_keyword = w.normalized_keyword
+       AND o.created_at >= w.window_start AND o.created_at < w.window_end
+  GROUP BY w.window_start, w.window_end, w.normalized_keyword
+)
+SELECT a.window_start, a.window_end, a.normalized_keyword, a.keyword,
+       a.count AS archived_count, a.unique_authors AS archived_authors,
+       r.rc AS recomputed_count, r.ra AS recomputed_authors,
+       a.count = r.rc AND a.unique_authors = r.ra AS matches
+FROM arch a JOIN rec r USING (window_start, window_end, normalized_keyword)
+"""
+
+MERGE_COUNTS_INTO_ARCHIVE = f"""
+WITH {POSTS_CTE}, {STOPS_CTE}, {TOKENS_CTE}, {_window_counts(600_000_000, 300_000_000)},
+fresh AS (
+  SELECT kw AS keyword, c AS count, make_timestamp(ws) AT TIME ZONE 'UTC' AS window_start,
+         make_timestamp(ws + 600000000) AT TIME ZONE 'UTC' AS window_end,
+         ua AS unique_authors, normalized_keyword
+  FROM counts
+),
+target AS (SELECT DISTINCT * FROM count_records WHERE {_COUNT_RULE} IS NULL),
+best AS (
+  SELECT * EXCLUDE (rn_) FROM (
+    SELECT *, row_number() OVER (PARTITION BY window_start, window_end, normalized_keyword
+                                 ORDER BY count DESC, unique_authors DESC, keyword ASC) AS rn_
+    FROM target) WHERE rn_ = 1
+)
+SELECT * FROM fresh
+UNION ALL
+SELECT b.* FROM best b WHERE NOT EXISTS (
+  SELECT 1 FROM fresh f WHERE f.window_start = b.window_start AND f.window_end = b.window_end
+    AND f.normalized_keyword = b.normalized_keyword)
+"""
+
+_JSON_STR = "('VARCHAR', 'NULL')"
+_JSON_LIST_OK = ("(json_type(v, '$.{f}') IS NULL OR json_type(v, '$.{f}') = 'NULL' OR "
+                 "(json_type(v, '$.{f}') = 'ARRAY' AND coalesce(list_bool_and(list_transform("
+                 "json_type(v, '$.{f}[*]'), lambda t: t IN ('VARCHAR', 'NULL'))), true)))")
+
+CONSUME_POSTS = f"""
+WITH m AS (
+  SELECT *, try(decode(value)) AS raw_ FROM post_messages
+),
+j AS (
+  SELECT *, CASE WHEN raw_ IS NOT NULL AND json_valid(raw_) AND json_type(raw_) = 'OBJECT'
+                 THEN raw_::JSON END AS v
+  FROM m
+),
+typed AS (
+  SELECT *,
+    (json_type(v, '$.uri') IS NULL OR json_type(v, '$.uri') = 'NULL'
+     OR json_type(v, '$.author_did') IS NULL OR json_type(v, '$.author_did') = 'NULL'
+     OR json_type(v, '$.created_at') IS NULL OR json_type(v, '$.created_at') = 'NULL') AS missing_,
+    (coalesce(json_type(v, '$.uri'), 'NULL') NOT IN {_JSON_STR}
+     OR coalesce(json_type(v, '$.author_did'), 'NULL') NOT IN {_JSON_STR}
+     OR coalesce(json_type(v, '$.created_at'), 'NULL') NOT IN {_JSON_STR}
+     OR coalesce(json_type(v, '$.text'), 'NULL') NOT IN {_JSON_STR}
+     OR coalesce(json_type(v, '$.language'), 'NULL') NOT IN {_JSON_STR}
+     OR coalesce(json_type(v, '$.reply_to'), 'NULL') NOT IN {_JSON_STR}
+     OR NOT {_JSON_LIST_OK.format(f='mentions')}
+     OR NOT {_JSON_LIST_OK.format(f='hashtags')}) AS bad_type_,
+    CASE WHEN regexp_matches(json_extract_string(v, '$.created_at'),
+              '^\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,9}})?(Z|[+-]\\d{{2}}:\\d{{2}})$')
+         THEN try_cast(json_extract_string(v, '$.created_at') AS TIMESTAMPTZ) END AS ts_
+  FROM j
+)
+SELECT json_extract_string(v, '$.uri') AS uri, json_extract_string(v, '$.author_did') AS author_did,
+       json_extract_string(v, '$.text') AS text, ts_ AS created_at,
+       json_extract_string(v, '$.language') AS language,
+       json_extract_string(v, '$.reply_to') AS reply_to,
+       coalesce(CAST(json_extract(v, '$.mentions') AS VARCHAR[]), []::VARCHAR[]) AS mentions,
+       coalesce(CAST(json_extract(v, '$.hashtags') AS VARCHAR[]), []::VARCHAR[]) AS hashtags,
+       partition, "offset"
+FROM typed
+WHERE value IS NOT NULL AND v IS NOT NULL AND NOT missing_ AND NOT bad_type_ AND ts_ IS NOT NULL
+"""
