@@ -401,3 +401,60 @@ def current_trends_job(spark: SparkSession, base: str) -> DataFrame:
     path = work_path(spark, "current-trends")
     replace_snapshot(snap, path, "20260310T120000Z")
     return read_snapshot(spark, path)
+
+
+# --- pipeline statistics and dashboard -------------------------------------
+
+def throughput_totals_job(spark: SparkSession, base: str) -> DataFrame:
+    from trendwise.operators.metrics import pipeline_totals
+    inp = Inputs(spark, base)
+    return pipeline_totals(inp.feed, trends.detect_trends(inp.occurrences, DEFAULT_TRENDS))
+
+
+def processing_time_histogram_job(spark: SparkSession, base: str) -> DataFrame:
+    from trendwise.operators.metrics import processing_time_histogram
+    return processing_time_histogram(Inputs(spark, base).table("stage_timings"))
+
+
+def processing_time_quantiles_job(spark: SparkSession, base: str) -> DataFrame:
+    from trendwise.operators.metrics import processing_time_quantiles
+    return processing_time_quantiles(Inputs(spark, base).table("stage_timings"))
+
+
+def service_health_job(spark: SparkSession, base: str) -> DataFrame:
+    from trendwise.operators.metrics import service_health
+    return service_health(Inputs(spark, base).table("metric_samples"))
+
+
+def counter_rate_job(spark: SparkSession, base: str) -> DataFrame:
+    from trendwise.operators.metrics import counter_rate
+    return counter_rate(Inputs(spark, base).table("metric_samples"))
+
+
+def kafka_message_rate_job(spark: SparkSession, base: str) -> DataFrame:
+    from trendwise.operators.metrics import kafka_message_rate
+    return kafka_message_rate(Inputs(spark, base).table("metric_samples"))
+
+
+def gauge_series_job(spark: SparkSession, base: str) -> DataFrame:
+    from trendwise.operators.metrics import gauge_series
+    return gauge_series(Inputs(spark, base).table("metric_samples"))
+
+
+def redis_memory_usage_job(spark: SparkSession, base: str) -> DataFrame:
+    from trendwise.operators.metrics import redis_memory_usage
+    return redis_memory_usage(Inputs(spark, base).table("metric_samples"))
+
+
+def flink_running_jobs_job(spark: SparkSession, base: str) -> DataFrame:
+    from trendwise.operators.metrics import flink_running_jobs
+    return flink_running_jobs(Inputs(spark, base).table("metric_samples"))
+
+
+def system_overview_dashboard_job(spark: SparkSession, base: str) -> DataFrame:
+    """All four panels at each hour in one job, written as the dashboard's panel table."""
+    from trendwise.operators.metrics import system_overview
+    from trendwise.session import work_path
+    path = work_path(spark, "dashboard-panels")
+    system_overview(Inputs(spark, base).table("metric_samples")).write.partitionBy("panel").parquet(path)
+    return spark.read.parquet(path).select("panel", "as_of", "job", "instance", "value")

@@ -307,7 +307,7 @@ _COUNT_RULE = """CASE
 _ALERT_RULE = """CASE
   WHEN NOT coalesce(frequency >= 0, false) THEN 'T1'
   WHEN NOT coalesce(confidence_score >= 0 AND confidence_score <= 1
-                    AND NOT isnan(confidence_score), false) THEN 'T2'
+                    AND lower(confidence_score::VARCHAR) NOT LIKE '%nan%', false) THEN 'T2'
   WHEN NOT coalesce(unique_authors >= 0, false) THEN 'T3'
   WHEN NOT coalesce(rank >= 1, false) THEN 'T4'
   WHEN NOT coalesce(window_start < window_end, false) THEN 'T5' END"""
@@ -329,7 +329,7 @@ WITH valid AS (SELECT DISTINCT * FROM alert_records WHERE {_ALERT_RULE} IS NULL)
 SELECT keyword, count(DISTINCT (window_start, window_end)) AS alerts,
        min(window_start) AS first_window_start, max(window_start) AS last_window_start,
        min(rank) AS best_rank, max(frequency) AS peak_frequency,
-       max(CASE WHEN NOT isnan(growth_rate) THEN growth_rate END) AS max_growth_rate
+       max(CASE WHEN lower(growth_rate::VARCHAR) NOT LIKE '%nan%' THEN growth_rate END) AS max_growth_rate
 FROM valid GROUP BY keyword
 """
 
@@ -425,3 +425,147 @@ SELECT json_extract_string(v, '$.uri') AS uri, json_extract_string(v, '$.author_
 FROM typed
 WHERE value IS NOT NULL AND v IS NOT NULL AND NOT missing_ AND NOT bad_type_ AND ts_ IS NOT NULL
 """
+
+
+_CLEAN = """
+SELECT DISTINCT metric, job, instance, ts, value FROM metric_samples WHERE lower(value::VARCHAR) NOT LIKE '%nan%'"""
+
+COUNTER_RATE = f"""
+WITH s AS ({_CLEAN} AND suffix(metric, '_total')),
+d AS (
+  SELECT *, lag(ts) OVER w AS prev_ts,
+         CASE WHEN lag(value) OVER w IS NULL THEN NULL
+              WHEN value >= lag(value) OVER w THEN value - lag(value) OVER w ELSE value END AS delta
+  FROM s WINDOW w AS (PARTITION BY metric, job, instance ORDER BY ts)
+)
+SELECT a.metric, a.job, a.instance, a.ts, a.value,
+       CASE WHEN count(*) >= 2 THEN
+         coalesce(sum(CASE WHEN b.prev_ts >= a.ts - INTERVAL 5 MINUTE THEN b.delta END), 0.0)
+         / ((epoch_us(a.ts) - epoch_us(min(b.ts))) / 1e6) END AS rate
+FROM d a JOIN d b ON b.metric = a.metric AND b.job = a.job AND b.instance = a.instance
+     AND b.ts >= a.ts - INTERVAL 5 MINUTE AND b.ts <= a.ts
+GROUP BY a.metric, a.job, a.instance, a.ts, a.value
+"""
+
+GAUGE_SERIES = f"""
+WITH s AS ({_CLEAN} AND metric <> 'up' AND NOT suffix(metric, '_total')),
+st AS (SELECT *, make_timestamp(epoch_us(ts) // 300000000 * 300000000) AT TIME ZONE 'UTC' AS step_start FROM s)
+SELECT metric, job, instance, step_start, max(ts) AS ts, arg_max(value, ts) AS value,
+       count(DISTINCT ts) AS samples
+FROM st GROUP BY metric, job, instance, step_start
+"""
+
+_HOURS = """
+hours AS (
+  SELECT unnest(generate_series(TIMESTAMPTZ '2026-03-02 00:00:00+00',
+                                TIMESTAMPTZ '2026-03-16 00:00:00+00', INTERVAL 1 HOUR)) AS as_of
+)"""
+
+_MINUTES_OF = """
+minutes AS (
+  SELECT DISTINCT make_timestamp(m * 60000000) AT TIME ZONE 'UTC' AS as_of FROM (
+    SELECT unnest(generate_series(epoch_us(ts) // 60000000, epoch_us(ts) // 60000000 + 5)) AS m
+    FROM s)
+)"""
+
+SERVICE_HEALTH = f"""
+WITH s AS ({_CLEAN} AND metric = 'up'
+           AND regexp_full_match(job, 'kafka|flink.*|redis|minio|feed-producer|trend-processor')),
+{_HOURS}
+SELECT h.as_of, s.job, s.instance, max(s.ts) AS ts, arg_max(s.value, s.ts) AS value,
+       CASE WHEN arg_max(s.value, s.ts) < 1 THEN 'red' ELSE 'green' END AS status
+FROM hours h JOIN s ON s.ts > h.as_of - INTERVAL 5 MINUTE AND s.ts <= h.as_of
+GROUP BY h.as_of, s.job, s.instance
+"""
+
+REDIS_MEMORY_USAGE = f"""
+WITH s AS ({_CLEAN} AND metric = 'redis_memory_used_bytes'), {_MINUTES_OF}
+SELECT m.as_of, s.job, s.instance, arg_max(s.value, s.ts) AS bytes
+FROM minutes m JOIN s ON s.ts > m.as_of - INTERVAL 5 MINUTE AND s.ts <= m.as_of
+GROUP BY m.as_of, s.job, s.instance
+"""
+
+_RUNNING = f"""
+s AS ({_CLEAN} AND metric = 'flink_jobmanager_numRunningJobs'), {_HOURS},
+per_series AS (
+  SELECT h.as_of, s.job, s.instance, arg_max(s.value, s.ts) AS value
+  FROM hours h JOIN s ON s.ts > h.as_of - INTERVAL 5 MINUTE AND s.ts <= h.as_of
+  GROUP BY h.as_of, s.job, s.instance
+)"""
+
+FLINK_RUNNING_JOBS = f"""
+WITH {_RUNNING}
+SELECT as_of, count(*) AS reporting, sum(value) AS running_jobs FROM per_series GROUP BY as_of
+"""
+
+_KAFKA_RATE = """
+d AS (
+  SELECT *, lag(ts) OVER w AS prev_ts,
+         CASE WHEN lag(value) OVER w IS NULL THEN NULL
+              WHEN value >= lag(value) OVER w THEN value - lag(value) OVER w ELSE value END AS delta
+  FROM s WINDOW w AS (PARTITION BY job, instance ORDER BY ts)
+),
+rates AS (
+  SELECT i.as_of, d.job, d.instance,
+         coalesce(sum(CASE WHEN d.prev_ts > i.as_of - INTERVAL 5 MINUTE THEN d.delta END), 0.0)
+         / ((epoch_us(max(d.ts)) - epoch_us(min(d.ts))) / 1e6) AS rate
+  FROM {instants} i JOIN d ON d.ts > i.as_of - INTERVAL 5 MINUTE AND d.ts <= i.as_of
+  GROUP BY i.as_of, d.job, d.instance HAVING count(*) >= 2
+)"""
+
+KAFKA_MESSAGE_RATE = f"""
+WITH s AS ({_CLEAN} AND metric = 'kafka_server_brokertopicmetrics_messagesinpersec_total'),
+{_MINUTES_OF}, {_KAFKA_RATE.format(instants='minutes')}
+SELECT as_of, job, instance, rate FROM rates
+"""
+
+SYSTEM_OVERVIEW_DASHBOARD = f"""
+WITH sj AS ({_CLEAN} AND metric = 'flink_jobmanager_numRunningJobs'), {_HOURS},
+per_series AS (
+  SELECT h.as_of, s.job, s.instance, arg_max(s.value, s.ts) AS value
+  FROM hours h JOIN sj s ON s.ts > h.as_of - INTERVAL 5 MINUTE AND s.ts <= h.as_of
+  GROUP BY h.as_of, s.job, s.instance
+),
+s AS ({_CLEAN} AND metric = 'kafka_server_brokertopicmetrics_messagesinpersec_total'),
+{_KAFKA_RATE.format(instants='hours')},
+up AS ({_CLEAN} AND metric = 'up'
+       AND regexp_full_match(job, 'kafka|flink.*|redis|minio|feed-producer|trend-processor')),
+mem AS ({_CLEAN} AND metric = 'redis_memory_used_bytes')
+SELECT 'health' AS panel, h.as_of, u.job, u.instance, arg_max(u.value, u.ts) AS value
+FROM hours h JOIN up u ON u.ts > h.as_of - INTERVAL 5 MINUTE AND u.ts <= h.as_of
+GROUP BY h.as_of, u.job, u.instance
+UNION ALL SELECT 'message_rate', as_of, job, instance, rate FROM rates
+UNION ALL
+SELECT 'memory', h.as_of, m.job, m.instance, arg_max(m.value, m.ts)
+FROM hours h JOIN mem m ON m.ts > h.as_of - INTERVAL 5 MINUTE AND m.ts <= h.as_of
+GROUP BY h.as_of, m.job, m.instance
+UNION ALL SELECT 'running_jobs', as_of, job, instance, value FROM per_series
+"""
+
+PROCESSING_TIME_HISTOGRAM = """
+WITH obs AS (SELECT stage, seconds FROM stage_timings WHERE seconds IS NOT NULL AND lower(seconds::VARCHAR) NOT LIKE '%nan%'),
+bounds AS (SELECT unnest([0.005, 0.01, 0.025, 0.05, 0.075, 0.1, 0.25, 0.5, 0.75, 1.0, 2.5, 5.0,
+                          7.5, 10.0, 'infinity'::DOUBLE]) AS le),
+totals AS (SELECT stage, count(*) AS total_count, sum(seconds) AS total_sum FROM obs GROUP BY stage)
+SELECT t.stage, b.le, (SELECT count(*) FROM obs o WHERE o.stage = t.stage AND o.seconds <= b.le)
+       AS cumulative_count, t.total_count, t.total_sum
+FROM totals t, bounds b
+"""
+
+THROUGHPUT_TOTALS = (f"WITH {POSTS_CTE}, {STOPS_CTE}, {TOKENS_CTE}, "
+                     f"{_alerts(600_000_000, 300_000_000, _COV_LO, _COV_HI)}, "
+                     """
+hourly AS (
+  SELECT 'posts_processed' AS metric,
+         make_timestamp(epoch_us(ingested_at) // 3600000000 * 3600000000) AT TIME ZONE 'UTC' AS interval_start,
+         count(*) AS count
+  FROM post_feed GROUP BY 2
+  UNION ALL
+  SELECT 'trends_detected',
+         make_timestamp((ws + 600000000) // 3600000000 * 3600000000) AT TIME ZONE 'UTC', count(*)
+  FROM top GROUP BY 2
+)
+SELECT metric, interval_start, count,
+       sum(count) OVER (PARTITION BY metric ORDER BY interval_start)::BIGINT AS cumulative
+FROM hourly
+""")
