@@ -458,3 +458,46 @@ def system_overview_dashboard_job(spark: SparkSession, base: str) -> DataFrame:
     path = work_path(spark, "dashboard-panels")
     system_overview(Inputs(spark, base).table("metric_samples")).write.partitionBy("panel").parquet(path)
     return spark.read.parquet(path).select("panel", "as_of", "job", "instance", "value")
+
+
+# --- languages, hashtags and the service jobs ------------------------------
+
+def language_accuracy_job(spark: SparkSession, base: str) -> DataFrame:
+    from trendwise.plans.services import language_accuracy
+    inp = Inputs(spark, base)
+    return language_accuracy(inp.table("documents"), inp.profiles)
+
+
+def learn_language_detector_job(spark: SparkSession, base: str) -> DataFrame:
+    """Train on documents with doc_id % 5 <> 0, save the model, report accuracy on the rest."""
+    from trendwise.operators.language_model import (
+        held_out_accuracy, predict_language, train_language_model)
+    from trendwise.session import work_path
+    docs = Inputs(spark, base).table("documents").where(F.col("lang").isNotNull())
+    held_out = F.pmod(F.col("doc_id"), F.lit(5)) == 0
+    model = train_language_model(docs.where(~held_out))
+    model.write().overwrite().save(work_path(spark, "language-model"))
+    predicted = predict_language(model, docs.where(held_out).select("doc_id", "text", "lang"))
+    return held_out_accuracy(predicted)
+
+
+def top_hashtags_daily_job(spark: SparkSession, base: str) -> DataFrame:
+    from trendwise.plans.services import top_hashtags_daily
+    return top_hashtags_daily(Inputs(spark, base).posts)
+
+
+def feed_producer_job(spark: SparkSession, base: str) -> DataFrame:
+    from trendwise.plans.services import feed_producer
+    from trendwise.session import work_path
+    from trendwise.sources.tables import table_path
+    inp = Inputs(spark, base)
+    return feed_producer(spark, table_path(base, "post_feed"), inp.table("handles"),
+                         inp.table("stopwords"), work_path(spark, "feed-producer"))
+
+
+def trend_processor_job(spark: SparkSession, base: str) -> DataFrame:
+    from trendwise.plans.services import trend_processor
+    from trendwise.session import work_path
+    inp = Inputs(spark, base)
+    return trend_processor(spark, inp.table("post_messages"), inp.table("stopwords"),
+                           work_path(spark, "trend-processor"))

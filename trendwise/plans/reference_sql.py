@@ -569,3 +569,40 @@ SELECT metric, interval_start, count,
        sum(count) OVER (PARTITION BY metric ORDER BY interval_start)::BIGINT AS cumulative
 FROM hourly
 """)
+
+
+LANGUAGE_ACCURACY = f"""
+WITH posts AS (SELECT doc_id AS uri, text, lang FROM documents WHERE lang IS NOT NULL),
+{LANGUAGE_CTE.replace('SELECT DISTINCT uri,', 'SELECT DISTINCT uri,')}
+SELECT p.lang, count(*) AS documents, count(g.lang) AS detected,
+       count(*) FILTER (WHERE lower(g.lang) = lower(p.lang)) AS correct,
+       count(*) FILTER (WHERE lower(g.lang) = lower(p.lang)) / count(*) AS accuracy
+FROM posts p LEFT JOIN guess g USING (uri) GROUP BY p.lang
+"""
+
+TOP_HASHTAGS_DAILY = f"""
+WITH {POSTS_CTE},
+uses AS (
+  SELECT DISTINCT uri, author_did, CAST(created_at AS DATE) AS day, lower(tag) AS tag FROM (
+    SELECT uri, author_did, created_at,
+           unnest(regexp_extract_all(coalesce(text, ''), '(?:^|{_WS})#([\\p{{L}}\\p{{M}}\\p{{N}}_]+)', 1)) AS tag
+    FROM posts WHERE created_at IS NOT NULL)
+),
+per_tag AS (SELECT day, tag, count(*) AS posts, count(DISTINCT author_did) AS authors FROM uses GROUP BY day, tag),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY posts DESC, authors DESC, tag ASC) AS rank FROM per_tag)
+SELECT day, rank, tag, posts, authors FROM ranked WHERE rank <= 10
+"""
+
+_DECODED_POSTS_CTE = CONSUME_POSTS.replace("WITH m AS (", "m AS (", 1).rsplit("SELECT json_extract_string", 1)
+_MESSAGE_POSTS = f"""
+{_DECODED_POSTS_CTE[0]},
+decoded AS (SELECT json_extract_string{_DECODED_POSTS_CTE[1]}),
+posts AS (
+  SELECT * EXCLUDE (rn_) FROM (
+    SELECT *, row_number() OVER (PARTITION BY uri ORDER BY created_at, author_did,
+           text ASC NULLS LAST, partition, "offset") AS rn_ FROM decoded) WHERE rn_ = 1
+)"""
+
+TREND_PROCESSOR = (f"WITH {_MESSAGE_POSTS}, {STOPS_CTE}, {TOKENS_CTE}, "
+                       f"{_alerts(600_000_000, 300_000_000, _COV_LO, _COV_HI)}"
+                       + _ALERT_SELECT.format(size=600_000_000))
