@@ -60,7 +60,7 @@ def decode_posts(messages: DataFrame) -> DataFrame:
     for name in LIST_FIELDS:
         wrong = kinds[name].isNotNull() & ~kinds[name].isin("ARRAY<STRING>", "ARRAY<VOID>", "VOID")
         bad_type = bad_type | wrong
-    created_text = F.variant_get(v, "$.created_at", "string")
+    created_text = F.try_variant_get(v, "$.created_at", "string")
     created = F.when(created_text.rlike(ISO_WITH_ZONE), created_text.try_cast("timestamp"))
     staged = staged.withColumn("_created", created)
     reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
@@ -70,8 +70,8 @@ def decode_posts(messages: DataFrame) -> DataFrame:
               .when(bad_type, F.lit("bad_type"))
               .when(F.col("_created").isNull(), F.lit("bad_time")))
     staged = staged.withColumn("reason", reason)
-    fields = [F.variant_get(v, f"$.{n}", "string").alias(n) for n in STRING_FIELDS if n != "created_at"]
-    lists = [F.coalesce(F.variant_get(v, f"$.{n}", "array<string>"), empty_list()).alias(n)
+    fields = [F.try_variant_get(v, f"$.{n}", "string").alias(n) for n in STRING_FIELDS if n != "created_at"]
+    lists = [F.coalesce(F.try_variant_get(v, f"$.{n}", "array<string>"), empty_list()).alias(n)
              for n in LIST_FIELDS]
     return staged.select("*", *fields, *lists).withColumnRenamed("_created", "created_at") \
         .drop("_valid", "_v", *[f"_k_{n}" for n in names])
