@@ -331,7 +331,7 @@ def write_lake_counts_job(spark: SparkSession, base: str) -> DataFrame:
     from trendwise.session import work_path
     path = work_path(spark, "lake-counts")
     write_counts(windows.keyword_counts(Inputs(spark, base).occurrences, SLIDING), path)
-    lake = read_lake(spark, path)
+    lake = read_lake(spark, path, "counts")
     return lake.groupBy("window_date").agg(
         F.count(F.lit(1)).cast("long").alias("rows"), F.sum("count").cast("long").alias("occurrences"))
 
@@ -341,7 +341,7 @@ def write_lake_alerts_job(spark: SparkSession, base: str) -> DataFrame:
     from trendwise.session import work_path
     path = work_path(spark, "lake-alerts")
     write_alerts(trends.detect_trends(Inputs(spark, base).occurrences, DEFAULT_TRENDS), path)
-    lake = read_lake(spark, path)
+    lake = read_lake(spark, path, "alerts")
     return lake.groupBy("window_date").agg(
         F.count(F.lit(1)).cast("long").alias("alerts"),
         F.count_distinct("window_start").cast("long").alias("windows"))

@@ -84,7 +84,7 @@ def trend_processor(spark: SparkSession, messages_df: DataFrame, stopwords: Data
     metrics.hourly_totals(alerts, "window_end", "trends_detected").write.mode("overwrite").parquet(
         f"{out}/trends-detected")
     record_timing(spark, f"{out}/stage-timings", "trend_processing", time.monotonic() - started)
-    return spark.read.parquet(f"{out}/lake/alerts").select(*schemas.ALERT_COLUMNS)
+    return lake.read_lake(spark, f"{out}/lake/alerts", "alerts").select(*schemas.ALERT_COLUMNS)
 
 
 def language_accuracy(documents: DataFrame, profiles: dict[str, list[str]]) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trendwise import schemas
 from trendwise.functions.time import ts_lit
@@ -39,11 +40,17 @@ def write_alerts(alerts: DataFrame, path: str) -> None:
     write_lake(alerts.select(*schemas.ALERT_COLUMNS), path, "window_start", "window_date")
 
 
-def read_lake(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+def lake_schema(kind: str) -> T.StructType:
+    """Declared schema of a lake table, partition column last."""
+    base, part = {"posts": (schemas.POST_SCHEMA, "event_date"),
+                  "counts": (schemas.COUNT_SCHEMA, "window_date"),
+                  "alerts": (schemas.ALERT_SCHEMA, "window_date")}[kind]
+    return T.StructType(base.fields + [T.StructField(part, T.DateType())])
+
+
+def read_lake(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """A lake table with its declared schema (an empty table reads as empty)."""
+    return spark.read.schema(lake_schema(kind)).parquet(path)
 
 
 def read_posts_range(spark: SparkSession, path: str, start: datetime, end: datetime) -> DataFrame:
@@ -53,16 +60,17 @@ def read_posts_range(spark: SparkSession, path: str, start: datetime, end: datet
     cannot hold such a post are never listed or read; the time predicate is
     pushed into the Parquet scan.
     """
-    lake = read_lake(spark, path)
+    lake = read_lake(spark, path, "posts")
     last_day = (end - timedelta(microseconds=1)).date()
     within = (F.col("event_date") >= F.lit(start.date())) & (F.col("event_date") <= F.lit(last_day))
     in_range = (F.col("created_at") >= ts_lit(start)) & (F.col("created_at") < ts_lit(end))
     return lake.where(within & in_range).select(*schemas.POST_COLUMNS)
 
 
-def partition_summary(spark: SparkSession, path: str, date_col: str, time_col: str) -> DataFrame:
+def partition_summary(spark: SparkSession, path: str, date_col: str, time_col: str,
+                      kind: str = "posts") -> DataFrame:
     """Per stored date: rows, first and last time (read back from the lake)."""
-    lake = read_lake(spark, path)
+    lake = read_lake(spark, path, kind)
     return lake.groupBy(date_col).agg(
         F.count(F.lit(1)).cast("long").alias("rows"),
         F.min(time_col).alias("first_at"), F.max(time_col).alias("last_at"))

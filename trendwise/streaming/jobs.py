@@ -56,7 +56,14 @@ def trend_alerts_stream(feed: DataFrame, stopwords: list[str], cfg: TrendConfig,
     and the current-trends snapshot at ``out/current-trends`` is replaced
     by the alerts of the newest window emitted so far.
     """
-    changes = sf.double_window_changes(sf.accepted_posts(feed), stopwords, cfg, bounded)
+    return alerts_stream(sf.accepted_posts(feed), stopwords, cfg, out, checkpoint, bounded, trigger)
+
+
+def alerts_stream(accepted: DataFrame, stopwords: list[str], cfg: TrendConfig, out: str,
+                  checkpoint: str, bounded: bool = False,
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Ranked alerts from a watermarked, deduplicated post stream (see :func:`trend_alerts_stream`)."""
+    changes = sf.double_window_changes(accepted, stopwords, cfg, bounded)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         alerts = sf.rank_closed_windows(batch, cfg, bounded).persist()
@@ -152,3 +159,24 @@ def with_running_total(hourly: DataFrame) -> DataFrame:
     """Add ``cumulative``: rows up to each hour's end (one row per hour, so a small window)."""
     w = Window.orderBy("interval_start").rowsBetween(Window.unboundedPreceding, 0)
     return hourly.withColumn("cumulative", F.sum("posts_processed").over(w).cast("long"))
+
+
+def message_posts(message_stream: DataFrame, skew_seconds: int = 300,
+                  watermark: str = sf.WATERMARK) -> DataFrame:
+    """Decoded posts from a post topic stream: clock checked against the broker
+    time, watermarked, first message per uri only."""
+    decoded = messages.decode_posts(message_stream).where(F.col("reason").isNull())
+    limit = F.col("timestamp") + F.expr(f"make_dt_interval(0, 0, 0, {skew_seconds})")
+    sane = decoded.where(F.col("created_at") <= limit)
+    return (sane.select(*schemas.POST_COLUMNS).withWatermark("created_at", watermark)
+            .dropDuplicatesWithinWatermark(["uri"]))
+
+
+def message_rejects_stream(message_stream: DataFrame, out: str, checkpoint: str,
+                           trigger: dict | None = None) -> StreamingQuery:
+    """Undecodable messages, with reason, to a reject sink."""
+    rejects = (messages.decode_posts(message_stream).where(F.col("reason").isNotNull())
+               .select("partition", "offset", "key", "raw", "reason"))
+    writer = (rejects.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint).option("path", out))
+    return _start(writer, trigger)

@@ -106,3 +106,15 @@ def late_rows_report_job(spark: SparkSession, base: str) -> DataFrame:
     late = late_rows(passed).agg(F.count_if("late").cast("long").alias("late_rows"))
     return late.select("late_rows", F.lit(quarantined.count()).cast("long").alias("quarantined"),
                        F.lit(dropped).cast("long").alias("dropped_rows"))
+
+
+def stream_trend_processor_job(spark: SparkSession, base: str) -> DataFrame:
+    """Post topic stream to alerts, with a reject sink, lake, topic and snapshot outputs."""
+    root = work_path(spark, "stream-processor")
+    source = sf.read_message_stream(spark, base, glob="post_messages.parquet")
+    sf.run_to_end(jobs.message_rejects_stream(source, f"{root}/rejects", f"{root}/checkpoint-rejects"))
+    source = sf.read_message_stream(spark, base, glob="post_messages.parquet")
+    q = jobs.alerts_stream(jobs.message_posts(source), Inputs(spark, base).stopwords, DEFAULT_TRENDS,
+                           root, f"{root}/checkpoint")
+    sf.run_to_end(q)
+    return jobs.read_stream_alerts(spark, root)
