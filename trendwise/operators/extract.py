@@ -33,28 +33,33 @@ def current_handles(handles: DataFrame) -> DataFrame:
             .where(F.col("_rn") == 1).drop("_rn"))
 
 
-def resolve_mentions(posts: DataFrame, lookup: DataFrame,
+def resolve_mentions(posts: DataFrame, lookup: DataFrame, keep: tuple[str, ...] = (),
                      broadcast_rows: int = 2_000_000) -> DataFrame:
-    """(uri, mentions): supplied DIDs merged with @handles resolved through ``lookup``.
-
-    Only posts whose text names a handle go through the join; the rest are
-    finished with narrow expressions. The lookup is broadcast only after its
-    row count is checked; a larger lookup takes a shuffle join, where
-    adaptive execution splits partitions of popular handles.
+    """(uri, *keep, mentions): supplied DIDs merged with @handles resolved through ``lookup``.
+
+    Only posts whose text names a handle go through the join and the
+    regrouping by uri, carrying their ``keep`` columns along; every other
+    post is finished with narrow expressions, so no join of all posts is
+    needed. The lookup is broadcast only after its row count is checked; a
+    larger lookup takes a shuffle join, where adaptive execution splits
+    partitions of popular handles.
     """
-    base = posts.select("uri", "text", "mentions").withColumn(
-        "_handles", mention_handles_of("text"))
+    base = posts.select("uri", "text", "mentions", *[c for c in keep if c not in ("uri", "text", "mentions")])
+    base = base.withColumn("_handles", mention_handles_of("text"))
     supplied = F.coalesce(F.col("mentions"), empty_list())
+    carried = [c for c in keep if c != "uri"]
     plain = (base.where(F.size("_handles") == 0)
-             .select("uri", F.array_sort(F.array_distinct(supplied)).alias("mentions")))
+             .select("uri", *carried, F.array_sort(F.array_distinct(supplied)).alias("mentions")))
     named = (base.where(F.size("_handles") > 0)
-             .select("uri", supplied.alias("_supplied"), F.explode(F.array_distinct("_handles")).alias("handle")))
+             .select("uri", F.struct(*carried, supplied.alias("_supplied")).alias("_row"),
+                     F.explode(F.array_distinct("_handles")).alias("handle")))
     right = size_checked_broadcast(lookup.select("handle", "did"), broadcast_rows)
     joined = named.join(right, "handle", "left")
     resolved = joined.groupBy("uri").agg(
-        F.first("_supplied").alias("_supplied"), F.collect_set("did").alias("_dids"))
-    resolved = resolved.select(
-        "uri", F.array_sort(F.array_distinct(F.concat("_supplied", "_dids"))).alias("mentions"))
+        F.first("_row").alias("_row"), F.collect_set("did").alias("_dids"))
+    merged = F.array_sort(F.array_distinct(F.concat("_row._supplied", "_dids")))
+    resolved = resolved.select("uri", *[F.col(f"_row.{c}").alias(c) for c in carried],
+                               merged.alias("mentions"))
     return plain.unionByName(resolved)
 
 
@@ -154,7 +159,6 @@ def enrich_posts(deduped: DataFrame, lookup: DataFrame,
         "uri", "author_did", "text", "created_at",
         F.coalesce(F.col("language"), language_guess("text", profiles)).alias("language"),
         "reply_to", "mentions", hashtags_of("text").alias("hashtags"))
-    mentions = resolve_mentions(filled, lookup)
-    return (filled.drop("mentions").join(mentions, "uri")
-            .select("uri", "author_did", "text", "created_at", "language", "reply_to",
-                    "mentions", "hashtags"))
+    keep = ("author_did", "text", "created_at", "language", "reply_to", "hashtags")
+    return resolve_mentions(filled, lookup, keep).select(
+        "uri", "author_did", "text", "created_at", "language", "reply_to", "mentions", "hashtags")

@@ -39,12 +39,17 @@ def window_change(occ: DataFrame, cfg: TrendConfig, keys: tuple[str, ...] = (KEY
     window of the ``k`` windows after them. Only windows inside the
     coverage are built, and rows with ``c = 0`` are dropped.
     """
-    k = cfg.panes
     panes = with_pane(timed(occ), cfg)
     aggs = [F.count(F.lit(1)).alias("_n")]
     if spelling:
         aggs.append(F.min("keyword").alias("_kw"))
-    per_pane = panes.groupBy("_pane", *keys).agg(*aggs)
+    return changes_from_panes(panes.groupBy("_pane", *keys).agg(*aggs), cfg, keys, spelling)
+
+
+def changes_from_panes(per_pane: DataFrame, cfg: TrendConfig, keys: tuple[str, ...] = (KEY,),
+                       spelling: bool = False) -> DataFrame:
+    """:func:`window_change` from per-pane counts ``_n`` (and spellings ``_kw``)."""
+    k = cfg.panes
     spreads = per_pane.select("*", _offsets(2 * k))
     spreads = spreads.withColumn("_w", F.col("_pane") - F.lit(k - 1) + F.col("_j"))
     spreads = spreads.where(coverage_filter(cfg))
@@ -92,7 +97,9 @@ def candidate_authors(occ: DataFrame, candidates: DataFrame, cfg: TrendConfig,
     execution splits a hot keyword's partition) and counted in two steps.
     """
     k = cfg.panes
-    per_pane = with_pane(timed(occ), cfg).select("_pane", *keys, "author_did").distinct()
+    if "_pane" not in occ.columns:
+        occ = with_pane(timed(occ), cfg)
+    per_pane = occ.select("_pane", *keys, "author_did").distinct()
     spreads = spread(per_pane, [*keys, "author_did"], k)
     kept = spreads.join(candidates.select("_w", *keys), ["_w", *keys], "left_semi")
     distinct = kept.select("_w", *keys, "author_did").distinct()
@@ -129,22 +136,43 @@ def alert_bound(cfg: TrendConfig) -> int | None:
     return cfg.top_k * max(0, (hi - lo) // cfg.slide_us + 1)
 
 
-def detect_trends(occ: DataFrame, cfg: TrendConfig, group: tuple[str, ...] = ()) -> DataFrame:
+def post_keywords(occ: DataFrame, cfg: TrendConfig, keys: tuple[str, ...] = (KEY,)) -> DataFrame:
+    """One row per (pane, keyword, post): occurrences ``_n``, author and time.
+
+    The compact form every later step reads: counts sum ``_n``, authors
+    take distinct ``author_did``, samples take (uri, created_at). Grouping
+    on the post as well spreads a hot keyword over many tasks.
+    """
+    return (with_pane(timed(occ), cfg).groupBy("_pane", *keys, "uri")
+            .agg(F.count(F.lit(1)).alias("_n"), F.min("author_did").alias("author_did"),
+                 F.min("created_at").alias("created_at")))
+
+
+def detect_trends(occ: DataFrame, cfg: TrendConfig, group: tuple[str, ...] = (),
+                  materialize: bool = True) -> DataFrame:
     """Ranked trend alerts from keyword occurrences.
 
-    Counting, thresholds on counts, authors for the survivors only, the
-    author threshold, ranking per window (and per ``group`` value), and
-    samples for the ranked rows; all one Catalyst plan.
+    Occurrences are first reduced to one row per (pane, keyword, post) and,
+    with ``materialize``, checkpointed to the session's shared checkpoint
+    folder: the three consumers (window counts, authors of the candidates,
+    samples of the ranked rows) then read that table instead of each
+    re-reading and re-deduplicating the feed. Then: thresholds on counts,
+    authors for the survivors only, the author threshold, ranking per window
+    (and per ``group`` value), and samples for the ranked rows.
     """
     keys = (*group, KEY)
-    sc = scored(occ, cfg, keys)
+    posts = post_keywords(occ, cfg, keys)
+    if materialize:
+        posts = posts.checkpoint(eager=True)
+    sc = changes_from_panes(posts.groupBy("_pane", *keys).agg(F.sum("_n").alias("_n")), cfg, keys)
+    sc = sc.withColumn("growth_rate", growth_expr()).withColumn("confidence_score", confidence_expr())
     candidates = sc.where(passes_counts(cfg))
-    authors = candidate_authors(occ, candidates, cfg, keys)
+    authors = candidate_authors(posts, candidates, cfg, keys)
     with_authors = candidates.join(authors, ["_w", *keys]).where(
         F.col("unique_authors") >= cfg.min_authors)
     ranked = rank_within(with_authors, cfg, [*group, "_w"])
     bound = alert_bound(cfg) if not group else None
-    samples = sample_posts(occ, ranked.select("window_start", "window_end", *keys), cfg,
+    samples = sample_posts(posts, ranked.select("window_start", "window_end", *keys), cfg,
                            keys, broadcast_bound=bound)
     out = ranked.join(samples, ["window_start", *keys], "left")
     return out.select(*group, F.col(KEY).alias("keyword"), F.col("count").alias("frequency"),

@@ -117,7 +117,9 @@ def sample_posts(occ: DataFrame, trends: DataFrame, cfg: TrendConfig,
     trend_panes = trend_panes.withColumnRenamed("_w", "_pane")
     if broadcast_bound is not None and broadcast_bound * k <= max_broadcast:
         trend_panes = F.broadcast(trend_panes)
-    hits = (with_pane(timed(occ), cfg).select("_pane", *keys, "uri", "created_at")
+    if "_pane" not in occ.columns:
+        occ = with_pane(timed(occ), cfg)
+    hits = (occ.select("_pane", *keys, "uri", "created_at")
             .join(trend_panes, ["_pane", *keys])
             .where((F.col("created_at") >= F.col("window_start"))
                    & (F.col("created_at") < F.col("window_end"))))

@@ -49,13 +49,15 @@ def feed_producer(spark: SparkSession, feed_path: str, handles: DataFrame, stopw
     return spark.read.schema("key string, value string").json(f"{out}/post-topic")
 
 
-def decoded_posts(messages_df: DataFrame) -> tuple[DataFrame, DataFrame]:
+def decoded_posts(messages_df: DataFrame, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
     """(one post per uri, rejects) from a post topic dump.
 
     Among decoded copies of a uri the least created_at, author, text (null
-    last), then partition and offset wins.
+    last), then partition and offset wins. With ``materialize`` the decoded
+    messages are checkpointed once, so posts and rejects do not each parse
+    the JSON again.
     """
-    decoded, rejects = messages.split_messages(messages_df)
+    decoded, rejects = messages.split_messages(messages_df, materialize)
     order = [F.col("created_at"), F.col("author_did"), F.col("text").isNull(), F.col("text"),
              F.col("partition"), F.col("offset")]
     return post_ops.choose_one(decoded, "uri", order), rejects
@@ -70,7 +72,7 @@ def trend_processor(spark: SparkSession, messages_df: DataFrame, stopwords: Data
     date, cached as the current-trends snapshot, and counted per hour.
     """
     started = time.monotonic()
-    posts, rejects = decoded_posts(messages_df)
+    posts, rejects = decoded_posts(messages_df, materialize=True)
     rejects.write.mode("overwrite").parquet(f"{out}/rejects")
     occ = extract.extract_keywords(posts, stopword_list(stopwords))
     alerts = trends.detect_trends(occ, cfg).checkpoint(eager=True)

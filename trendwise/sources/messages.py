@@ -77,9 +77,15 @@ def decode_posts(messages: DataFrame) -> DataFrame:
         .drop("_valid", "_v", *[f"_k_{n}" for n in names])
 
 
-def split_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(posts with partition and offset, rejects with raw text and reason)."""
+def split_messages(messages: DataFrame, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(posts with partition and offset, rejects with raw text and reason).
+
+    With ``materialize`` the decoded messages are checkpointed to the
+    session's shared checkpoint folder first, for callers that use both outputs.
+    """
     decoded = decode_posts(messages)
+    if materialize:
+        decoded = decoded.drop("value").checkpoint(eager=True)
     posts = (decoded.where(F.col("reason").isNull())
              .select(*schemas.POST_COLUMNS, "partition", "offset"))
     rejects = (decoded.where(F.col("reason").isNotNull())
