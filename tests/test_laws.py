@@ -98,10 +98,18 @@ def _plan(df) -> str:
 
 
 def test_flagship_plan_stays_in_the_jvm(spark, sf001):
+    from trendwise.config import DEFAULT_TRENDS
+    from trendwise.operators import trends
     plan = _plan(catalog.detect_trends_job(spark, sf001))
     for bad in ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]:
         assert bad not in plan
-    assert "ReadSchema: struct<uri:string,author_did:string,text:string,created_at:timestamp" in plan
+    # The reduction the flagship checkpoints reads only the feed columns it needs.
+    reduced = _plan(trends.post_keywords(Inputs(spark, sf001).occurrences, DEFAULT_TRENDS))
+    schema = [line for line in reduced.splitlines() if "ReadSchema" in line][0]
+    for needed in ["uri", "author_did", "text", "created_at", "seq", "ingested_at"]:
+        assert needed in schema
+    for unused in ["language", "reply_to", "mentions", "hashtags"]:
+        assert unused not in schema
 
 
 def test_no_query_plan_uses_python_or_pairs(spark, sf001):

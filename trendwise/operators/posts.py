@@ -50,13 +50,21 @@ def _nulls_last(c: str):
     return [F.col(c).isNull(), F.col(c)]
 
 
-def dedupe_posts(feed: DataFrame) -> DataFrame:
+# Columns that decide which copy of a post is kept.
+CHOICE_COLUMNS = ["uri", "created_at", "author_did", "text", "seq", "ingested_at"]
+
+
+def dedupe_posts(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per ``uri``, chosen deterministically among repeats and re-synced copies.
 
     The chosen row has the least ``created_at`` (null last), then the least
     author, then the least text (null last), then the least ``seq`` and
-    ``ingested_at``. Nothing else is filtered.
+    ``ingested_at``. Nothing else is filtered. With ``columns``, only those
+    (plus the choice columns) are carried, so the scan reads nothing else;
+    the chosen copy is the same.
     """
+    if columns is not None:
+        feed = feed.select(*CHOICE_COLUMNS, *[c for c in columns if c not in CHOICE_COLUMNS])
     order = (_nulls_last("created_at") + [F.col("author_did")]
              + _nulls_last("text") + [F.col("seq"), F.col("ingested_at")])
     return choose_one(feed, "uri", order)

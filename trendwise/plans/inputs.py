@@ -48,9 +48,14 @@ class Inputs:
     def handles(self) -> DataFrame:
         return extract.current_handles(self.table("handles"))
 
+    @property
+    def text_posts(self) -> DataFrame:
+        """Deduplicated posts with only the columns text extraction needs."""
+        return posts.dedupe_posts(self.feed, columns=posts.CHOICE_COLUMNS)
+
     @property
     def occurrences(self) -> DataFrame:
-        return extract.extract_keywords(self.posts, self.stopwords)
+        return extract.extract_keywords(self.text_posts, self.stopwords)
 
     @property
     def timed_occurrences(self) -> DataFrame:

@@ -60,6 +60,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name shared storage on a cluster")
         root = tempfile.mkdtemp(prefix="trendwise-")
         sc.setCheckpointDir(root)
     elif sc.getCheckpointDir() is None:
