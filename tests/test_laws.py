@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import timedelta
 
 from pyspark.sql import functions as F
 
@@ -118,3 +119,23 @@ def test_no_query_plan_uses_python_or_pairs(spark, sf001):
                 catalog.detect_trends_by_language_job, catalog.system_overview_dashboard_job]:
         plan = _plan(job(spark, sf001))
         assert "EvalPython" not in plan and "CartesianProduct" not in plan, job.__name__
+
+
+def test_late_rows_equal_a_sequential_scan(spark, odd):
+    """Lateness by split running maxima equals one ordered pass over the arrivals."""
+    from trendwise.operators.posts import split_bad_clocks
+    from trendwise.streaming.late import late_rows
+    passed, _ = split_bad_clocks(Inputs(spark, odd).feed)
+    got = late_rows(passed, buckets=7).agg(F.sum(F.when(F.col("late"), F.col("n")))).first()[0] or 0
+    rows = passed.select("ingested_at", "seq", "created_at").orderBy("ingested_at", "seq").collect()
+    latest, late, i = None, 0, 0
+    while i < len(rows):
+        j = i
+        while j < len(rows) and (rows[j].ingested_at, rows[j].seq) == (rows[i].ingested_at, rows[i].seq):
+            j += 1
+        for r in rows[i:j]:
+            if latest is not None and r.created_at < latest - timedelta(minutes=5):
+                late += 1
+        latest = max([latest] + [r.created_at for r in rows[i:j]] if latest else [r.created_at for r in rows[i:j]])
+        i = j
+    assert got == late > 0

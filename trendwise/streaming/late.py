@@ -5,20 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendwise.functions.time import floor_index
 
+def late_rows(feed: DataFrame, delay_us: int = 300_000_000, buckets: int = 1000) -> DataFrame:
+    """One row per arrival (ingested_at, seq) with its copies ``n`` and ``late``.
 
-def late_rows(feed: DataFrame, delay_us: int = 300_000_000, bucket_us: int = 60_000_000) -> DataFrame:
-    """Feed rows with ``late``: created_at more than the delay before the greatest
-    created_at of the rows that arrived earlier (by ingested_at, then seq).
-
-    A running maximum over the whole arrival order would be one task. It is
-    split instead: a running maximum within each arrival bucket (a minute by
-    default), plus the maximum over all earlier buckets from a per-bucket
-    summary with one row per bucket, broadcast back.
+    ``late``: created_at is more than the delay before the greatest
+    created_at of the rows that arrived earlier. Rows equal in
+    (ingested_at, seq) are copies, so they are collapsed first: a large
+    group of copies becomes one row. A running maximum over the whole
+    arrival order would be one task, so arrivals are cut into ``buckets``
+    ranges of about equal size at approximate quantiles of the arrival time
+    (a burst of arrivals spreads over several ranges): a running maximum
+    inside each range, plus the maximum over all earlier ranges from a
+    summary with one row per range, broadcast back.
     """
-    b = floor_index("ingested_at", bucket_us)
-    keyed = feed.withColumn("_b", b)
+    arrivals = feed.groupBy("ingested_at", "seq").agg(
+        F.count(F.lit(1)).alias("n"), F.max("created_at").alias("created_at"))
+    us = F.unix_micros("ingested_at")
+    probs = [i / buckets for i in range(1, buckets)]
+    # At most ``buckets - 1`` cut points, whatever the data size.
+    cuts = sorted(set(arrivals.agg(F.percentile_approx(us, probs, 10_000)).first()[0] or []))
+    cut_array = F.array(*[F.lit(int(c)) for c in cuts]) if cuts else F.array().cast("array<long>")
+    keyed = arrivals.withColumn("_b", F.size(F.filter(cut_array, lambda c: c < us)))
     inside = Window.partitionBy("_b").orderBy("ingested_at", "seq").rowsBetween(
         Window.unboundedPreceding, -1)
     keyed = keyed.withColumn("_prev_in", F.max("created_at").over(inside))

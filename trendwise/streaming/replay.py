@@ -103,7 +103,8 @@ def late_rows_report_job(spark: SparkSession, base: str) -> DataFrame:
     q = jobs.keyword_counts_stream(_feed(spark, base), inp.stopwords, SLIDING,
                                    f"{root}/counts", f"{root}/checkpoint")
     dropped = sf.dropped_by_watermark(sf.run_to_end(q))
-    late = late_rows(passed).agg(F.count_if("late").cast("long").alias("late_rows"))
+    late = late_rows(passed).agg(
+        F.coalesce(F.sum(F.when(F.col("late"), F.col("n"))), F.lit(0)).cast("long").alias("late_rows"))
     return late.select("late_rows", F.lit(quarantined.count()).cast("long").alias("quarantined"),
                        F.lit(dropped).cast("long").alias("dropped_rows"))
 
