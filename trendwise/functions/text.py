@@ -54,9 +54,9 @@ def words_of(text) -> Column:
     return F.transform(raw, lambda w: F.lower(w))
 
 
-def keyword_passes(token: Column, stopwords: list[str]) -> Column:
-    """A token is a keyword when it has 3+ code points, a letter, and is no stop word."""
-    return ((F.length(token) >= 3)
+def keyword_passes(token: Column, stopwords: list[str], min_length: int = 3) -> Column:
+    """A token is a keyword when it has ``min_length``+ code points, a letter, and is no stop word."""
+    return ((F.length(token) >= min_length)
             & token.rlike(LETTER_RE)
             & ~F.lower(token).isin(stopwords))
 

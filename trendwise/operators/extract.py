@@ -94,7 +94,8 @@ def detect_language(posts: DataFrame, profiles: dict[str, list[str]]) -> DataFra
         "uri", F.coalesce(F.col("language"), language_guess("text", profiles)).alias("language"))
 
 
-def extract_keywords(posts: DataFrame, stopwords: list[str], carry: tuple[str, ...] = ()) -> DataFrame:
+def extract_keywords(posts: DataFrame, stopwords: list[str], carry: tuple[str, ...] = (),
+                     min_length: int = 3) -> DataFrame:
     """One row per keyword occurrence: uri, position, author, time, spelling, normal form.
 
     Tokens are numbered from 0 after URLs and '@' runs are blanked; repeats
@@ -103,12 +104,13 @@ def extract_keywords(posts: DataFrame, stopwords: list[str], carry: tuple[str, .
     exploded = posts.where(F.col("text").isNotNull()).select(
         *carry, "uri", "author_did", "created_at",
         F.posexplode(tokens_of("text")).alias("position", "keyword"))
-    return (exploded.where(keyword_passes(F.col("keyword"), stopwords))
+    return (exploded.where(keyword_passes(F.col("keyword"), stopwords, min_length))
             .select(*carry, "uri", F.col("position").cast("long").alias("position"), "author_did",
                     "created_at", "keyword", F.lower("keyword").alias("normalized_keyword")))
 
 
-def extract_phrases(posts: DataFrame, stopwords: list[str], n: int = 2) -> DataFrame:
+def extract_phrases(posts: DataFrame, stopwords: list[str], n: int = 2,
+                    min_length: int = 3) -> DataFrame:
     """One row per run of ``n`` adjacent tokens that all pass the keyword test.
 
     Built from the token array with higher-order functions, so adjacency
@@ -117,7 +119,7 @@ def extract_phrases(posts: DataFrame, stopwords: list[str], n: int = 2) -> DataF
     toks = tokens_of("text")
     staged = posts.where(F.col("text").isNotNull()).select(
         "uri", "author_did", "created_at", toks.alias("_toks"))
-    staged = staged.withColumn("_ok", F.transform("_toks", lambda t: keyword_passes(t, stopwords)))
+    staged = staged.withColumn("_ok", F.transform("_toks", lambda t: keyword_passes(t, stopwords, min_length)))
     starts = F.when(F.size("_toks") >= n, F.sequence(F.lit(0), F.size("_toks") - n)) \
         .otherwise(F.array().cast("array<int>"))
     grams = F.transform(starts, lambda i: F.struct(

@@ -242,10 +242,11 @@ def processing_time_quantiles(timings: DataFrame, qs: tuple[float, ...] = (0.5,
         "stage", F.col("_p.q").alias("q"), F.col("_p.s").alias("seconds"), "observations")
 
 
-def hourly_totals(events: DataFrame, time_col: str, metric: str) -> DataFrame:
-    """Rows per UTC hour of ``time_col`` with a running total, for one counter."""
+def hourly_totals(events: DataFrame, time_col: str, metric: str,
+                  interval_us: int = HOUR_US) -> DataFrame:
+    """Rows per UTC interval (an hour by default) of ``time_col`` with a running total."""
     hourly = (events.where(F.col(time_col).isNotNull())
-              .groupBy(floor_time(time_col, HOUR_US).alias("interval_start"))
+              .groupBy(floor_time(time_col, interval_us).alias("interval_start"))
               .agg(F.count(F.lit(1)).cast("long").alias("count")))
     running = Window.partitionBy("metric").orderBy("interval_start").rowsBetween(
         Window.unboundedPreceding, 0)
@@ -254,8 +255,13 @@ def hourly_totals(events: DataFrame, time_col: str, metric: str) -> DataFrame:
             .select("metric", "interval_start", "count", "cumulative"))
 
 
-def pipeline_totals(feed: DataFrame, alerts: DataFrame) -> DataFrame:
-    """Posts processed per hour of arrival and trends detected per hour of window end."""
-    posts = hourly_totals(feed, "ingested_at", "posts_processed")
-    found = hourly_totals(alerts, "window_end", "trends_detected")
+def pipeline_totals(feed: DataFrame, alerts: DataFrame, interval: timedelta = timedelta(hours=1)
+                    ) -> DataFrame:
+    """Posts processed per interval of arrival and trends detected per interval of window end.
+
+    The running total is a window over one row per interval, so its single
+    partition holds only as many rows as there are intervals.
+    """
+    posts = hourly_totals(feed, "ingested_at", "posts_processed", micros(interval))
+    found = hourly_totals(alerts, "window_end", "trends_detected", micros(interval))
     return posts.unionByName(found)

@@ -26,7 +26,7 @@ from trendwise.sources import lake, messages
 WATERMARK = "5 minutes"
 # Independent min-hash picks kept per window and keyword in bounded mode; the
 # first ``samples`` distinct ones are reported.
-SAMPLE_SEEDS = 16
+SAMPLE_SEEDS = 32
 
 
 def read_feed_stream(spark: SparkSession, path: str, files_per_batch: int | None = None,
