@@ -139,3 +139,19 @@ def test_late_rows_equal_a_sequential_scan(spark, odd):
         latest = max([latest] + [r.created_at for r in rows[i:j]] if latest else [r.created_at for r in rows[i:j]])
         i = j
     assert got == late > 0
+
+
+def test_bounded_stream_alerts_keep_exact_figures(spark, sf01):
+    exact = replay.stream_trend_alerts_job(spark, sf01).collect()
+    bounded = {(r.window_start, r.keyword): r for r in
+               replay.stream_trend_alerts_bounded_job(spark, sf01).collect()}
+    assert exact
+    for r in exact:
+        b = bounded.get((r.window_start, r.keyword))
+        if r.unique_authors >= 6:  # beyond the estimate's error bound around the threshold
+            assert b is not None
+        if b is not None:
+            assert (b.frequency, b.growth_rate, b.confidence_score) == \
+                   (r.frequency, r.growth_rate, r.confidence_score)
+            assert abs(b.unique_authors - r.unique_authors) <= max(2, 0.15 * r.unique_authors)
+            assert len(b.sample_posts) == len(set(b.sample_posts)) == 3
