@@ -51,6 +51,10 @@ PAIRS = [
     (catalog.language_accuracy_job, "LANGUAGE_ACCURACY"),
     (catalog.top_hashtags_daily_job, "TOP_HASHTAGS_DAILY"),
     (catalog.trend_processor_job, "TREND_PROCESSOR"),
+    (catalog.top_mentions_daily_job, "TOP_MENTIONS_DAILY"),
+    (catalog.detect_hashtag_trends_job, "DETECT_HASHTAG_TRENDS"),
+    (catalog.detect_phrase_trends_job, "DETECT_PHRASE_TRENDS"),
+    (replay.stream_hashtag_trends_job, "DETECT_HASHTAG_TRENDS"),
     (replay.stream_trend_alerts_job, "DETECT_TRENDS"),
     (replay.stream_consume_posts_job, "CONSUME_POSTS"),
 ]

@@ -501,3 +501,9 @@ def trend_processor_job(spark: SparkSession, base: str) -> DataFrame:
     inp = Inputs(spark, base)
     return trend_processor(spark, inp.table("post_messages"), inp.table("stopwords"),
                            work_path(spark, "trend-processor"))
+
+
+def top_mentions_daily_job(spark: SparkSession, base: str) -> DataFrame:
+    """Ten most-mentioned accounts per UTC day, from enriched posts."""
+    from trendwise.plans.services import top_mentions_daily
+    return top_mentions_daily(Inputs(spark, base).enriched)

@@ -606,3 +606,45 @@ posts AS (
 TREND_PROCESSOR = (f"WITH {_MESSAGE_POSTS}, {STOPS_CTE}, {TOKENS_CTE}, "
                        f"{_alerts(600_000_000, 300_000_000, _COV_LO, _COV_HI)}"
                        + _ALERT_SELECT.format(size=600_000_000))
+
+
+TOP_MENTIONS_DAILY = (f"WITH {POSTS_CTE}, {CURRENT_HANDLES_CTE}, {MENTIONS_CTE} " + """,
+uses AS (
+  SELECT DISTINCT p.uri, p.author_did, CAST(p.created_at AS DATE) AS day, unnest(m.mentions) AS did
+  FROM posts p JOIN mention_lists m USING (uri) WHERE p.created_at IS NOT NULL
+),
+per_did AS (SELECT day, did, count(*) AS posts, count(DISTINCT author_did) AS authors
+            FROM uses GROUP BY day, did),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY posts DESC, authors DESC, did ASC)
+           AS rank FROM per_did)
+SELECT day, rank, did, posts, authors FROM ranked WHERE rank <= 10
+""")
+
+
+# A hashtag: '#' at the start or after white space, then a run of word characters.
+_TAG_PATTERN = "(?:^|" + _WS + ")#([\\p{L}\\p{M}\\p{N}_]+)"
+_HASHTAG_OCC = f"""
+occ AS (
+  SELECT DISTINCT uri, author_did, created_at, tag AS keyword, tag AS normalized_keyword FROM (
+    SELECT uri, author_did, created_at,
+           {_jlower("unnest(regexp_extract_all(coalesce(text, ''), '" + _TAG_PATTERN + "', 1))")} AS tag
+    FROM posts)
+)"""
+
+DETECT_HASHTAG_TRENDS = (f"WITH {POSTS_CTE}, {_HASHTAG_OCC}, "
+                         f"{_alerts(600_000_000, 300_000_000, _COV_LO, _COV_HI)}"
+                         + _ALERT_SELECT.format(size=600_000_000))
+
+_PHRASE_OCC = TOKENS_CTE.replace("occ AS (", "word_occ AS (") + f""",
+occ AS (
+  SELECT uri, author_did, created_at, keyword, normalized_keyword FROM word_occ
+  UNION ALL
+  SELECT a.uri, a.author_did, a.created_at, a.tok || ' ' || b.tok,
+         {_jlower("a.tok || ' ' || b.tok")}
+  FROM passed a JOIN passed b ON b.uri = a.uri AND b.position = a.position + 1
+  WHERE a.ok AND b.ok
+)"""
+
+DETECT_PHRASE_TRENDS = (f"WITH {POSTS_CTE}, {STOPS_CTE}, {_PHRASE_OCC}, "
+                        f"{_alerts(600_000_000, 300_000_000, _COV_LO, _COV_HI)}"
+                        + _ALERT_SELECT.format(size=600_000_000))

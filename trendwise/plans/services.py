@@ -112,3 +112,21 @@ def top_hashtags_daily(posts: DataFrame, top: int = 10) -> DataFrame:
                                           F.col("tag").asc())
     ranked = per_tag.withColumn("rank", F.row_number().over(w).cast("long")).where(F.col("rank") <= top)
     return ranked.select("day", "rank", "tag", "posts", "authors")
+
+
+def top_mentions_daily(enriched: DataFrame, top: int = 10) -> DataFrame:
+    """Most-mentioned accounts of each UTC day: posts mentioning them and distinct mentioning authors.
+
+    Counted per (day, account, author) first, so an account mentioned by a
+    flood of posts does not gather its raw rows in one task.
+    """
+    uses = (enriched.where(F.col("created_at").isNotNull())
+            .select(F.to_date("created_at").alias("day"), "author_did",
+                    F.explode(F.array_distinct("mentions")).alias("did")))
+    per_author = uses.groupBy("day", "did", "author_did").agg(F.count(F.lit(1)).alias("_n"))
+    per_did = per_author.groupBy("day", "did").agg(
+        F.sum("_n").cast("long").alias("posts"), F.count(F.lit(1)).cast("long").alias("authors"))
+    w = Window.partitionBy("day").orderBy(F.col("posts").desc(), F.col("authors").desc(),
+                                          F.col("did").asc())
+    ranked = per_did.withColumn("rank", F.row_number().over(w).cast("long")).where(F.col("rank") <= top)
+    return ranked.select("day", "rank", "did", "posts", "authors")

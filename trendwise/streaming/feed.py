@@ -96,7 +96,8 @@ def stream_keyword_counts(posts: DataFrame, stopwords: list[str], cfg: TrendConf
 
 
 def double_window_changes(posts: DataFrame, stopwords: list[str], cfg: TrendConfig,
-                          bounded: bool = False, lg_k: int = 12) -> DataFrame:
+                          bounded: bool = False, lg_k: int = 12,
+                          occurrences=None) -> DataFrame:
     """Per window and keyword: count c, previous count p, authors and samples, as windows close.
 
     Streams allow no self-join on the previous window, so one aggregate runs
@@ -104,9 +105,10 @@ def double_window_changes(posts: DataFrame, stopwords: list[str], cfg: TrendConf
     window itself and the earlier half its previous window. Exact mode keeps
     author sets and the earliest posts; bounded mode keeps an HLL sketch of
     authors and the posts with the least URI hashes, so state per keyword
-    does not grow with its traffic.
+    does not grow with its traffic. ``occurrences`` turns posts into
+    occurrence rows (keywords by default; hashtags for tag trends).
     """
-    occ = extract.extract_keywords(posts, stopwords)
+    occ = (occurrences or (lambda p: extract.extract_keywords(p, stopwords)))(posts)
     double = f"{int(2 * cfg.size.total_seconds())} seconds"
     slide = f"{int(cfg.slide.total_seconds())} seconds"
     w = F.window("created_at", double, slide).alias("w")

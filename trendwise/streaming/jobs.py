@@ -61,9 +61,9 @@ def trend_alerts_stream(feed: DataFrame, stopwords: list[str], cfg: TrendConfig,
 
 def alerts_stream(accepted: DataFrame, stopwords: list[str], cfg: TrendConfig, out: str,
                   checkpoint: str, bounded: bool = False,
-                  trigger: dict | None = None) -> StreamingQuery:
+                  trigger: dict | None = None, occurrences=None) -> StreamingQuery:
     """Ranked alerts from a watermarked, deduplicated post stream (see :func:`trend_alerts_stream`)."""
-    changes = sf.double_window_changes(accepted, stopwords, cfg, bounded)
+    changes = sf.double_window_changes(accepted, stopwords, cfg, bounded, occurrences=occurrences)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         alerts = sf.rank_closed_windows(batch, cfg, bounded).persist()
@@ -180,3 +180,11 @@ def message_rejects_stream(message_stream: DataFrame, out: str, checkpoint: str,
     writer = (rejects.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", out))
     return _start(writer, trigger)
+
+
+def hashtag_alerts_stream(feed: DataFrame, cfg: TrendConfig, out: str, checkpoint: str,
+                          trigger: dict | None = None) -> StreamingQuery:
+    """Rising hashtags per closed window, counting tagged posts, written like keyword alerts."""
+    from trendwise.operators.extract import hashtag_occurrences
+    return alerts_stream(sf.accepted_posts(feed), [], cfg, out, checkpoint, trigger=trigger,
+                         occurrences=hashtag_occurrences)

@@ -119,3 +119,11 @@ def stream_trend_processor_job(spark: SparkSession, base: str) -> DataFrame:
                            root, f"{root}/checkpoint")
     sf.run_to_end(q)
     return jobs.read_stream_alerts(spark, root)
+
+
+def stream_hashtag_trends_job(spark: SparkSession, base: str) -> DataFrame:
+    """Hashtag trends (tagged posts per window) emitted continuously from the feed stream."""
+    root = work_path(spark, "stream-hashtags")
+    sf.run_to_end(jobs.hashtag_alerts_stream(_feed(spark, base), DEFAULT_TRENDS, root,
+                                             f"{root}/checkpoint"))
+    return jobs.read_stream_alerts(spark, root)
