@@ -55,6 +55,10 @@ PAIRS = [
     (catalog.detect_hashtag_trends_job, "DETECT_HASHTAG_TRENDS"),
     (catalog.detect_phrase_trends_job, "DETECT_PHRASE_TRENDS"),
     (replay.stream_hashtag_trends_job, "DETECT_HASHTAG_TRENDS"),
+    (catalog.current_trends_job, "CURRENT_TRENDS"),
+    (catalog.write_lake_counts_job, "WRITE_LAKE_COUNTS"),
+    (catalog.write_lake_alerts_job, "WRITE_LAKE_ALERTS"),
+    (catalog.detect_trends_by_language_job, "DETECT_TRENDS_BY_LANGUAGE"),
     (replay.stream_trend_alerts_job, "DETECT_TRENDS"),
     (replay.stream_consume_posts_job, "CONSUME_POSTS"),
 ]

@@ -648,3 +648,70 @@ occ AS (
 DETECT_PHRASE_TRENDS = (f"WITH {POSTS_CTE}, {STOPS_CTE}, {_PHRASE_OCC}, "
                         f"{_alerts(600_000_000, 300_000_000, _COV_LO, _COV_HI)}"
                         + _ALERT_SELECT.format(size=600_000_000))
+
+
+CURRENT_TRENDS = f"""
+WITH valid AS (SELECT DISTINCT * FROM alert_records WHERE {_ALERT_RULE} IS NULL),
+recent AS (
+  SELECT * FROM valid
+  WHERE window_end > TIMESTAMPTZ '2026-03-10 06:00:00+00' AND window_end <= TIMESTAMPTZ '2026-03-10 12:00:00+00'
+)
+SELECT keyword, frequency, growth_rate, confidence_score, window_start, window_end, sample_posts,
+       unique_authors, rank
+FROM recent WHERE window_end = (SELECT max(window_end) FROM recent)
+"""
+
+WRITE_LAKE_COUNTS = f"""
+WITH {POSTS_CTE}, {STOPS_CTE}, {TOKENS_CTE}, {_window_counts(600_000_000, 300_000_000)}
+SELECT CAST(make_timestamp(ws) AS DATE) AS window_date, count(*) AS rows, sum(c)::BIGINT AS occurrences
+FROM counts GROUP BY 1
+"""
+
+WRITE_LAKE_ALERTS = (f"WITH {POSTS_CTE}, {STOPS_CTE}, {TOKENS_CTE}, "
+                     f"{_alerts(600_000_000, 300_000_000, _COV_LO, _COV_HI)}"
+                     """
+SELECT CAST(make_timestamp(ws) AS DATE) AS window_date, count(*) AS alerts,
+       count(DISTINCT ws) AS windows
+FROM top GROUP BY 1
+""")
+
+
+def _grouped_alerts(size_us: int, slide_us: int, cov_lo_us: int, cov_hi_us: int) -> str:
+    """As ``_alerts`` with every step also keyed by ``lang``."""
+    return (_alerts(size_us, slide_us, cov_lo_us, cov_hi_us)
+            .replace("SELECT ws, normalized_keyword, count(*) AS c",
+                     "SELECT lang, ws, normalized_keyword, count(*) AS c")
+            .replace("FROM win GROUP BY ws, normalized_keyword", "FROM win GROUP BY lang, ws, normalized_keyword")
+            .replace("SELECT a.ws, a.normalized_keyword, a.c", "SELECT a.lang, a.ws, a.normalized_keyword, a.c")
+            .replace("ON b.normalized_keyword = a.normalized_keyword AND b.ws",
+                     "ON b.lang = a.lang AND b.normalized_keyword = a.normalized_keyword AND b.ws")
+            .replace("PARTITION BY ws ORDER BY confidence", "PARTITION BY lang, ws ORDER BY confidence")
+            .replace("SELECT DISTINCT w.ws, w.normalized_keyword, w.uri", "SELECT DISTINCT w.lang, w.ws, w.normalized_keyword, w.uri")
+            .replace("FROM win w JOIN top t ON t.ws = w.ws", "FROM win w JOIN top t ON t.lang = w.lang AND t.ws = w.ws")
+            .replace("SELECT ws, normalized_keyword, list(uri", "SELECT lang, ws, normalized_keyword, list(uri")
+            .replace("FROM hits GROUP BY ws, normalized_keyword", "FROM hits GROUP BY lang, ws, normalized_keyword"))
+
+
+_LANG_TOKENS = TOKENS_CTE.replace(
+    "SELECT uri, author_did, created_at,\n         unnest(t)", "SELECT lang, uri, author_did, created_at,\n         unnest(t)"
+).replace("  FROM (SELECT uri, author_did, created_at,\n               regexp_extract_all(",
+          "  FROM (SELECT lang, uri, author_did, created_at,\n               regexp_extract_all("
+).replace("FROM posts WHERE text IS NOT NULL)", "FROM lang_posts WHERE text IS NOT NULL)"
+).replace("SELECT uri, position::BIGINT AS position", "SELECT lang, uri, position::BIGINT AS position")
+
+DETECT_TRENDS_BY_LANGUAGE = (
+    f"WITH {POSTS_CTE}, {LANGUAGE_CTE}, "
+    """
+lang_posts AS (
+  SELECT p.*, coalesce(split_part(lower(coalesce(p.language, g.lang)), '-', 1), 'und') AS lang
+  FROM posts p LEFT JOIN guess g USING (uri)
+), """
+    f"{STOPS_CTE}, {_LANG_TOKENS}, {_grouped_alerts(600_000_000, 300_000_000, _COV_LO, _COV_HI)}"
+    """
+SELECT t.lang, t.normalized_keyword AS keyword, t.c AS frequency, t.growth AS growth_rate,
+       t.confidence AS confidence_score,
+       make_timestamp(t.ws) AT TIME ZONE 'UTC' AS window_start,
+       make_timestamp(t.ws + 600000000) AT TIME ZONE 'UTC' AS window_end,
+       s.sample_posts, t.ua AS unique_authors, t.rnk AS rank
+FROM top t JOIN samples s USING (lang, ws, normalized_keyword)
+""")
