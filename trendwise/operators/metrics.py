@@ -20,7 +20,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendwise.config import FEED_COVERAGE, epoch_micros, micros
+from trendwise.config import FEED_COVERAGE, micros
 from trendwise.functions.time import floor_index, floor_time, ts_lit
 
 SERIES = ["metric", "job", "instance"]

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendwise.config import TrendConfig, epoch_micros
-from trendwise.functions.time import floor_index
 from trendwise.operators.windows import (
     KEY, _offsets, coverage_filter, sample_posts, spread, timed, window_bounds, with_pane,
 )

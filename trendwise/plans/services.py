@@ -18,7 +18,7 @@ from trendwise import schemas
 from trendwise.config import DEFAULT_TRENDS, TrendConfig
 from trendwise.operators import extract, metrics, posts as post_ops, trends, windows
 from trendwise.sources import lake, messages
-from trendwise.sources.tables import ingest_posts, read_table, stopword_list, stopword_profiles
+from trendwise.sources.tables import ingest_posts, stopword_list, stopword_profiles
 
 
 def record_timing(spark: SparkSession, path: str, stage: str, seconds: float) -> None:
@@ -64,7 +64,7 @@ def decoded_posts(messages_df: DataFrame, materialize: bool = False) -> tuple[Da
 
 
 def trend_processor(spark: SparkSession, messages_df: DataFrame, stopwords: DataFrame, out: str,
-                    cfg: TrendConfig = DEFAULT_TRENDS, as_of: datetime | None = None) -> DataFrame:
+                    cfg: TrendConfig = DEFAULT_TRENDS) -> DataFrame:
     """Post topic dump to ranked trend alerts.
 
     Rejected messages go to ``out/rejects``; alerts are published to

@@ -15,7 +15,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trendwise import schemas
 from trendwise.config import TrendConfig
-from trendwise.functions.time import floor_time
 from trendwise.operators import posts as post_ops
 from trendwise.sources import lake, messages
 from trendwise.streaming import feed as sf
