@@ -74,8 +74,10 @@ def keyword_counts(occ: DataFrame, cfg: TrendConfig, keys: tuple[str, ...] = (KE
                          *window_bounds(cfg), F.col("unique_authors").cast("long"), KEY)
 
 
-def unique_authors(occ: DataFrame, cfg: TrendConfig) -> DataFrame:
-    """Exact distinct authors per window and keyword."""
+def unique_authors(occ: DataFrame, cfg: TrendConfig, exact: bool = True) -> DataFrame:
+    """Distinct authors per window and keyword: exact, or from bounded sketches."""
+    if not exact:
+        return unique_authors_approx(occ, cfg)
     counts = keyword_counts(occ, cfg)
     return counts.select("window_start", "window_end", KEY, "unique_authors")
 

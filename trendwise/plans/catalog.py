@@ -46,63 +46,77 @@ def quarantine_bad_clocks_job(spark: SparkSession, base: str) -> DataFrame:
 # --- extraction ------------------------------------------------------------
 
 def extract_hashtags_job(spark: SparkSession, base: str) -> DataFrame:
+    """Hashtag list of each deduplicated post, parsed from its text."""
     return extract.extract_hashtags(Inputs(spark, base).posts)
 
 
 def extract_mentions_job(spark: SparkSession, base: str) -> DataFrame:
+    """Mentioned account ids of each post: supplied ids plus @handles resolved to their current holder."""
     inp = Inputs(spark, base)
     return extract.resolve_mentions(inp.posts, inp.handles)
 
 
 def current_handles_job(spark: SparkSession, base: str) -> DataFrame:
+    """Handle lookup: one current holder per trimmed, lower-cased handle."""
     return Inputs(spark, base).handles
 
 
 def detect_language_job(spark: SparkSession, base: str) -> DataFrame:
+    """Language of each post: as supplied, else the stop-word guess."""
     inp = Inputs(spark, base)
     return extract.detect_language(inp.posts, inp.profiles)
 
 
 def extract_keywords_job(spark: SparkSession, base: str) -> DataFrame:
+    """One row per keyword occurrence in the deduplicated posts."""
     return Inputs(spark, base).occurrences.select(*schemas.OCCURRENCE_COLUMNS)
 
 
 def extract_phrases_job(spark: SparkSession, base: str) -> DataFrame:
+    """One row per two-word phrase occurrence, shaped like keyword occurrences."""
     inp = Inputs(spark, base)
     return extract.extract_phrases(inp.posts, inp.stopwords, 2)
 
 
 def normalize_keywords_job(spark: SparkSession, base: str) -> DataFrame:
+    """Matching form of each archived keyword spelling."""
     return extract.normalize_keywords(Inputs(spark, base).table("count_records"))
 
 
 def enrich_posts_job(spark: SparkSession, base: str) -> DataFrame:
+    """Complete post records: deduplicated, conformed, hashtags, mentions and language filled."""
     return Inputs(spark, base).enriched
 
 
 # --- windows and scores ----------------------------------------------------
 
 def keyword_counts_job(spark: SparkSession, base: str) -> DataFrame:
+    """Windowed count records, 10 minutes sliding by 5."""
     return windows.keyword_counts(Inputs(spark, base).occurrences, SLIDING)
 
 
 def keyword_counts_tumbling_job(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly windowed count records (tumbling windows)."""
     return windows.keyword_counts(Inputs(spark, base).occurrences, HOURLY)
 
 
 def unique_authors_job(spark: SparkSession, base: str) -> DataFrame:
+    """Exact distinct authors per keyword and sliding window."""
     return windows.unique_authors(Inputs(spark, base).occurrences, SLIDING)
 
 
 def unique_authors_approx_job(spark: SparkSession, base: str) -> DataFrame:
+    """Sketch-based distinct authors per keyword and sliding window, bounded state."""
     return windows.unique_authors_approx(Inputs(spark, base).occurrences, SLIDING)
 
 
 def growth_rate_job(spark: SparkSession, base: str) -> DataFrame:
+    """Percent change of each window count against the previous, non-overlapping window."""
     return trends.growth_rate(Inputs(spark, base).occurrences, SLIDING)
 
 
 def confidence_score_job(spark: SparkSession, base: str) -> DataFrame:
+    """Confidence that each window's rise over its previous window is not noise."""
     return trends.confidence_score(Inputs(spark, base).occurrences, SLIDING)
 
 
@@ -116,11 +130,13 @@ def rank_trends_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _alerts_and_occurrences(spark, base, cfg=DEFAULT_TRENDS):
+    """Flagship alerts and the occurrences behind them."""
     occ = Inputs(spark, base).occurrences
     return trends.detect_trends(occ, cfg), occ
 
 
 def sample_posts_job(spark: SparkSession, base: str) -> DataFrame:
+    """Earliest three posts behind each flagship alert."""
     alerts, _ = _alerts_and_occurrences(spark, base)
     return alerts.select("window_start", "keyword", "sample_posts")
 
@@ -145,16 +161,19 @@ def detect_trends_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def detect_trends_daily_job(spark: SparkSession, base: str) -> DataFrame:
+    """Ten fastest-rising keywords per 24-hour window sliding by 6 hours."""
     return trends.detect_trends(Inputs(spark, base).occurrences, DAILY_TRENDS)
 
 
 def detect_phrase_trends_job(spark: SparkSession, base: str) -> DataFrame:
+    """Keywords and two-word phrases ranked together per sliding window."""
     inp = Inputs(spark, base)
     occ = inp.occurrences.unionByName(extract.extract_phrases(inp.posts, inp.stopwords, 2))
     return trends.detect_trends(occ, DEFAULT_TRENDS)
 
 
 def detect_hashtag_trends_job(spark: SparkSession, base: str) -> DataFrame:
+    """Rising hashtags per sliding window, counting tagged posts."""
     occ = extract.hashtag_occurrences(Inputs(spark, base).posts)
     return trends.detect_trends(occ, DEFAULT_TRENDS)
 
@@ -165,6 +184,7 @@ def language_key(c="language"):
 
 
 def detect_trends_by_language_job(spark: SparkSession, base: str) -> DataFrame:
+    """Rising keywords per post language (region tags cut, 'und' when unknown)."""
     inp = Inputs(spark, base)
     enriched = inp.enriched.withColumn("lang", language_key())
     occ = extract.extract_keywords(enriched, inp.stopwords, carry=("lang",))
@@ -204,16 +224,19 @@ def archive_quality_report_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _valid_alerts(inp: Inputs) -> DataFrame:
+    """Archived alerts that pass the alert rules."""
     from trendwise.operators.quality import validate_trend_alerts
     return validate_trend_alerts(inp.table("alert_records"))[1]
 
 
 def _valid_counts(inp: Inputs) -> DataFrame:
+    """Archived count records that pass the count rules."""
     from trendwise.operators.quality import validate_keyword_counts
     return validate_keyword_counts(inp.table("count_records"))[1]
 
 
 def trend_history_job(spark: SparkSession, base: str) -> DataFrame:
+    """Each keyword's trending history from the valid archived alerts."""
     from trendwise.operators.quality import trend_history
     return trend_history(_valid_alerts(Inputs(spark, base)))
 
@@ -250,6 +273,7 @@ def merge_counts_into_archive(spark: SparkSession, archive: str, fresh: DataFram
 
 
 def reconcile_archived_counts_job(spark: SparkSession, base: str) -> DataFrame:
+    """Archived counts beside counts recomputed from the feed in the same windows."""
     from trendwise.operators.quality import reconcile_counts
     inp = Inputs(spark, base)
     return reconcile_counts(_valid_counts(inp), inp.occurrences)
@@ -258,21 +282,25 @@ def reconcile_archived_counts_job(spark: SparkSession, base: str) -> DataFrame:
 # --- messages --------------------------------------------------------------
 
 def consume_posts_job(spark: SparkSession, base: str) -> DataFrame:
+    """Post rows decoded from the topic dump, with partition and offset."""
     from trendwise.sources.messages import consume_posts
     return consume_posts(Inputs(spark, base).table("post_messages"))
 
 
 def consume_rejects_job(spark: SparkSession, base: str) -> DataFrame:
+    """Undecodable post messages with the first reason that applies."""
     from trendwise.sources.messages import consume_rejects
     return consume_rejects(Inputs(spark, base).table("post_messages"))
 
 
 def dedupe_messages_job(spark: SparkSession, base: str) -> DataFrame:
+    """Topic dump without at-least-once repeats of keyed messages."""
     from trendwise.sources.messages import dedupe_messages
     return dedupe_messages(Inputs(spark, base).table("post_messages"))
 
 
 def publish_posts_job(spark: SparkSession, base: str) -> DataFrame:
+    """Deduplicated, conformed posts as (key, value) messages, written to a topic folder and read back."""
     from trendwise.sources.messages import publish_posts, write_messages
     from trendwise.session import work_path
     messages = publish_posts(post_ops.conform_posts(Inputs(spark, base).posts))
@@ -282,6 +310,7 @@ def publish_posts_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def publish_alerts_job(spark: SparkSession, base: str) -> DataFrame:
+    """Valid archived alerts as (key, value) messages; invalid ones go to a reject table."""
     from trendwise.sources.messages import publish_alerts, write_messages
     from trendwise.session import work_path
     inp = Inputs(spark, base)
@@ -318,6 +347,7 @@ def _lake_posts(spark: SparkSession, base: str, path: str) -> None:
 
 
 def write_lake_posts_job(spark: SparkSession, base: str) -> DataFrame:
+    """Enriched posts archived by event date (bad clocks set aside); per-date summary read back."""
     from trendwise.sources.lake import partition_summary
     from trendwise.session import work_path
     path = work_path(spark, "lake-posts")
@@ -327,6 +357,7 @@ def write_lake_posts_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_lake_counts_job(spark: SparkSession, base: str) -> DataFrame:
+    """Sliding-window counts archived by window date; per-date summary read back."""
     from trendwise.sources.lake import read_lake, write_counts
     from trendwise.session import work_path
     path = work_path(spark, "lake-counts")
@@ -337,6 +368,7 @@ def write_lake_counts_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_lake_alerts_job(spark: SparkSession, base: str) -> DataFrame:
+    """Flagship alerts archived by window date; per-date summary read back."""
     from trendwise.sources.lake import read_lake, write_alerts
     from trendwise.session import work_path
     path = work_path(spark, "lake-alerts")
@@ -351,6 +383,7 @@ REPLAY_RANGE = ("2026-03-05T00:00:00Z", "2026-03-07T00:00:00Z")
 
 
 def read_lake_range_job(spark: SparkSession, base: str) -> DataFrame:
+    """Archived posts of a replay range, reading only the dates it needs."""
     from trendwise.config import utc
     from trendwise.sources.lake import read_posts_range
     from trendwise.session import work_path
@@ -406,47 +439,56 @@ def current_trends_job(spark: SparkSession, base: str) -> DataFrame:
 # --- pipeline statistics and dashboard -------------------------------------
 
 def throughput_totals_job(spark: SparkSession, base: str) -> DataFrame:
+    """Posts processed and trends detected per hour, with running totals."""
     from trendwise.operators.metrics import pipeline_totals
     inp = Inputs(spark, base)
     return pipeline_totals(inp.feed, trends.detect_trends(inp.occurrences, DEFAULT_TRENDS))
 
 
 def processing_time_histogram_job(spark: SparkSession, base: str) -> DataFrame:
+    """Cumulative processing-time histogram per stage."""
     from trendwise.operators.metrics import processing_time_histogram
     return processing_time_histogram(Inputs(spark, base).table("stage_timings"))
 
 
 def processing_time_quantiles_job(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of processing time per stage."""
     from trendwise.operators.metrics import processing_time_quantiles
     return processing_time_quantiles(Inputs(spark, base).table("stage_timings"))
 
 
 def service_health_job(spark: SparkSession, base: str) -> DataFrame:
+    """Latest up value of each monitored series at each hour, red or green."""
     from trendwise.operators.metrics import service_health
     return service_health(Inputs(spark, base).table("metric_samples"))
 
 
 def counter_rate_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per-second increase of every counter over the trailing five minutes, resets handled."""
     from trendwise.operators.metrics import counter_rate
     return counter_rate(Inputs(spark, base).table("metric_samples"))
 
 
 def kafka_message_rate_job(spark: SparkSession, base: str) -> DataFrame:
+    """Broker message rate per minute over the last five minutes."""
     from trendwise.operators.metrics import kafka_message_rate
     return kafka_message_rate(Inputs(spark, base).table("metric_samples"))
 
 
 def gauge_series_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every gauge series downsampled to its last value per five-minute step."""
     from trendwise.operators.metrics import gauge_series
     return gauge_series(Inputs(spark, base).table("metric_samples"))
 
 
 def redis_memory_usage_job(spark: SparkSession, base: str) -> DataFrame:
+    """Cache memory per instance at each minute, latest sample within five minutes."""
     from trendwise.operators.metrics import redis_memory_usage
     return redis_memory_usage(Inputs(spark, base).table("metric_samples"))
 
 
 def flink_running_jobs_job(spark: SparkSession, base: str) -> DataFrame:
+    """Running stream jobs reported by the job managers at each hour."""
     from trendwise.operators.metrics import flink_running_jobs
     return flink_running_jobs(Inputs(spark, base).table("metric_samples"))
 
@@ -463,6 +505,7 @@ def system_overview_dashboard_job(spark: SparkSession, base: str) -> DataFrame:
 # --- languages, hashtags and the service jobs ------------------------------
 
 def language_accuracy_job(spark: SparkSession, base: str) -> DataFrame:
+    """Agreement of the stop-word language guess with the documents' known language."""
     from trendwise.plans.services import language_accuracy
     inp = Inputs(spark, base)
     return language_accuracy(inp.table("documents"), inp.profiles)
@@ -482,11 +525,13 @@ def learn_language_detector_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_hashtags_daily_job(spark: SparkSession, base: str) -> DataFrame:
+    """Ten most-used hashtags of each UTC day."""
     from trendwise.plans.services import top_hashtags_daily
     return top_hashtags_daily(Inputs(spark, base).posts)
 
 
 def feed_producer_job(spark: SparkSession, base: str) -> DataFrame:
+    """Producer service: landed feed to enriched post messages, rejects and counters written."""
     from trendwise.plans.services import feed_producer
     from trendwise.session import work_path
     from trendwise.sources.tables import table_path
@@ -496,6 +541,7 @@ def feed_producer_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def trend_processor_job(spark: SparkSession, base: str) -> DataFrame:
+    """Processor service: topic dump to ranked alerts, published, archived and cached."""
     from trendwise.plans.services import trend_processor
     from trendwise.session import work_path
     inp = Inputs(spark, base)

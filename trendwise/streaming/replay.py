@@ -22,10 +22,12 @@ SLIDING = TrendConfig()
 
 
 def _feed(spark: SparkSession, base: str) -> DataFrame:
+    """The landed feed file as a stream."""
     return sf.read_feed_stream(spark, base, glob="post_feed.parquet")
 
 
 def stream_keyword_counts_job(spark: SparkSession, base: str) -> DataFrame:
+    """Windowed counts appended once per window as the feed stream's watermark passes."""
     root = work_path(spark, "stream-counts")
     q = jobs.keyword_counts_stream(_feed(spark, base), Inputs(spark, base).stopwords, SLIDING,
                                    f"{root}/counts", f"{root}/checkpoint")
@@ -34,6 +36,7 @@ def stream_keyword_counts_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _alerts(spark: SparkSession, base: str, bounded: bool) -> tuple[str, DataFrame]:
+    """Run the alert stream over the feed; return its output root and alerts."""
     root = work_path(spark, "stream-alerts")
     q = jobs.trend_alerts_stream(_feed(spark, base), Inputs(spark, base).stopwords, DEFAULT_TRENDS,
                                  root, f"{root}/checkpoint", bounded=bounded)
@@ -42,25 +45,30 @@ def _alerts(spark: SparkSession, base: str, bounded: bool) -> tuple[str, DataFra
 
 
 def stream_trend_alerts_job(spark: SparkSession, base: str) -> DataFrame:
+    """Ranked alerts per closed window from the feed stream, exactly once per window."""
     return _alerts(spark, base, bounded=False)[1]
 
 
 def stream_trend_alerts_bounded_job(spark: SparkSession, base: str) -> DataFrame:
+    """Streamed alerts with sketch authors and hash-picked samples (bounded state)."""
     return _alerts(spark, base, bounded=True)[1]
 
 
 def stream_current_trends_job(spark: SparkSession, base: str) -> DataFrame:
+    """Current-trends snapshot kept by the alert stream: alerts of the newest window."""
     root, _ = _alerts(spark, base, bounded=False)
     return lake.read_snapshot(spark, f"{root}/current-trends")
 
 
 def stream_dedupe_posts_job(spark: SparkSession, base: str) -> DataFrame:
+    """First delivery of each post from the feed stream, unchanged."""
     root = work_path(spark, "stream-dedupe")
     sf.run_to_end(jobs.dedupe_stream(_feed(spark, base), f"{root}/posts", f"{root}/checkpoint"))
     return spark.read.schema(schemas.FEED_SCHEMA).parquet(f"{root}/posts")
 
 
 def stream_consume_posts_job(spark: SparkSession, base: str) -> DataFrame:
+    """Posts decoded continuously from the topic stream; rejects to their own sink."""
     root = work_path(spark, "stream-consume")
     source = sf.read_message_stream(spark, base, glob="post_messages.parquet")
     sf.run_to_end(jobs.consume_stream(source, root, f"{root}/checkpoint"))
@@ -69,6 +77,7 @@ def stream_consume_posts_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_feed_producer_job(spark: SparkSession, base: str) -> DataFrame:
+    """Each accepted post of the feed stream published once as a message."""
     root = work_path(spark, "stream-producer")
     sf.run_to_end(jobs.bad_clocks_stream(_feed(spark, base), f"{root}/quarantine",
                                          f"{root}/checkpoint-quarantine"))
@@ -77,6 +86,7 @@ def stream_feed_producer_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_archive_posts_job(spark: SparkSession, base: str) -> DataFrame:
+    """Feed stream archived to the posts lake by event date, exactly once."""
     root = work_path(spark, "stream-archive")
     sf.run_to_end(jobs.bad_clocks_stream(_feed(spark, base), f"{root}/quarantine",
                                          f"{root}/checkpoint-quarantine"))
@@ -86,6 +96,7 @@ def stream_archive_posts_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_throughput_totals_job(spark: SparkSession, base: str) -> DataFrame:
+    """Rows received per hour of arrival from the feed stream, with running totals."""
     root = work_path(spark, "stream-throughput")
     sf.run_to_end(jobs.throughput_stream(_feed(spark, base), f"{root}/hourly", f"{root}/checkpoint"))
     hourly = spark.read.schema("interval_start timestamp, posts_processed bigint").parquet(
