@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from trendwise import schemas
 from trendwise.config import DEFAULT_TRENDS, TrendConfig
 from trendwise.plans.inputs import Inputs
-from trendwise.session import work_path
+from trendwise.session import apply_runtime_defaults, work_path
 from trendwise.sources import lake
 from trendwise.streaming import feed as sf
 from trendwise.streaming import jobs
@@ -22,7 +22,8 @@ SLIDING = TrendConfig()
 
 
 def _feed(spark: SparkSession, base: str) -> DataFrame:
-    """The landed feed file as a stream."""
+    """The landed feed file as a stream (and the session set to UTC)."""
+    apply_runtime_defaults(spark)
     return sf.read_feed_stream(spark, base, glob="post_feed.parquet")
 
 
@@ -69,6 +70,7 @@ def stream_dedupe_posts_job(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_consume_posts_job(spark: SparkSession, base: str) -> DataFrame:
     """Posts decoded continuously from the topic stream; rejects to their own sink."""
+    apply_runtime_defaults(spark)
     root = work_path(spark, "stream-consume")
     source = sf.read_message_stream(spark, base, glob="post_messages.parquet")
     sf.run_to_end(jobs.consume_stream(source, root, f"{root}/checkpoint"))
@@ -122,6 +124,7 @@ def late_rows_report_job(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_trend_processor_job(spark: SparkSession, base: str) -> DataFrame:
     """Post topic stream to alerts, with a reject sink, lake, topic and snapshot outputs."""
+    apply_runtime_defaults(spark)
     root = work_path(spark, "stream-processor")
     source = sf.read_message_stream(spark, base, glob="post_messages.parquet")
     sf.run_to_end(jobs.message_rejects_stream(source, f"{root}/rejects", f"{root}/checkpoint-rejects"))
