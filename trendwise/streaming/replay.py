@@ -32,7 +32,8 @@ def stream_keyword_counts_job(spark: SparkSession, base: str) -> DataFrame:
     root = work_path(spark, "stream-counts")
     q = jobs.keyword_counts_stream(_feed(spark, base), Inputs(spark, base).stopwords, SLIDING,
                                    f"{root}/counts", f"{root}/checkpoint")
-    sf.run_to_end(q)
+    dropped = sf.dropped_by_watermark(sf.run_to_end(q))
+    spark.createDataFrame([(dropped,)], "dropped_rows bigint").write.parquet(f"{root}/dropped")
     return spark.read.schema(schemas.COUNT_SCHEMA).parquet(f"{root}/counts")
 
 
