@@ -116,3 +116,18 @@ def test_alert_stream_restart_matches_single_run(spark, sf001):
     # through rows that were late in one split and not the other.
     keys = ["window_start", "keyword"]
     assert two.select(*keys).distinct().count() == two.count()
+
+
+def test_stream_counts_equal_batch_counts_of_the_counted_rows(spark, sf001):
+    """Closed windows of the counts stream equal batch counts over the rows the stream counted."""
+    from trendwise.operators import extract, windows
+    from trendwise.plans.inputs import Inputs
+    from trendwise.streaming import replay
+    counted = replay.stream_dedupe_posts_job(spark, sf001)
+    batch = windows.keyword_counts(extract.extract_keywords(counted, Inputs(spark, sf001).stopwords),
+                                   TrendConfig())
+    stream = replay.stream_keyword_counts_job(spark, sf001)
+    latest = counted.agg(F.max("created_at")).first()[0]
+    closed = batch.where(F.col("window_end") <= F.lit(latest) - F.expr("INTERVAL 5 MINUTES"))
+    assert stream.count() > 0
+    assert stream.exceptAll(batch).count() == 0 and closed.exceptAll(stream).count() == 0
