@@ -95,3 +95,14 @@ def test_stream_archive_matches_deduped_posts(spark, sf001):
     archived = replay.stream_archive_posts_job(spark, sf001)
     passed = replay.stream_dedupe_posts_job(spark, sf001)
     assert archived.agg(F.sum("posts")).first()[0] == passed.count()
+
+
+def test_decoded_plus_rejected_messages_equal_the_input(spark, odd):
+    inp = Inputs(spark, odd)
+    decoded = catalog.consume_posts_job(spark, odd).select("partition", "offset")
+    rejected = catalog.consume_rejects_job(spark, odd)
+    both = decoded.unionByName(rejected.select("partition", "offset"))
+    assert _same(both, inp.table("post_messages").select("partition", "offset"))
+    reasons = {r.reason for r in rejected.select("reason").distinct().collect()}
+    assert reasons <= {"null_value", "bad_encoding", "bad_json", "missing_field", "bad_type", "bad_time"}
+    assert rejected.where((F.col("reason") == "null_value") != F.col("raw").isNull()).count() == 0
