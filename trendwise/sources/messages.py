@@ -43,12 +43,15 @@ def decode_posts(messages: DataFrame) -> DataFrame:
     text = F.col("value").cast("string")
     staged = messages.withColumn("_valid", F.is_valid_utf8(text))
     staged = staged.withColumn("raw", F.when(F.col("value").isNotNull(), F.make_valid_utf8(text)))
-    staged = staged.withColumn(
-        "_v", F.when(F.col("_valid"), F.try_parse_json(F.col("raw"))))
+    # Parse once per message. A one-element generator keeps the optimizer from
+    # substituting the parse into every later predicate that reads it.
+    staged = staged.select("*", F.explode(F.array(
+        F.when(F.col("_valid"), F.try_parse_json(F.col("raw"))))).alias("_v"))
     v = F.col("_v")
     names = STRING_FIELDS + LIST_FIELDS
-    staged = staged.select("*", *[_kind(v, n).alias(f"_k_{n}") for n in names])
-    kinds = {n: F.col(f"_k_{n}") for n in names}
+    kinds_struct = F.struct(*[_kind(v, n).alias(n) for n in names])
+    staged = staged.select("*", F.explode(F.array(kinds_struct)).alias("_k"))
+    kinds = {n: F.col(f"_k.{n}") for n in names}
     missing = None
     for name in REQUIRED:
         absent = kinds[name].isNull() | (kinds[name] == "VOID")
@@ -74,7 +77,7 @@ def decode_posts(messages: DataFrame) -> DataFrame:
     lists = [F.coalesce(F.try_variant_get(v, f"$.{n}", "array<string>"), empty_list()).alias(n)
              for n in LIST_FIELDS]
     return staged.select("*", *fields, *lists).withColumnRenamed("_created", "created_at") \
-        .drop("_valid", "_v", *[f"_k_{n}" for n in names])
+        .drop("_valid", "_v", "_k")
 
 
 def split_messages(messages: DataFrame, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
