@@ -8,13 +8,33 @@ what they read back.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendwise import schemas
-from trendwise.config import DAILY_TRENDS, DEFAULT_TRENDS, TrendConfig
-from trendwise.operators import extract, posts as post_ops, trends, windows
+from trendwise.config import DAILY_TRENDS, DEFAULT_TRENDS, TrendConfig, utc
+from trendwise.operators import extract, posts as post_ops, quality, trends, windows
+from trendwise.operators.language_model import (
+    held_out_accuracy, predict_language, train_language_model)
+from trendwise.operators.metrics import (
+    counter_rate, flink_running_jobs, gauge_series, kafka_message_rate, pipeline_totals,
+    processing_time_histogram, processing_time_quantiles, redis_memory_usage, service_health,
+    system_overview)
+from trendwise.operators.quality import (
+    reconcile_counts, trend_history, validate_keyword_counts, validate_trend_alerts)
 from trendwise.plans.inputs import Inputs
+from trendwise.plans.services import (
+    feed_producer, language_accuracy, top_hashtags_daily, top_mentions_daily, trend_processor)
+from trendwise.session import apply_runtime_defaults, shared_root, work_path
+from trendwise.sources.lake import (
+    newest_window, partition_summary, read_lake, read_posts_range, read_snapshot,
+    replace_snapshot, write_alerts, write_counts, write_posts)
+from trendwise.sources.messages import (
+    as_messages, consume_posts, consume_rejects, dedupe_messages, publish_alerts, publish_posts,
+    write_messages)
+from trendwise.sources.tables import ingest_posts, table_path
 
 SLIDING = TrendConfig()  # 10 minutes sliding by 5, no coverage limit
 HOURLY = TrendConfig(size=SLIDING.size * 6, slide=SLIDING.size * 6)
@@ -24,8 +44,6 @@ HOURLY = TrendConfig(size=SLIDING.size * 6, slide=SLIDING.size * 6)
 
 def ingest_posts_job(spark: SparkSession, base: str) -> DataFrame:
     """Landed feed read with its declared schema: eight post columns plus seq and ingested_at."""
-    from trendwise.session import apply_runtime_defaults
-    from trendwise.sources.tables import ingest_posts, table_path
     apply_runtime_defaults(spark)
     return ingest_posts(spark, table_path(base, "post_feed"))
 
@@ -197,20 +215,16 @@ def detect_trends_by_language_job(spark: SparkSession, base: str) -> DataFrame:
 
 def validate_keyword_counts_job(spark: SparkSession, base: str) -> DataFrame:
     """Every archived count row with its first broken rule (null when valid)."""
-    from trendwise.operators.quality import validate_keyword_counts
     return validate_keyword_counts(Inputs(spark, base).table("count_records"))[0]
 
 
 def validate_trend_alerts_job(spark: SparkSession, base: str) -> DataFrame:
     """Every archived alert row with its first broken rule (null when valid)."""
-    from trendwise.operators.quality import validate_trend_alerts
     return validate_trend_alerts(Inputs(spark, base).table("alert_records"))[0]
 
 
 def archive_quality_report_job(spark: SparkSession, base: str) -> DataFrame:
     """Validate both archives, write valid rows and rejects to separate tables, report per rule."""
-    from trendwise.operators import quality
-    from trendwise.session import work_path
     inp = Inputs(spark, base)
     out = work_path(spark, "archive-quality")
     tagged = {}
@@ -227,26 +241,21 @@ def archive_quality_report_job(spark: SparkSession, base: str) -> DataFrame:
 
 def _valid_alerts(inp: Inputs) -> DataFrame:
     """Archived alerts that pass the alert rules."""
-    from trendwise.operators.quality import validate_trend_alerts
     return validate_trend_alerts(inp.table("alert_records"))[1]
 
 
 def _valid_counts(inp: Inputs) -> DataFrame:
     """Archived count records that pass the count rules."""
-    from trendwise.operators.quality import validate_keyword_counts
     return validate_keyword_counts(inp.table("count_records"))[1]
 
 
 def trend_history_job(spark: SparkSession, base: str) -> DataFrame:
     """Each keyword's trending history from the valid archived alerts."""
-    from trendwise.operators.quality import trend_history
     return trend_history(_valid_alerts(Inputs(spark, base)))
 
 
 def merge_counts_into_archive_job(spark: SparkSession, base: str) -> DataFrame:
     """Upsert fresh sliding-window counts into a copy of the count archive and read it back."""
-    from trendwise.operators import quality
-    from trendwise.session import work_path
     inp = Inputs(spark, base)
     root = work_path(spark, "count-archive")
     archive = f"{root}/counts"
@@ -264,8 +273,6 @@ def merge_counts_into_archive(spark: SparkSession, archive: str, fresh: DataFram
     checkpointed to the shared checkpoint folder first, which cuts the
     lineage back to the archive files so they can be replaced.
     """
-    from trendwise.operators import quality
-    from trendwise.session import shared_root
     shared_root(spark)
     current = spark.read.schema(schemas.COUNT_SCHEMA).parquet(archive)
     _, valid, rejects = quality.validate_keyword_counts(current)
@@ -276,7 +283,6 @@ def merge_counts_into_archive(spark: SparkSession, archive: str, fresh: DataFram
 
 def reconcile_archived_counts_job(spark: SparkSession, base: str) -> DataFrame:
     """Archived counts beside counts recomputed from the feed in the same windows."""
-    from trendwise.operators.quality import reconcile_counts
     inp = Inputs(spark, base)
     return reconcile_counts(_valid_counts(inp), inp.occurrences)
 
@@ -285,26 +291,21 @@ def reconcile_archived_counts_job(spark: SparkSession, base: str) -> DataFrame:
 
 def consume_posts_job(spark: SparkSession, base: str) -> DataFrame:
     """Post rows decoded from the topic dump, with partition and offset."""
-    from trendwise.sources.messages import consume_posts
     return consume_posts(Inputs(spark, base).table("post_messages"))
 
 
 def consume_rejects_job(spark: SparkSession, base: str) -> DataFrame:
     """Undecodable post messages with the first reason that applies."""
-    from trendwise.sources.messages import consume_rejects
     return consume_rejects(Inputs(spark, base).table("post_messages"))
 
 
 def dedupe_messages_job(spark: SparkSession, base: str) -> DataFrame:
     """Topic dump without at-least-once repeats of keyed messages."""
-    from trendwise.sources.messages import dedupe_messages
     return dedupe_messages(Inputs(spark, base).table("post_messages"))
 
 
 def publish_posts_job(spark: SparkSession, base: str) -> DataFrame:
     """Deduplicated, conformed posts as (key, value) messages, written to a topic folder and read back."""
-    from trendwise.sources.messages import publish_posts, write_messages
-    from trendwise.session import work_path
     messages = publish_posts(post_ops.conform_posts(Inputs(spark, base).posts))
     path = work_path(spark, "post-topic")
     write_messages(messages, path)
@@ -313,10 +314,7 @@ def publish_posts_job(spark: SparkSession, base: str) -> DataFrame:
 
 def publish_alerts_job(spark: SparkSession, base: str) -> DataFrame:
     """Valid archived alerts as (key, value) messages; invalid ones go to a reject table."""
-    from trendwise.sources.messages import publish_alerts, write_messages
-    from trendwise.session import work_path
     inp = Inputs(spark, base)
-    from trendwise.operators.quality import validate_trend_alerts
     _, valid, rejects = validate_trend_alerts(inp.table("alert_records"))
     path = work_path(spark, "alert-topic")
     rejects.write.mode("overwrite").parquet(f"{path}-rejects")
@@ -326,8 +324,6 @@ def publish_alerts_job(spark: SparkSession, base: str) -> DataFrame:
 
 def message_roundtrip_job(spark: SparkSession, base: str) -> DataFrame:
     """Posts published to a message folder, read back and decoded by the consumer."""
-    from trendwise.sources.messages import as_messages, consume_posts, publish_posts
-    from trendwise.session import work_path
     path = work_path(spark, "roundtrip-topic")
     as_messages(publish_posts(post_ops.conform_posts(Inputs(spark, base).posts))).write.parquet(path)
     messages = spark.read.parquet(path)
@@ -338,7 +334,6 @@ def message_roundtrip_job(spark: SparkSession, base: str) -> DataFrame:
 
 def _lake_posts(spark: SparkSession, base: str, path: str) -> None:
     """Enriched posts minus bad clocks (judged on the chosen row) into the posts lake."""
-    from trendwise.sources.lake import write_posts
     inp = Inputs(spark, base)
     enriched = inp.enriched
     chosen = inp.posts.select("uri", post_ops.clock_reason().alias("reason"))
@@ -350,8 +345,6 @@ def _lake_posts(spark: SparkSession, base: str, path: str) -> None:
 
 def write_lake_posts_job(spark: SparkSession, base: str) -> DataFrame:
     """Enriched posts archived by event date (bad clocks set aside); per-date summary read back."""
-    from trendwise.sources.lake import partition_summary
-    from trendwise.session import work_path
     path = work_path(spark, "lake-posts")
     _lake_posts(spark, base, path)
     summary = partition_summary(spark, path, "event_date", "created_at")
@@ -360,8 +353,6 @@ def write_lake_posts_job(spark: SparkSession, base: str) -> DataFrame:
 
 def write_lake_counts_job(spark: SparkSession, base: str) -> DataFrame:
     """Sliding-window counts archived by window date; per-date summary read back."""
-    from trendwise.sources.lake import read_lake, write_counts
-    from trendwise.session import work_path
     path = work_path(spark, "lake-counts")
     write_counts(windows.keyword_counts(Inputs(spark, base).occurrences, SLIDING), path)
     lake = read_lake(spark, path, "counts")
@@ -371,8 +362,6 @@ def write_lake_counts_job(spark: SparkSession, base: str) -> DataFrame:
 
 def write_lake_alerts_job(spark: SparkSession, base: str) -> DataFrame:
     """Flagship alerts archived by window date; per-date summary read back."""
-    from trendwise.sources.lake import read_lake, write_alerts
-    from trendwise.session import work_path
     path = work_path(spark, "lake-alerts")
     write_alerts(trends.detect_trends(Inputs(spark, base).occurrences, DEFAULT_TRENDS), path)
     lake = read_lake(spark, path, "alerts")
@@ -386,9 +375,6 @@ REPLAY_RANGE = ("2026-03-05T00:00:00Z", "2026-03-07T00:00:00Z")
 
 def read_lake_range_job(spark: SparkSession, base: str) -> DataFrame:
     """Archived posts of a replay range, reading only the dates it needs."""
-    from trendwise.config import utc
-    from trendwise.sources.lake import read_posts_range
-    from trendwise.session import work_path
     path = work_path(spark, "lake-posts")
     _lake_posts(spark, base, path)
     start, end = (utc(t) for t in REPLAY_RANGE)
@@ -397,8 +383,6 @@ def read_lake_range_job(spark: SparkSession, base: str) -> DataFrame:
 
 def backfill_trends_from_lake_job(spark: SparkSession, base: str) -> DataFrame:
     """Recompute alerts of a past range from the posts lake and replace their lake partitions."""
-    from trendwise.config import utc
-    from trendwise.session import work_path
     root = work_path(spark, "backfill")
     _lake_posts(spark, base, f"{root}/posts")
     start, end = (utc(t) for t in REPLAY_RANGE)
@@ -414,8 +398,6 @@ def backfill_trends(spark: SparkSession, posts_lake: str, alerts_lake: str, topi
     before ``start`` for the first windows' previous counts; overwrites the
     alert partitions of the range and republishes the alerts.
     """
-    from trendwise.sources.lake import read_posts_range, write_alerts
-    from trendwise.sources.messages import publish_alerts, write_messages
     posts = read_posts_range(spark, posts_lake, start - cfg.size, end)
     occ = extract.extract_keywords(posts, stopwords)
     alerts = trends.detect_trends(occ, cfg.with_(coverage=(start, end)))
@@ -427,10 +409,6 @@ def backfill_trends(spark: SparkSession, posts_lake: str, alerts_lake: str, topi
 
 def current_trends_job(spark: SparkSession, base: str) -> DataFrame:
     """Snapshot of the valid archived alerts of the newest window ending within 6 hours of the instant."""
-    from datetime import timedelta
-    from trendwise.config import utc
-    from trendwise.sources.lake import newest_window, read_snapshot, replace_snapshot
-    from trendwise.session import work_path
     alerts = _valid_alerts(Inputs(spark, base)).distinct()
     snap = newest_window(alerts, utc("2026-03-10T12:00:00Z"), timedelta(hours=6))
     path = work_path(spark, "current-trends")
@@ -442,63 +420,52 @@ def current_trends_job(spark: SparkSession, base: str) -> DataFrame:
 
 def throughput_totals_job(spark: SparkSession, base: str) -> DataFrame:
     """Posts processed and trends detected per hour, with running totals."""
-    from trendwise.operators.metrics import pipeline_totals
     inp = Inputs(spark, base)
     return pipeline_totals(inp.feed, trends.detect_trends(inp.occurrences, DEFAULT_TRENDS))
 
 
 def processing_time_histogram_job(spark: SparkSession, base: str) -> DataFrame:
     """Cumulative processing-time histogram per stage."""
-    from trendwise.operators.metrics import processing_time_histogram
     return processing_time_histogram(Inputs(spark, base).table("stage_timings"))
 
 
 def processing_time_quantiles_job(spark: SparkSession, base: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of processing time per stage."""
-    from trendwise.operators.metrics import processing_time_quantiles
     return processing_time_quantiles(Inputs(spark, base).table("stage_timings"))
 
 
 def service_health_job(spark: SparkSession, base: str) -> DataFrame:
     """Latest up value of each monitored series at each hour, red or green."""
-    from trendwise.operators.metrics import service_health
     return service_health(Inputs(spark, base).table("metric_samples"))
 
 
 def counter_rate_job(spark: SparkSession, base: str) -> DataFrame:
     """Per-second increase of every counter over the trailing five minutes, resets handled."""
-    from trendwise.operators.metrics import counter_rate
     return counter_rate(Inputs(spark, base).table("metric_samples"))
 
 
 def kafka_message_rate_job(spark: SparkSession, base: str) -> DataFrame:
     """Broker message rate per minute over the last five minutes."""
-    from trendwise.operators.metrics import kafka_message_rate
     return kafka_message_rate(Inputs(spark, base).table("metric_samples"))
 
 
 def gauge_series_job(spark: SparkSession, base: str) -> DataFrame:
     """Every gauge series downsampled to its last value per five-minute step."""
-    from trendwise.operators.metrics import gauge_series
     return gauge_series(Inputs(spark, base).table("metric_samples"))
 
 
 def redis_memory_usage_job(spark: SparkSession, base: str) -> DataFrame:
     """Cache memory per instance at each minute, latest sample within five minutes."""
-    from trendwise.operators.metrics import redis_memory_usage
     return redis_memory_usage(Inputs(spark, base).table("metric_samples"))
 
 
 def flink_running_jobs_job(spark: SparkSession, base: str) -> DataFrame:
     """Running stream jobs reported by the job managers at each hour."""
-    from trendwise.operators.metrics import flink_running_jobs
     return flink_running_jobs(Inputs(spark, base).table("metric_samples"))
 
 
 def system_overview_dashboard_job(spark: SparkSession, base: str) -> DataFrame:
     """All four panels at each hour in one job, written as the dashboard's panel table."""
-    from trendwise.operators.metrics import system_overview
-    from trendwise.session import work_path
     path = work_path(spark, "dashboard-panels")
     system_overview(Inputs(spark, base).table("metric_samples")).write.partitionBy("panel").parquet(path)
     return spark.read.parquet(path).select("panel", "as_of", "job", "instance", "value")
@@ -508,16 +475,12 @@ def system_overview_dashboard_job(spark: SparkSession, base: str) -> DataFrame:
 
 def language_accuracy_job(spark: SparkSession, base: str) -> DataFrame:
     """Agreement of the stop-word language guess with the documents' known language."""
-    from trendwise.plans.services import language_accuracy
     inp = Inputs(spark, base)
     return language_accuracy(inp.table("documents"), inp.profiles)
 
 
 def learn_language_detector_job(spark: SparkSession, base: str) -> DataFrame:
     """Train on documents with doc_id % 5 <> 0, save the model, report accuracy on the rest."""
-    from trendwise.operators.language_model import (
-        held_out_accuracy, predict_language, train_language_model)
-    from trendwise.session import work_path
     docs = Inputs(spark, base).table("documents").where(F.col("lang").isNotNull())
     held_out = F.pmod(F.col("doc_id"), F.lit(5)) == 0
     model = train_language_model(docs.where(~held_out))
@@ -528,15 +491,11 @@ def learn_language_detector_job(spark: SparkSession, base: str) -> DataFrame:
 
 def top_hashtags_daily_job(spark: SparkSession, base: str) -> DataFrame:
     """Ten most-used hashtags of each UTC day."""
-    from trendwise.plans.services import top_hashtags_daily
     return top_hashtags_daily(Inputs(spark, base).posts)
 
 
 def feed_producer_job(spark: SparkSession, base: str) -> DataFrame:
     """Producer service: landed feed to enriched post messages, rejects and counters written."""
-    from trendwise.plans.services import feed_producer
-    from trendwise.session import work_path
-    from trendwise.sources.tables import table_path
     inp = Inputs(spark, base)
     return feed_producer(spark, table_path(base, "post_feed"), inp.table("handles"),
                          inp.table("stopwords"), work_path(spark, "feed-producer"))
@@ -544,8 +503,6 @@ def feed_producer_job(spark: SparkSession, base: str) -> DataFrame:
 
 def trend_processor_job(spark: SparkSession, base: str) -> DataFrame:
     """Processor service: topic dump to ranked alerts, published, archived and cached."""
-    from trendwise.plans.services import trend_processor
-    from trendwise.session import work_path
     inp = Inputs(spark, base)
     return trend_processor(spark, inp.table("post_messages"), inp.table("stopwords"),
                            work_path(spark, "trend-processor"))
@@ -553,5 +510,4 @@ def trend_processor_job(spark: SparkSession, base: str) -> DataFrame:
 
 def top_mentions_daily_job(spark: SparkSession, base: str) -> DataFrame:
     """Ten most-mentioned accounts per UTC day, from enriched posts."""
-    from trendwise.plans.services import top_mentions_daily
     return top_mentions_daily(Inputs(spark, base).enriched)
