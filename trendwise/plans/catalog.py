@@ -204,10 +204,18 @@ def language_key(c="language"):
 
 
 def detect_trends_by_language_job(spark: SparkSession, base: str) -> DataFrame:
-    """Rising keywords per post language (region tags cut, 'und' when unknown)."""
+    """Rising keywords per post language (region tags cut, 'und' when unknown).
+
+    Only the language of the enriched post matters here, so posts are
+    deduplicated with just the text columns and the language, and the
+    stop-word guess fills it; mentions and hashtags are not resolved.
+    """
     inp = Inputs(spark, base)
-    enriched = inp.enriched.withColumn("lang", language_key())
-    occ = extract.extract_keywords(enriched, inp.stopwords, carry=("lang",))
+    deduped = post_ops.dedupe_posts(inp.feed, columns=[*post_ops.CHOICE_COLUMNS, "language"])
+    filled = deduped.withColumn(
+        "language", F.coalesce(F.col("language"), extract.language_guess("text", inp.profiles)))
+    occ = extract.extract_keywords(filled.withColumn("lang", language_key()), inp.stopwords,
+                                   carry=("lang",))
     return trends.detect_trends(occ, DEFAULT_TRENDS, group=("lang",))
 
 
