@@ -34,7 +34,7 @@ def current_handles(handles: DataFrame) -> DataFrame:
 
 
 def resolve_mentions(posts: DataFrame, lookup: DataFrame, keep: tuple[str, ...] = (),
-                     broadcast_rows: int = 2_000_000) -> DataFrame:
+                     broadcast_rows: int = 250_000) -> DataFrame:
     """(uri, *keep, mentions): supplied DIDs merged with @handles resolved through ``lookup``.
 
     Only posts whose text names a handle go through the join and the

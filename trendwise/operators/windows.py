@@ -99,7 +99,7 @@ def unique_authors_approx(occ: DataFrame, cfg: TrendConfig, lg_k: int = 12) -> D
 
 def sample_posts(occ: DataFrame, trends: DataFrame, cfg: TrendConfig,
                  keys: tuple[str, ...] = (KEY,), bounded: bool = False,
-                 broadcast_bound: int | None = None, max_broadcast: int = 2_000_000) -> DataFrame:
+                 broadcast_bound: int | None = None, max_broadcast: int = 500_000) -> DataFrame:
     """Up to ``cfg.samples`` example post URIs per trend.
 
     ``trends`` has ``window_start``, ``window_end`` and ``keys``. The
