@@ -2,11 +2,12 @@
 
 Windows are half-open, UTC, aligned to the Unix epoch: window ``W`` starts
 at ``W * slide`` and covers the slide-wide panes ``W .. W + k - 1`` with
-``k = size / slide``. Counts are summed per pane first and then spread to
-the ``k`` windows of each pane ("No Pane, No Gain", Li et al. 2005), so the
-shuffle carries pane aggregates rather than ``k`` copies of every row.
-Distinct authors do not add across panes: exact counts pre-aggregate on
-(pane, keyword, author); approximate ones merge per-pane HLL sketches.
+``k = size / slide``. Where only counts are needed they are summed per pane
+and then spread to the ``k`` windows of each pane ("No Pane, No Gain", Li et
+al. 2005), so the shuffle carries pane aggregates rather than ``k`` copies
+of every row. Distinct authors do not add across panes: exact counts group
+on (window, keyword, author) before counting, approximate ones merge
+per-pane HLL sketches.
 """
 
 from __future__ import annotations
