@@ -1,8 +1,9 @@
-"""The two services as batch jobs: the feed producer and the trend processor.
+"""The two services as batch jobs (feed producer, trend processor) and the daily reports.
 
-Each job writes its outputs (topic folders, reject tables, lake, snapshot,
-service counters) below an output root and returns its main result read
-back from what it wrote.
+Each service job writes its outputs (topic folders, reject tables, lake,
+snapshot, service counters) below an output root and returns its main
+result read back from what it wrote. The reports (language accuracy, top
+hashtags and most-mentioned accounts per day) are plain DataFrames.
 """
 
 from __future__ import annotations
