@@ -131,3 +131,12 @@ def test_stream_counts_equal_batch_counts_of_the_counted_rows(spark, sf001):
     closed = batch.where(F.col("window_end") <= F.lit(latest) - F.expr("INTERVAL 5 MINUTES"))
     assert stream.count() > 0
     assert stream.exceptAll(batch).count() == 0 and closed.exceptAll(stream).count() == 0
+
+
+def test_streamed_processor_equals_batch_processor(spark, sf01):
+    from trendwise.plans import catalog
+    from trendwise.streaming import replay
+    streamed = replay.stream_trend_processor_job(spark, sf01)
+    batch = catalog.trend_processor_job(spark, sf01)
+    assert streamed.count() > 0
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
