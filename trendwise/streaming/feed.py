@@ -25,9 +25,13 @@ WATERMARK = "5 minutes"
 SAMPLE_SEEDS = 32
 
 
-def read_feed_stream(spark: SparkSession, path: str, files_per_batch: int | None = None,
+def read_feed_stream(spark: SparkSession, path: str, files_per_batch: int | None = 1000,
                      glob: str | None = None) -> DataFrame:
-    """Landed feed files as a stream, declared schema, oldest files first."""
+    """Landed feed files as a stream, declared schema, oldest files first.
+
+    ``files_per_batch`` caps each micro-batch, so a large backlog drains in
+    many bounded batches with the watermark advancing between them.
+    """
     reader = spark.readStream.schema(schemas.FEED_SCHEMA).option("latestFirst", "false")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -36,8 +40,12 @@ def read_feed_stream(spark: SparkSession, path: str, files_per_batch: int | None
     return reader.parquet(path)
 
 
-def read_message_stream(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schemas.MESSAGE_SCHEMA)
+def read_message_stream(spark: SparkSession, path: str, glob: str | None = None,
+                        files_per_batch: int | None = 1000) -> DataFrame:
+    """A folder of topic message files as a stream, declared schema, bounded batches."""
+    reader = spark.readStream.schema(schemas.MESSAGE_SCHEMA).option("latestFirst", "false")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(path)
