@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from trendwise.config import TrendConfig, epoch_micros
 from trendwise.functions.time import floor_index, index_start
+from trendwise.plans.joins import bounded_broadcast
 
 KEY = "normalized_keyword"
 
@@ -118,8 +119,8 @@ def sample_posts(occ: DataFrame, trends: DataFrame, cfg: TrendConfig,
     trend_panes = spread(trends.withColumn("_first", first_pane),
                          ["window_start", "window_end", *keys], k, pane="_first", sign=1)
     trend_panes = trend_panes.withColumnRenamed("_w", "_pane")
-    if broadcast_bound is not None and broadcast_bound * k <= max_broadcast:
-        trend_panes = F.broadcast(trend_panes)
+    if broadcast_bound is not None:
+        trend_panes = bounded_broadcast(trend_panes, broadcast_bound * k, max_broadcast)
     if "_pane" not in occ.columns:
         occ = with_pane(timed(occ), cfg)
     hits = (occ.select("_pane", *keys, "uri", "created_at")
