@@ -155,3 +155,19 @@ def test_bounded_stream_alerts_keep_exact_figures(spark, sf01):
                    (r.frequency, r.growth_rate, r.confidence_score)
             assert abs(b.unique_authors - r.unique_authors) <= max(2, 0.15 * r.unique_authors)
             assert len(b.sample_posts) == len(set(b.sample_posts)) == 3
+
+
+def test_broadcast_only_under_the_checked_size(spark):
+    from trendwise.plans.joins import bounded_broadcast, size_checked_broadcast
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(1000).withColumnRenamed("id", "k")
+        small = spark.range(10).withColumnRenamed("id", "k")
+        assert "BroadcastExchange" in _plan(big.join(size_checked_broadcast(small, 100), "k"))
+        assert "BroadcastExchange" not in _plan(big.join(size_checked_broadcast(small, 5), "k"))
+        assert "BroadcastExchange" in _plan(big.join(bounded_broadcast(small, 10, 100), "k"))
+        assert "BroadcastExchange" not in _plan(big.join(bounded_broadcast(small, 1000, 100), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
