@@ -149,7 +149,13 @@ def post_keywords(occ: DataFrame, cfg: TrendConfig, keys: tuple[str, ...] = (KEY
 
 def detect_trends(occ: DataFrame, cfg: TrendConfig, group: tuple[str, ...] = (),
                   materialize: bool = True) -> DataFrame:
-    """Ranked trend alerts from keyword occurrences.
+    """Ranked trend alerts from keyword occurrences (see :func:`detect_trends_with_posts`)."""
+    return detect_trends_with_posts(occ, cfg, group, materialize)[0]
+
+
+def detect_trends_with_posts(occ: DataFrame, cfg: TrendConfig, group: tuple[str, ...] = (),
+                             materialize: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Ranked trend alerts, and the reduced (pane, keyword, post) table behind them.
 
     Occurrences are first reduced to one row per (pane, keyword, post) and,
     with ``materialize``, checkpointed to the session's shared checkpoint
@@ -174,7 +180,8 @@ def detect_trends(occ: DataFrame, cfg: TrendConfig, group: tuple[str, ...] = (),
     samples = sample_posts(posts, ranked.select("window_start", "window_end", *keys), cfg,
                            keys, broadcast_bound=bound)
     out = ranked.join(samples, ["window_start", *keys], "left")
-    return out.select(*group, F.col(KEY).alias("keyword"), F.col("count").alias("frequency"),
-                      "growth_rate", "confidence_score", "window_start", "window_end",
-                      F.coalesce("sample_posts", F.array().cast("array<string>")).alias("sample_posts"),
-                      "unique_authors", "rank")
+    alerts = out.select(*group, F.col(KEY).alias("keyword"), F.col("count").alias("frequency"),
+                        "growth_rate", "confidence_score", "window_start", "window_end",
+                        F.coalesce("sample_posts", F.array().cast("array<string>")).alias("sample_posts"),
+                        "unique_authors", "rank")
+    return alerts, posts

@@ -163,10 +163,10 @@ def sample_posts_job(spark: SparkSession, base: str) -> DataFrame:
 
 def sample_posts_bounded_job(spark: SparkSession, base: str) -> DataFrame:
     """Samples chosen by least URI hash: bounded per trend, independent of order."""
-    alerts, occ = _alerts_and_occurrences(spark, base)
+    alerts, reduced = trends.detect_trends_with_posts(Inputs(spark, base).occurrences, DEFAULT_TRENDS)
     trend_keys = alerts.select("window_start", "window_end",
                                F.col("keyword").alias(windows.KEY))
-    samples = windows.sample_posts(occ, trend_keys, DEFAULT_TRENDS, bounded=True,
+    samples = windows.sample_posts(reduced, trend_keys, DEFAULT_TRENDS, bounded=True,
                                    broadcast_bound=trends.alert_bound(DEFAULT_TRENDS))
     out = trend_keys.join(samples, ["window_start", windows.KEY], "left")
     return out.select("window_start", F.col(windows.KEY).alias("keyword"),
