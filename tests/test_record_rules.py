@@ -257,3 +257,14 @@ def test_histogram_is_cumulative(spark, sf001):
     for rs in by_stage.values():
         counts = [r.cumulative_count for r in rs]
         assert counts == sorted(counts) and counts[-1] == rs[-1].total_count
+
+
+def test_quarantine_split_and_conform_keep_every_row(spark, odd):
+    from trendwise.plans.inputs import Inputs
+    feed = Inputs(spark, odd).feed
+    passed, quarantined = posts.split_bad_clocks(feed)
+    both = passed.unionByName(quarantined.drop("reason"))
+    assert both.exceptAll(feed).count() == 0 and feed.exceptAll(both).count() == 0
+    conformed = posts.conform_posts(feed)
+    assert conformed.count() == feed.count()
+    assert conformed.where(F.col("mentions").isNull() | F.col("hashtags").isNull()).count() == 0
