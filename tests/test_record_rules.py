@@ -268,3 +268,12 @@ def test_quarantine_split_and_conform_keep_every_row(spark, odd):
     conformed = posts.conform_posts(feed)
     assert conformed.count() == feed.count()
     assert conformed.where(F.col("mentions").isNull() | F.col("hashtags").isNull()).count() == 0
+
+
+def test_dedupe_ignores_input_order_and_partitioning(spark, odd):
+    from trendwise.plans.inputs import Inputs
+    feed = Inputs(spark, odd).feed
+    a = posts.dedupe_posts(feed)
+    b = posts.dedupe_posts(feed.repartition(7, "seq").sortWithinPartitions(F.col("ingested_at").desc()))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert a.count() == feed.select("uri").distinct().count()
