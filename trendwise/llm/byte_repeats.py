@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendwise.llm.common import map_rows, stored
-from trendwise.llm.rolling import gram_hashes, prefix_sums, span_hashes, window_minima
+from trendwise.llm.rolling import distinct, gram_hashes, prefix_sums, span_hashes, window_minima
 
 
 @dataclass(frozen=True)
@@ -142,7 +142,7 @@ def remove_repeated_bytes(docs: DataFrame, cfg: ByteRepeats = ByteRepeats()) ->
         hashes, names, places = [], [], []
         for name, text in zip(columns["name"].to_pylist(), columns["text"].to_pylist()):
             grams = gram_hashes(prefix_sums(np.frombuffer(text.encode(), np.uint8)), cfg.anchor)
-            at = np.unique(window_minima(grams, cfg.reach + 1))
+            at = distinct(window_minima(grams, cfg.reach + 1))
             hashes.append(grams[at])
             places.append(at)
             names.append(np.full(len(at), name))

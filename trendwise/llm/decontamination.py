@@ -135,7 +135,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, q: int = 10, share: float
     for index in _indexes(benchmark, q, share, block_chars):
         def make(columns, index=index):
             ids = columns["doc_id"].to_pylist()
-            hits = index.search(columns["text"].to_pylist())
+            texts = columns["text"].to_pylist()
+            hits = [(start + t, i, e) for start in range(0, len(texts), 100) for t, i, e in index.search(texts[start:start + 100])]
             return {"doc_id": [ids[t] for t, _, _ in hits], "item_id": [index.items[i][0] for _, i, _ in hits],
                     "edits": [e for *_, e in hits]}
         found = found.unionByName(map_rows(texts, make, schema))
@@ -149,8 +150,8 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, q: int = 10, share: float
     for index in _indexes(benchmark, q, share, block_chars):
         def clean(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for start in range(0, batch.num_rows, 1000):
-                    part = batch.slice(start, 1000)
+                for start in range(0, batch.num_rows, 100):
+                    part = batch.slice(start, 100)
                     keep = np.ones(part.num_rows, bool)
                     keep[[t for t, _, _ in index.search(pc.cast(part.column(place), pa.string()).to_pylist())]] = False
                     yield part.filter(pa.array(keep))

@@ -10,6 +10,7 @@ confirmed on the full sets.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from trendwise.llm.common import map_rows, stored
 from trendwise.llm.components import connected_components
-from trendwise.llm.rolling import gram_hashes, mix, prefix_sums, span_hashes, word_hashes
+from trendwise.llm.rolling import distinct, gram_hashes, mix, prefix_sums, word_hashes
 
 
 @dataclass(frozen=True)
@@ -41,26 +42,31 @@ class NearDuplicates:
     block_rows: int = 2_000
 
 
-def shingle_set(text: str | None, words: int) -> np.ndarray:
-    """Sorted hashes of the distinct shingles; A-Z are lower-cased.
+def shingle_sets(texts: list[str | None], words: int) -> list[np.ndarray]:
+    """Sorted hashes of the distinct shingles of each text; A-Z are lower-cased.
 
     A text with fewer words is one shingle; one without words has none.
     """
-    hashes = word_hashes(np.frombuffer((text or "").encode("utf-8", "replace").lower(), np.uint8))
-    if 0 < len(hashes) < words:
-        return span_hashes(prefix_sums(hashes), np.array([0]), np.array([len(hashes)]))
-    return np.unique(gram_hashes(prefix_sums(hashes), words))
+    return [distinct(gram_hashes(prefix_sums(hashes), min(words, len(hashes)))) if len(hashes) else hashes
+            for hashes in word_hashes([(t or "").encode("utf-8", "replace").lower() for t in texts])]
+
+
+@lru_cache
+def hash_functions(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Odd factors and offsets, the same in every task."""
+    rng = np.random.default_rng(20)
+    return (rng.integers(0, 1 << 31, (count, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1),
+            rng.integers(0, 1 << 32, (count, 1), dtype=np.uint32))
 
 
 def minima(shingles: np.ndarray, count: int) -> np.ndarray:
     """The smallest value of each of ``count`` hash functions over a set."""
-    rng = np.random.default_rng(20)
-    factors = rng.integers(0, 1 << 63, (count, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    offsets = rng.integers(0, 1 << 63, (count, 1), dtype=np.uint64)
-    out = np.full(count, np.iinfo(np.uint64).max, np.uint64)
-    for start in range(0, len(shingles), 1024):       # a block that stays in the cache
-        np.minimum(out, (shingles[None, start:start + 1024] * factors + offsets).min(axis=1), out=out)
-    return out
+    factors, offsets = hash_functions(count)
+    high = (shingles >> np.uint64(32)).astype(np.uint32)
+    out = np.full(count, np.iinfo(np.uint32).max, np.uint32)
+    for start in range(0, len(high), 1024):           # a block that stays in the cache
+        np.minimum(out, (high[None, start:start + 1024] * factors + offsets).min(axis=1), out=out)
+    return mix(out.astype(np.uint64))
 
 
 def pack(low: np.ndarray, bits: int) -> bytes:
@@ -83,15 +89,14 @@ def sketches(docs: DataFrame, cfg: NearDuplicates) -> DataFrame:
 
     def make(columns):
         sizes, first, second, bands = [], [], [], []
-        for text in columns["text"].to_pylist():
-            s = shingle_set(text, cfg.words)
+        for s in shingle_sets(columns["text"].to_pylist(), cfg.words):
             sizes.append(len(s))
             first.append(int(np.sum(mix(s)).view(np.int64)) if len(s) else 0)
             second.append(int(np.bitwise_xor.reduce(mix(s + np.uint64(1))).view(np.int64)) if len(s) else 0)
             if not len(s):
                 bands.append([])
                 continue
-            lowest = mix(minima(s, count).reshape(cfg.bands, cfg.rows))
+            lowest = minima(s, count).reshape(cfg.bands, cfg.rows)
             weights = np.arange(1, 2 * cfg.rows, 2, dtype=np.uint64)
             bands.append(mix((lowest * weights).sum(axis=1) + np.arange(cfg.bands, dtype=np.uint64)).view(np.int64))
         return {"doc_id": columns["doc_id"], "n_shingles": sizes, "f1": first, "f2": second, "bands": bands}
@@ -109,7 +114,7 @@ def confirmed_links(ids: list[int], texts: list[str], left: np.ndarray, right: n
     exact comparisons. Every pair of unconnected ends that may reach the
     threshold is compared on the full sets.
     """
-    sets = [shingle_set(t, cfg.words) for t in texts]
+    sets = shingle_sets(texts, cfg.words)
     count = cfg.bands * cfg.rows
     sketch = np.stack([np.frombuffer(pack(minima(s, count), cfg.bits), np.uint8).reshape(cfg.bits, -1) for s in sets])
     label = np.arange(len(ids))                       # ids ascend, so the smallest index is the smallest id
@@ -162,15 +167,13 @@ def near_duplicates(docs: DataFrame, cfg: NearDuplicates = NearDuplicates()) ->
                        F.col("text").cast("string").alias("text"))
     all_sketches = stored(sketches(docs, cfg), "sketches")
     key = ["n_shingles", "f1", "f2"]
-    classes = (all_sketches.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("first_id")))
-    tagged = all_sketches.join(classes, key, "left")
-    firsts = tagged.where("doc_id = first_id").select("doc_id", "n_shingles", F.explode("bands").alias("band"))
-    firsts = stored(firsts, "bands")
+    classes = stored(all_sketches.where("n_shingles > 0").groupBy(*key)
+                     .agg(F.min(F.struct("doc_id", "bands")).alias("first")).select(*key, "first.*"), "classes")
+    firsts = classes.select("doc_id", F.explode("bands").alias("band"))
     heads = firsts.groupBy("band").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).where("head < last")
     together = firsts.join(heads, "band").select(F.col("doc_id").alias("a"), F.col("head").alias("b"))
     groups = connected_components(together).withColumnRenamed("node", "doc_id")
-    sizes = firsts.select("doc_id", "n_shingles").distinct()
-    groups = stored(groups.join(sizes, "doc_id"), "groups")
+    groups = stored(groups.join(classes.select("doc_id", "n_shingles"), "doc_id"), "groups")
     blocks = groups.groupBy("component").agg(
         F.ceil(F.greatest(F.sum("n_shingles") * 8 / cfg.block_bytes, F.count("*") / cfg.block_rows))
         .cast("int").alias("blocks"))
@@ -192,7 +195,8 @@ def near_duplicates(docs: DataFrame, cfg: NearDuplicates = NearDuplicates()) ->
 
     links = stored(dealt.groupBy("component", "i", "j").applyInArrow(link, "a long, b long"), "confirmed")
     components = connected_components(links).withColumnRenamed("node", "first_id")
-    return (tagged.join(components, "first_id", "left")
+    named = classes.select(*key, F.col("doc_id").alias("first_id")).join(components, "first_id", "left")
+    return (all_sketches.select("doc_id", *key).join(named, key, "left")
             .select(F.when(F.col("doc_id") != lowest, F.col("doc_id")).alias("doc_id"), "n_shingles",
                     F.coalesce("component", "first_id", "doc_id").alias("component"), F.col("doc_id").alias("own"))
             .select("doc_id", "n_shingles",

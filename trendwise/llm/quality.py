@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendwise.llm.common import map_rows
-from trendwise.llm.rolling import word_hashes
+from trendwise.llm.rolling import distinct, word_hashes
 
 BUCKETS = 1 << 20
 # Bytes to lower case, ASCII punctuation to spaces.
@@ -38,17 +38,21 @@ class CoTraining:
     deviations: float = 4.0
 
 
-def content_features(text: str) -> np.ndarray:
-    """The distinct words of a text, as hash buckets."""
-    return np.unique(word_hashes(np.frombuffer(text.encode("utf-8", "replace").translate(PLAIN), np.uint8)) % np.uint64(BUCKETS)).astype(np.int32)
+def content_features(texts: list[str]) -> list[np.ndarray]:
+    """The distinct words of each text, as hash buckets."""
+    return [distinct((words % np.uint64(BUCKETS)).astype(np.int32))
+            for words in word_hashes([t.encode("utf-8", "replace").translate(PLAIN) for t in texts])]
 
 
-def metadata_features(text: str, lang: str | None, source: str | None) -> np.ndarray:
-    """Source, language and layout measures in steps, as hash buckets."""
-    data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
+def metadata_features(texts: list[str], langs: list, sources: list) -> list[np.ndarray]:
+    """Source, language and layout measures of each text in steps, as hash buckets."""
+    data = [t.encode("utf-8", "replace") for t in texts]
+    return [_marks(*row) for row in zip(data, word_hashes(data), langs, sources)]
+
+
+def _marks(data: bytes, words: np.ndarray, lang: str | None, source: str | None) -> np.ndarray:
     n = max(1, len(data))
-    kinds = np.bincount(data, minlength=256)
-    words = word_hashes(data)
+    kinds = np.bincount(np.frombuffer(data, np.uint8), minlength=256)
     size = int(math.log2(n))
     letters = (kinds[65:91].sum() + kinds[97:123].sum() + kinds[128:].sum()) / n
     spaces = (kinds[32] + kinds[10]) / n
@@ -56,10 +60,10 @@ def metadata_features(text: str, lang: str | None, source: str | None) -> np.nda
     marks = [f"lang {lang}", f"source {source}", f"size {size}",
              f"symbols {int(40 * symbols)}", f"digits {int(40 * kinds[48:58].sum() / n)}",
              f"capitals {int(40 * kinds[65:91].sum() / n)}",
-             f"distinct {size // 2} {int(10 * len(np.unique(words)) / max(1, len(words)))}",
+             f"distinct {size // 2} {int(10 * len(distinct(words)) / max(1, len(words)))}",
              f"word length {int(n / max(1, len(words)))}",
              f"lines {int(math.log2(1 + 1000 * kinds[10] / n))}"]
-    return np.unique([zlib.crc32(m.encode("utf-8", "replace")) % BUCKETS for m in marks]).astype(np.int32)
+    return np.array(sorted({zlib.crc32(m.encode("utf-8", "replace")) % BUCKETS for m in marks}), np.int32)
 
 
 class View:
@@ -104,8 +108,7 @@ class QualityModel:
     def scores(self, texts: list, langs: list, sources: list) -> np.ndarray:
         """Probability that each document is good; a text without words is not."""
         texts = [t or "" for t in texts]
-        seen = ([content_features(t) for t in texts],
-                [metadata_features(t, lang, source) for t, lang, source in zip(texts, langs, sources)])
+        seen = content_features(texts), metadata_features(texts, langs, sources)
         total = sum(view.log_odds(f) for view, f in zip(self.views, seen)) - self.prior
         return np.where([not t.strip() for t in texts], 0.0, 1 / (1 + np.exp(-total)))
 
@@ -149,10 +152,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, cfg: CoTraining = CoTraining
     chosen = F.broadcast(sample.unionByName(others))                  # bounded by the two limits
 
     def make(columns):
-        rows = list(zip(*(columns[k].to_pylist() for k in ("text", "lang", "source"))))
+        texts = [t or "" for t in columns["text"].to_pylist()]
         return {"doc_id": columns["doc_id"], "good": columns["good"],
-                "content": [content_features(t or "") for t, _, _ in rows],
-                "metadata": [metadata_features(t or "", lang, source) for t, lang, source in rows]}
+                "content": content_features(texts),
+                "metadata": metadata_features(texts, columns["lang"].to_pylist(), columns["source"].to_pylist())}
 
     texts = docs.select(ids, *(F.col(c).cast("string").alias(c) for c in ("text", "lang", "source")))
     rows = map_rows(texts.join(chosen, "doc_id"), make,

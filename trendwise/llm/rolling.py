@@ -28,16 +28,21 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (a bijection)."""
-    x = (x ^ (x >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
-    x = (x ^ (x >> np.uint64(33))) * np.uint64(0xC4CEB9FE1A85EC53)
-    return x ^ (x >> np.uint64(33))
+    for factor in (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53):
+        x = x ^ (x >> np.uint64(33))
+        x *= np.uint64(factor)
+    x ^= x >> np.uint64(33)
+    return x
 
 
 def prefix_sums(symbols: np.ndarray) -> np.ndarray:
     """Prefix sums of a sequence of symbols, for ``span_hashes``."""
     up, _ = _power_tables(len(symbols) + 1)
     out = np.zeros(len(symbols) + 1, np.uint64)
-    np.cumsum((symbols.astype(np.uint64) + np.uint64(1)) * up[:len(symbols)], out=out[1:])
+    values = symbols.astype(np.uint64)
+    values += np.uint64(1)
+    values *= up[:len(symbols)]
+    np.cumsum(values, out=out[1:])
     return out
 
 
@@ -49,19 +54,41 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 
 def gram_hashes(sums: np.ndarray, length: int) -> np.ndarray:
     """Hash of the ``length`` symbols that start at each position, as far as they fit."""
-    starts = np.arange(max(0, len(sums) - length))
-    return span_hashes(sums, starts, starts + length)
+    count = max(0, len(sums) - length)
+    _, down = _power_tables(len(sums))
+    return mix((sums[length:] - sums[:count]) * down[:count])
 
 
 def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of each run of bytes that are no ASCII white space."""
-    edges = np.flatnonzero(np.diff(WHITE[data], prepend=True, append=True))
+    white = np.ones(len(data) + 2, bool)
+    white[1:-1] = WHITE[data]
+    edges = np.flatnonzero(white[1:] != white[:-1])
     return edges[::2], edges[1::2]
 
 
-def word_hashes(data: np.ndarray) -> np.ndarray:
-    """One hash for each word of UTF-8 bytes."""
-    return span_hashes(prefix_sums(data), *word_bounds(data))
+def word_hashes(texts: list[bytes], chunk: int = 1 << 18) -> list[np.ndarray]:
+    """One hash for each word of each text; short texts are hashed together."""
+    out: list[np.ndarray] = []
+    first = 0
+    while first < len(texts):
+        size, end = 0, first
+        while end < len(texts) and (end == first or size + len(texts[end]) <= chunk):
+            size += len(texts[end]) + 1
+            end += 1
+        data = np.frombuffer(b"\n".join(texts[first:end]), np.uint8)
+        starts, ends = word_bounds(data)
+        hashes = span_hashes(prefix_sums(data), starts, ends)
+        limits = np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts[first:end]]))
+        out += [hashes[a:b] for a, b in zip([0, *limits[:-1].tolist()], limits.tolist())]
+        first = end
+    return out
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
 
 
 def window_minima(values: np.ndarray, width: int) -> np.ndarray:

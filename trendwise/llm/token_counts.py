@@ -25,10 +25,14 @@ class Vocabulary:
 
     scores: dict[str, float]
     byte_score: float
-    longest: int = field(init=False)
+    endings: dict[str, list[int]] = field(init=False)       # lengths of the pieces that end with two characters
 
     def __post_init__(self):
-        self.longest = max(map(len, self.scores), default=1)
+        lengths: dict[str, set[int]] = {}
+        for piece in self.scores:
+            if len(piece) > 1:
+                lengths.setdefault(piece[-2:], set()).add(len(piece))
+        self.endings = {ending: sorted(found) for ending, found in lengths.items()}
 
 
 def load_vocabulary(path: str) -> Vocabulary:
@@ -50,38 +54,48 @@ def load_vocabulary(path: str) -> Vocabulary:
 
 
 class ForwardTrie:
-    """Token counts of words; nodes are [forward score, tokens, children]."""
+    """Token counts of words; nodes are [forward score, tokens, children].
 
-    def __init__(self, vocabulary: Vocabulary, most_nodes: int = 400_000):
+    Two million nodes take about 300 MB.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, most_nodes: int = 2_000_000):
         self.vocabulary = vocabulary
         self.most_nodes = most_nodes
         self.clear()
 
     def clear(self) -> None:
-        self.root = [0.0, 0, {}]
+        self.root = [0.0, 0, None]
         self.nodes = 0
         self.tokens: dict[str, int] = {}
 
     def insert(self, word: str) -> int:
         """Add a word and return the number of tokens of its best segmentation."""
         text = START + word
-        scores, longest = self.vocabulary.scores, self.vocabulary.longest
+        scores, endings = self.vocabulary.scores, self.vocabulary.endings
         node = self.root
         path = [node]
         for end, char in enumerate(text, 1):
-            following = node[2].get(char)
+            following = node[2].get(char) if node[2] else None
             if following is None:
-                best, tokens = -math.inf, 0
-                for start in range(max(0, end - longest), end):
-                    score = scores.get(text[start:end])
-                    if score is not None and path[start][0] + score > best:
-                        best, tokens = path[start][0] + score, path[start][1] + 1
-                if char not in scores:                  # its UTF-8 bytes are tokens
+                score = scores.get(char)
+                if score is not None:
+                    best, tokens = node[0] + score, node[1] + 1
+                else:                                       # its UTF-8 bytes are tokens
                     size = len(char.encode("utf-8", "replace"))
-                    score = node[0] + size * self.vocabulary.byte_score
-                    if score > best:
-                        best, tokens = score, node[1] + size
-                following = node[2][char] = [best, tokens, {}]
+                    best, tokens = node[0] + size * self.vocabulary.byte_score, node[1] + size
+                for length in endings.get(text[end - 2:end], ()) if end > 1 else ():
+                    if length > end:
+                        break
+                    score = scores.get(text[end - length:end])
+                    if score is not None:
+                        before = path[end - length]
+                        if before[0] + score > best:
+                            best, tokens = before[0] + score, before[1] + 1
+                following = [best, tokens, None]
+                if node[2] is None:
+                    node[2] = {}
+                node[2][char] = following
                 self.nodes += 1
             node = following
             path.append(node)
@@ -92,8 +106,9 @@ class ForwardTrie:
         """Tokens of a text's words. A trie over its bound is emptied before the next text."""
         if self.nodes > self.most_nodes:
             self.clear()
-        for word in set(words) - self.tokens.keys():
-            self.insert(word)
+        for word in set(words):
+            if word not in self.tokens:
+                self.insert(word)
         return sum(map(self.tokens.__getitem__, words))
 
 

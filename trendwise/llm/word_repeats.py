@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendwise.llm.common import map_rows, stored
-from trendwise.llm.rolling import gram_hashes, prefix_sums, window_minima, word_bounds, word_hashes
+from trendwise.llm.rolling import distinct, gram_hashes, prefix_sums, window_minima, word_bounds, word_hashes
 
 
 def levels(window: int, first: int) -> list[int]:
@@ -63,14 +63,14 @@ def remove_repeated_words(docs: DataFrame, window: int = 13, first_length: int =
         def sequences(columns, before=before, length=length):
             hashes, names, places = [], [], []
             known = columns["places"].to_pylist() if before else [None] * len(columns["name"])
-            for name, text, shared in zip(columns["name"].to_pylist(), columns["text"].to_pylist(), known):
-                words = word_hashes(np.frombuffer(text.encode(), np.uint8))
+            texts = word_hashes([t.encode() for t in columns["text"].to_pylist()])
+            for name, words, shared in zip(columns["name"].to_pylist(), texts, known):
                 if len(words) < window:
                     continue
                 at = sampled(words, window, length)
                 if before:
                     at = at[np.isin(sampled(words, window, before), shared)]
-                at = np.unique(at)
+                at = distinct(at)
                 hashes.append(gram_hashes(prefix_sums(words), length)[at])
                 places.append(at)
                 names.append(np.full(len(at), name))
