@@ -20,8 +20,10 @@ WORD = "[\\p{L}\\p{M}\\p{N}_]"
 
 HASHTAG_RE = f"(?:^|{WS})#({WORD}+)"
 MENTION_RE = f"(?:^|{WS})@([A-Za-z0-9.-]*[A-Za-z0-9])"
-# URLs and any non-space run holding an '@' are blanked before tokenising.
-URL_OR_AT_RE = f"https?://{NON_WS}*|{NON_WS}*@{NON_WS}*"
+# URLs and any non-space run holding an '@' are blanked before tokenising. The
+# '@' branch starts only where a run does and never backs up, so long runs are
+# read once.
+URL_OR_AT_RE = f"(?<!{NON_WS})[^@ \\t\\n\\x0B\\f\\r]*+@{NON_WS}*+|https?://{NON_WS}*+"
 TOKEN_RE = f"{WORD}+"
 LETTER_RE = "\\p{L}"
 

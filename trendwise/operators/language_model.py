@@ -40,7 +40,9 @@ def train_language_model(documents: DataFrame) -> PipelineModel:
 def predict_language(model: PipelineModel, df: DataFrame, out_col: str = "predicted") -> DataFrame:
     """Add ``out_col``: one of the languages seen in training."""
     labels = model.stages[-2].labels
-    scored = model.transform(df.withColumn("text", F.coalesce("text", F.lit(""))))
+    # Without the label indexer, rows in a language unseen in training are predicted too.
+    features = PipelineModel([*model.stages[:-2], model.stages[-1]])
+    scored = features.transform(df.withColumn("text", F.coalesce("text", F.lit(""))))
     to_lang = IndexToString(inputCol="_pred", outputCol=out_col, labels=labels)
     out = to_lang.transform(scored)
     return out.drop("_words", "_pairs", "_tf_words", "_tf_pairs", "_features", "_label",

@@ -27,19 +27,33 @@ from trendwise.operators.quality import (
 from trendwise.plans.inputs import Inputs
 from trendwise.plans.services import (
     feed_producer, language_accuracy, top_hashtags_daily, top_mentions_daily, trend_processor)
-from trendwise.session import apply_runtime_defaults, shared_root, work_path
+from trendwise.session import apply_runtime_defaults, work_path
 from trendwise.sources.lake import (
     newest_window, partition_summary, read_lake, read_posts_range, read_snapshot,
-    replace_snapshot, write_alerts, write_counts, write_posts)
+    replace_alerts, replace_snapshot, write_alerts, write_counts, write_posts)
 from trendwise.sources.messages import (
-    as_messages, consume_posts, consume_rejects, dedupe_messages, publish_alerts, publish_posts,
-    write_messages)
+    as_messages, consume_rejects, dedupe_messages, publish_alerts, publish_posts,
+    split_messages, write_messages)
 from trendwise.sources.tables import ingest_posts, table_path
 
 SLIDING = TrendConfig()  # 10 minutes sliding by 5, no coverage limit
 HOURLY = TrendConfig(size=SLIDING.size * 6, slide=SLIDING.size * 6)
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """Store a job's output in a fresh folder of the shared root and return what was stored."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _stored_by_rule(checked: tuple[DataFrame, DataFrame, DataFrame], name: str) -> DataFrame:
+    """Store valid rows and rejects apart; return both, the latter with the rule they broke."""
+    _, valid, rejects = checked
+    valid = _written(valid, f"{name}-valid").withColumn("violation", F.lit(None).cast("string"))
+    return valid.unionByName(_written(rejects, f"{name}-rejects"))
+
+
 # --- posts -----------------------------------------------------------------
 
 def ingest_posts_job(spark: SparkSession, base: str) -> DataFrame:
@@ -60,7 +74,7 @@ def dedupe_posts_job(spark: SparkSession, base: str) -> DataFrame:
 
 def quarantine_bad_clocks_job(spark: SparkSession, base: str) -> DataFrame:
     """Feed rows whose event time is missing or ahead of arrival, with the reason."""
-    return post_ops.quarantine_bad_clocks(Inputs(spark, base).feed)
+    return _written(post_ops.quarantine_bad_clocks(Inputs(spark, base).feed), "quarantined-posts")
 
 
 # --- extraction ------------------------------------------------------------
@@ -105,7 +119,7 @@ def normalize_keywords_job(spark: SparkSession, base: str) -> DataFrame:
 
 def enrich_posts_job(spark: SparkSession, base: str) -> DataFrame:
     """Complete post records: deduplicated, conformed, hashtags, mentions and language filled."""
-    return Inputs(spark, base).enriched
+    return _written(Inputs(spark, base).enriched, "enriched-posts")
 
 
 # --- windows and scores ----------------------------------------------------
@@ -223,12 +237,12 @@ def detect_trends_by_language_job(spark: SparkSession, base: str) -> DataFrame:
 
 def validate_keyword_counts_job(spark: SparkSession, base: str) -> DataFrame:
     """Every archived count row with its first broken rule (null when valid)."""
-    return validate_keyword_counts(Inputs(spark, base).table("count_records"))[0]
+    return _stored_by_rule(validate_keyword_counts(Inputs(spark, base).table("count_records")), "count-records")
 
 
 def validate_trend_alerts_job(spark: SparkSession, base: str) -> DataFrame:
     """Every archived alert row with its first broken rule (null when valid)."""
-    return validate_trend_alerts(Inputs(spark, base).table("alert_records"))[0]
+    return _stored_by_rule(validate_trend_alerts(Inputs(spark, base).table("alert_records")), "alert-records")
 
 
 def archive_quality_report_job(spark: SparkSession, base: str) -> DataFrame:
@@ -267,26 +281,23 @@ def merge_counts_into_archive_job(spark: SparkSession, base: str) -> DataFrame:
     inp = Inputs(spark, base)
     root = work_path(spark, "count-archive")
     archive = f"{root}/counts"
-    inp.table("count_records").write.parquet(archive)
+    replace_snapshot(inp.table("count_records"), archive, "counts")
     merge_counts_into_archive(spark, archive, windows.keyword_counts(inp.occurrences, SLIDING),
                               f"{root}/rejects")
-    return spark.read.schema(schemas.COUNT_SCHEMA).parquet(archive)
+    return read_snapshot(spark, archive, schemas.COUNT_SCHEMA)
 
 
 def merge_counts_into_archive(spark: SparkSession, archive: str, fresh: DataFrame,
                               rejects_path: str) -> None:
-    """Replace the count archive at ``archive`` by its upsert with ``fresh``.
+    """Add the upsert of ``archive`` with ``fresh`` as the archive's new version.
 
-    Rejected archive rows are kept at ``rejects_path``. The merged rows are
-    checkpointed to the shared checkpoint folder first, which cuts the
-    lineage back to the archive files so they can be replaced.
+    Rejected archive rows are kept at ``rejects_path``. Readers see the old
+    version until the new one has committed, so an interrupted merge loses nothing.
     """
-    shared_root(spark)
-    current = spark.read.schema(schemas.COUNT_SCHEMA).parquet(archive)
+    current = read_snapshot(spark, archive, schemas.COUNT_SCHEMA)
     _, valid, rejects = quality.validate_keyword_counts(current)
     rejects.write.mode("overwrite").parquet(rejects_path)
-    merged = quality.merge_counts(valid, fresh).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(archive)
+    replace_snapshot(quality.merge_counts(valid, fresh), archive, "counts")
 
 
 def reconcile_archived_counts_job(spark: SparkSession, base: str) -> DataFrame:
@@ -299,7 +310,9 @@ def reconcile_archived_counts_job(spark: SparkSession, base: str) -> DataFrame:
 
 def consume_posts_job(spark: SparkSession, base: str) -> DataFrame:
     """Post rows decoded from the topic dump, with partition and offset."""
-    return consume_posts(Inputs(spark, base).table("post_messages"))
+    posts, rejects = split_messages(Inputs(spark, base).table("post_messages"))
+    _written(rejects, "message-rejects")
+    return _written(posts, "consumed-posts")
 
 
 def consume_rejects_job(spark: SparkSession, base: str) -> DataFrame:
@@ -403,14 +416,15 @@ def backfill_trends(spark: SparkSession, posts_lake: str, alerts_lake: str, topi
     """Alerts for windows inside ``[start, end)`` recomputed from archived posts.
 
     Reads only the lake dates the range needs, plus one window length
-    before ``start`` for the first windows' previous counts; overwrites the
-    alert partitions of the range and republishes the alerts.
+    before ``start`` for the first windows' previous counts; replaces the
+    archived alerts of the range, keeps all others, and publishes the new
+    alerts after the earlier messages of the topic.
     """
     posts = read_posts_range(spark, posts_lake, start - cfg.size, end)
     occ = extract.extract_keywords(posts, stopwords)
     alerts = trends.detect_trends(occ, cfg.with_(coverage=(start, end)))
     alerts = alerts.checkpoint(eager=True)
-    write_alerts(alerts, alerts_lake)
+    replace_alerts(spark, alerts, alerts_lake, start, end, cfg.size)
     write_messages(publish_alerts(alerts), topic_path)
     return alerts
 

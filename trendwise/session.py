@@ -46,6 +46,8 @@ def apply_runtime_defaults(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    # Totals over a stream's run are summed from its progress reports, so all are kept.
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "1000000")
     spark.conf.set("spark.sql.streaming.stateStore.providerClass",
                    SESSION_DEFAULTS["spark.sql.streaming.stateStore.providerClass"])
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +40,30 @@ def write_alerts(alerts: DataFrame, path: str) -> None:
     write_lake(alerts.select(*schemas.ALERT_COLUMNS), path, "window_start", "window_date")
 
 
+def replace_alerts(spark: SparkSession, alerts: DataFrame, path: str, start: datetime, end: datetime,
+                   size: timedelta) -> None:
+    """Replace the archived alerts whose window and previous window lie in ``[start, end)``.
+
+    Other alerts of the same dates are kept, and stale ones go even where
+    nothing replaces them: each date left without alerts is overwritten by an
+    empty file.
+    """
+    inside = (F.col("window_start") >= ts_lit(start + size)) & (F.col("window_end") <= ts_lit(end))
+    dates = F.col("window_date").between(F.lit(start.date()), F.lit(end.date()))
+    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    filled = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(fs_path)
+    if not filled:
+        return write_alerts(alerts, path)
+    archived = read_lake(spark, path, "alerts").where(dates)
+    held = {r[0] for r in archived.select("window_date").distinct().collect()}       # at most the dates of the range
+    merged = (archived.where(~F.coalesce(inside, F.lit(False))).select(*schemas.ALERT_COLUMNS)
+              .unionByName(alerts.select(*schemas.ALERT_COLUMNS)).checkpoint(eager=True))
+    write_alerts(merged, path)
+    left = {r[0] for r in merged.select(F.to_date("window_start")).distinct().collect()}
+    for date in sorted(held - left):
+        merged.limit(0).write.mode("overwrite").parquet(f"{path.rstrip('/')}/window_date={date}")
+
+
 def lake_schema(kind: str) -> T.StructType:
     """Declared schema of a lake table, partition column last."""
     base, part = {"posts": (schemas.POST_SCHEMA, "event_date"),
@@ -93,10 +117,12 @@ def replace_snapshot(df: DataFrame, path: str, version: str) -> str:
 
     A version becomes visible only when its write has committed (Spark's
     ``_SUCCESS`` marker), and :func:`read_snapshot` serves the greatest
-    committed version, so a reader never sees a mix of two snapshots.
+    committed version, so a reader never sees a mix of two snapshots. Versions
+    written again under one name are ordered by the time of writing.
     """
-    target = f"{path.rstrip('/')}/version={version}"
-    df.coalesce(1).write.mode("overwrite").parquet(target)
+    written = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    target = f"{path.rstrip('/')}/version={version}.{written}"
+    df.write.parquet(target)
     return target
 
 

@@ -151,5 +151,5 @@ def as_messages(published: DataFrame) -> DataFrame:
 
 
 def write_messages(published: DataFrame, path: str) -> None:
-    """Write (key, value) messages as a folder of JSON lines, the file stand-in for a topic."""
-    published.write.mode("overwrite").json(path)
+    """Append (key, value) messages to a folder of JSON lines, the file stand-in for a topic."""
+    published.write.mode("append").json(path)

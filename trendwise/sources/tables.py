@@ -34,14 +34,27 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base, name))
 
 
+def _same_type(found, declared) -> bool:
+    """Equal types, whether or not values may be null."""
+    return found.simpleString() == declared.simpleString()
+
+
 def ingest_posts(spark: SparkSession, path: str, fmt: str = "parquet",
                  streaming: bool = False, **options) -> DataFrame:
     """Load landed feed records with the declared feed schema.
 
     Works for Parquet and JSON lines alike; the result has the eight post
     columns followed by ``seq`` and ``ingested_at``. Text is never trimmed
-    or re-encoded.
+    or re-encoded. A column of another type than declared fails the load.
     """
+    if fmt == "parquet" and not streaming:
+        declared = {f.name: f.dataType for f in schemas.FEED_SCHEMA}
+        wrong = [f.name for f in spark.read.options(**options).parquet(path).schema
+                 if f.name in declared and not _same_type(f.dataType, declared[f.name])]
+        if wrong:
+            raise TypeError(f"columns of another type than declared: {', '.join(wrong)}")
+    if fmt == "json":
+        options = {"mode": "FAILFAST", **options}
     reader = spark.readStream if streaming else spark.read
     reader = reader.schema(schemas.FEED_SCHEMA).format(fmt).options(**options)
     df = reader.load(path)

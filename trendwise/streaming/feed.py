@@ -25,8 +25,7 @@ WATERMARK = "5 minutes"
 SAMPLE_SEEDS = 32
 
 
-def read_feed_stream(spark: SparkSession, path: str, files_per_batch: int | None = 1000,
-                     glob: str | None = None) -> DataFrame:
+def read_feed_stream(spark: SparkSession, path: str, files_per_batch: int | None = 1000) -> DataFrame:
     """Landed feed files as a stream, declared schema, oldest files first.
 
     ``files_per_batch`` caps each micro-batch, so a large backlog drains in
@@ -35,19 +34,22 @@ def read_feed_stream(spark: SparkSession, path: str, files_per_batch: int | None
     reader = spark.readStream.schema(schemas.FEED_SCHEMA).option("latestFirst", "false")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(path)
 
 
-def read_message_stream(spark: SparkSession, path: str, glob: str | None = None,
-                        files_per_batch: int | None = 1000) -> DataFrame:
+def table_stream_path(base: str, name: str) -> str:
+    """Stream source path of a landed table, be it one file or a folder of part files.
+
+    A stream accepts a single file only through a pattern.
+    """
+    return f"{base.rstrip('/')}/{{{name}}}.parquet"
+
+
+def read_message_stream(spark: SparkSession, path: str, files_per_batch: int | None = 1000) -> DataFrame:
     """A folder of topic message files as a stream, declared schema, bounded batches."""
     reader = spark.readStream.schema(schemas.MESSAGE_SCHEMA).option("latestFirst", "false")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(path)
 
 

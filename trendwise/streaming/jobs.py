@@ -78,7 +78,7 @@ def alerts_stream(accepted: DataFrame, stopwords: list[str], cfg: TrendConfig, o
             if newest is not None:
                 current = lake.committed_versions(alerts.sparkSession, f"{out}/current-trends")
                 version = newest.strftime("%Y%m%dT%H%M%S")
-                if not current or version >= current[-1]:
+                if not current or version >= current[-1].split(".")[0]:
                     snap = alerts.where(F.col("window_end") == F.lit(newest))
                     lake.replace_snapshot(snap, f"{out}/current-trends", version)
         finally:

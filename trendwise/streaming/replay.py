@@ -22,9 +22,9 @@ SLIDING = TrendConfig()
 
 
 def _feed(spark: SparkSession, base: str) -> DataFrame:
-    """The landed feed file as a stream (and the session set to UTC)."""
+    """The landed feed as a stream (and the session set to UTC)."""
     apply_runtime_defaults(spark)
-    return sf.read_feed_stream(spark, base, glob="post_feed.parquet")
+    return sf.read_feed_stream(spark, sf.table_stream_path(base, "post_feed"))
 
 
 def stream_keyword_counts_job(spark: SparkSession, base: str) -> DataFrame:
@@ -73,7 +73,7 @@ def stream_consume_posts_job(spark: SparkSession, base: str) -> DataFrame:
     """Posts decoded continuously from the topic stream; rejects to their own sink."""
     apply_runtime_defaults(spark)
     root = work_path(spark, "stream-consume")
-    source = sf.read_message_stream(spark, base, glob="post_messages.parquet")
+    source = sf.read_message_stream(spark, sf.table_stream_path(base, "post_messages"))
     sf.run_to_end(jobs.consume_stream(source, root, f"{root}/checkpoint"))
     cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.POST_SCHEMA.fields)
     return spark.read.schema(f"{cols}, partition int, offset bigint").parquet(f"{root}/posts/batch=*")
@@ -127,9 +127,9 @@ def stream_trend_processor_job(spark: SparkSession, base: str) -> DataFrame:
     """Post topic stream to alerts, with a reject sink, lake, topic and snapshot outputs."""
     apply_runtime_defaults(spark)
     root = work_path(spark, "stream-processor")
-    source = sf.read_message_stream(spark, base, glob="post_messages.parquet")
+    source = sf.read_message_stream(spark, sf.table_stream_path(base, "post_messages"))
     sf.run_to_end(jobs.message_rejects_stream(source, f"{root}/rejects", f"{root}/checkpoint-rejects"))
-    source = sf.read_message_stream(spark, base, glob="post_messages.parquet")
+    source = sf.read_message_stream(spark, sf.table_stream_path(base, "post_messages"))
     q = jobs.alerts_stream(jobs.message_posts(source), Inputs(spark, base).stopwords, DEFAULT_TRENDS,
                            root, f"{root}/checkpoint")
     sf.run_to_end(q)
