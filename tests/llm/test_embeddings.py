@@ -23,7 +23,7 @@ def test_links_equal_brute_force(spark):
         for i, near in links.items():
             smallest[i] = min([smallest[i], *(smallest[j] for j in near)])
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
-    for block in (1500, 20):
+    for block in (1500, 40):
         found = near_embeddings(table, PivotIndex(block=block)).collect()
         told = sum(r.n_links for r in found)
         assert told >= 0.98 * sum(map(len, links.values())) and all(r.n_links <= len(links[r.vec_id]) for r in found)

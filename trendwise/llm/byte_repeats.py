@@ -161,10 +161,21 @@ def remove_repeated_bytes(docs: DataFrame, cfg: ByteRepeats = ByteRepeats()) ->
 
     def pieces(columns):
         parts = {k: [] for k in ("anchor", "name", "place", "low", "high", "piece")}
+        repeated = []
         for name, text, places in zip(*(columns[k].to_pylist() for k in ("name", "text", "places"))):
             data = np.frombuffer(text.encode(), np.uint8)
             at = np.sort(np.asarray(places))
             padded = np.pad(data, (cfg.reach, cfg.length))
+            # Pieces that one text holds several times are compared once; the text is
+            # padded at its edges, so equal pieces also end alike.
+            edge = (at < cfg.reach) | (at + cfg.length > len(data))
+            content = span_hashes(prefix_sums(padded), at, at + width)
+            content[edge] = at[edge].astype(np.uint64)
+            _, first, group = np.unique(content, return_index=True, return_inverse=True)
+            order = np.argsort(group, kind="stable")
+            held = np.split(at[order], np.cumsum(np.bincount(group))[:-1])
+            repeated += [x.tolist() if len(x) > 1 else None for x in held]
+            at = at[first]
             parts["anchor"].append(span_hashes(prefix_sums(data), at, at + cfg.anchor))
             parts["name"].append(np.full(len(at), name))
             parts["place"].append(at)
@@ -172,18 +183,24 @@ def remove_repeated_bytes(docs: DataFrame, cfg: ByteRepeats = ByteRepeats()) ->
             parts["high"].append(np.minimum(width, len(data) - at + cfg.reach))
             parts["piece"].append(padded[at[:, None] + np.arange(width)[None]])
         if not parts["name"]:
-            return {k: [] for k in parts}
+            return {k: [] for k in (*parts, "repeated")}
         flat = {k: np.concatenate(v) for k, v in parts.items()}
         n = len(flat["name"])
         raw = pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer((np.arange(n + 1) * width).astype(np.int32)),
                                                      pa.py_buffer(flat["piece"].tobytes())])
         return {"anchor": flat["anchor"].view(np.int64), "name": flat["name"], "piece": raw,
-                **{k: flat[k].astype(np.int32) for k in ("place", "low", "high")}}
+                "repeated": repeated, **{k: flat[k].astype(np.int32) for k in ("place", "low", "high")}}
 
     first = (texts.join(found.join(holders, "name"), "name")
              .where(F.col("doc_id").eqNullSafe(F.col("first_id"))))
     cut = stored(map_rows(first.select("name", "text", "places"), pieces,
-                          "anchor long, name long, place int, low int, high int, piece binary"), "pieces")
+                          "anchor long, name long, place int, low int, high int, piece binary, repeated array<int>"), "pieces")
+    within = (cut.where("repeated is not null")
+              .select("name", "low", "high", F.explode("repeated").alias("place"))
+              .withColumn("at", F.col("place").cast("long") - cfg.reach)
+              .where(F.col("high") - F.col("low") >= cfg.length)
+              .select("name", (F.col("at") + F.col("low")).alias("start"), (F.col("at") + F.col("high")).alias("stop")))
+    cut = cut.drop("repeated")
     popular = cut.groupBy("anchor").count().where(F.col("count") > cfg.most_pieces).select("anchor")
     compared = (cut.join(popular, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
                 .mapInArrow(_judge(cfg), "name long, start long, stop long"))
@@ -203,7 +220,7 @@ def remove_repeated_bytes(docs: DataFrame, cfg: ByteRepeats = ByteRepeats()) ->
     crowded = (hashed.select("*", *(f("name").over(same).alias(k + "n") for k, f in (("lo", F.min), ("hi", F.max))),
                              *(f("start").over(same).alias(k + "s") for k, f in (("lo", F.min), ("hi", F.max))))
                .where("lon <> hin or los <> his").select("name", "start", (F.col("start") + cfg.length).alias("stop")))
-    spans = stored(compared.unionByName(crowded).groupBy("name")
+    spans = stored(compared.unionByName(crowded).unionByName(within).groupBy("name")
                    .agg(F.collect_set(F.struct("start", "stop")).alias("spans")), "spans")
 
     def keep(columns):
