@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from trendwise.llm.common import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
+# More than there are size bands: a source with more open documents has two in one band.
+BANDS = 128
 
 
 def source_targets(sources: DataFrame, weights: tuple[float, ...], most: float) -> DataFrame:
@@ -122,7 +124,7 @@ def _copies(docs: DataFrame, weights, most, block, seed, kept) -> DataFrame:
         bands = band.groupBy("source", "band").agg(F.count("*").alias("n"))
         bands = bands.withColumn("all", F.sum("n").over(Window.partitionBy("source"))).select(
             F.col("source").alias("s"), F.col("band").alias("b"), F.ceil(F.col("n") / block).alias("parts"),
-            (F.col("all") <= block).alias("small"))
+            (F.col("all") <= max(block, BANDS)).alias("small"))
         blocks = (band.join(bands, F.col("source").eqNullSafe(F.col("s")) & (F.col("band") == F.col("b")))
                   .withColumn("b", F.when(~F.col("small"), F.col("band")))
                   .withColumn("part", F.when(~F.col("small"), F.pmod(F.xxhash64("tie", F.lit(level)), F.col("parts"))))
