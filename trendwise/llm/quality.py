@@ -22,6 +22,7 @@ from trendwise.llm.common import map_rows
 from trendwise.llm.rolling import distinct, word_hashes
 
 BUCKETS = 1 << 20
+FEATURES = 400                    # most features that a view weighs
 # Bytes to lower case, ASCII punctuation to spaces.
 PLAIN = bytes(c if c >= 128 else ord(chr(c).lower()) if chr(c).isalnum() else 32 for c in range(256))
 
@@ -67,7 +68,7 @@ def _marks(data: bytes, words: np.ndarray, lang: str | None, source: str | None)
 
 
 class View:
-    """Log odds of features that clearly favour one class, with a calibrated sum."""
+    """Weights of the features that most clearly favour one class, with a calibrated sum."""
 
     def __init__(self, features: list[np.ndarray], good: np.ndarray, deviations: float):
         counts = []
@@ -77,9 +78,20 @@ class View:
         (a, n), (b, m) = counts
         share = (a + b + 1) / (n + m + 2)
         difference = (a + 0.5) / (n + 1) - (b + 0.5) / (m + 1)
-        clear = np.abs(difference) > deviations * np.sqrt(share * (1 - share) * (1 / (n + 1) + 1 / (m + 1)))
-        odds = np.log((a + 0.5) / (n + 1)) - np.log((b + 0.5) / (m + 1))
-        self.weights = np.where(clear, odds, 0).astype(np.float32)
+        clearness = np.abs(difference) / np.sqrt(share * (1 - share) * (1 / (n + 1) + 1 / (m + 1)))
+        chosen = np.argsort(-clearness, kind="stable")[:FEATURES]
+        chosen = np.sort(chosen[clearness[chosen] > deviations])
+        # A ridge logistic regression over the chosen features, by Newton steps.
+        x = np.ones((len(features), len(chosen) + 1), np.float32)
+        for row, present in zip(x, features):
+            row[:-1] = np.isin(chosen, present)
+        w = np.zeros(len(chosen) + 1)
+        for _ in range(8):
+            p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+            curve = (x * (p * (1 - p))[:, None].astype(np.float32)).T @ x + np.eye(len(w))
+            w += np.linalg.solve(curve, x.T @ (good - p) - w)
+        self.weights = np.zeros(BUCKETS, np.float32)
+        self.weights[chosen] = w[:-1]
         self.slope, self.offset = 1.0, 0.0
 
     def raw(self, features: list[np.ndarray]) -> np.ndarray:
