@@ -17,10 +17,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendwise.llm.common import map_rows, stored
+from trendwise.llm.common import map_rows, stored, with_shared_key
 from trendwise.llm.rolling import distinct, gram_hashes, prefix_sums, span_hashes, window_minima
 
 
@@ -150,11 +150,8 @@ def remove_repeated_bytes(docs: DataFrame, cfg: ByteRepeats = ByteRepeats()) ->
         return {"anchor": np.concatenate(hashes or empty).view(np.int64),
                 "name": np.concatenate(names or empty), "place": np.concatenate(places or empty).astype(np.int32)}
 
-    same = Window.partitionBy("anchor")
-    rows = map_rows(texts.select("name", "text"), anchors, "anchor long, name long, place int")
-    shared = (rows.select("*", *(f("name").over(same).alias(k + "n") for k, f in (("lo", F.min), ("hi", F.max))),
-                          *(f("place").over(same).alias(k + "p") for k, f in (("lo", F.min), ("hi", F.max))))
-              .where("lon <> hin or lop <> hip"))
+    rows = stored(map_rows(texts.select("name", "text"), anchors, "anchor long, name long, place int"), "text-anchors")
+    shared = with_shared_key(rows, "anchor", "name", "place")
     found = stored(shared.groupBy("name").agg(F.collect_set("place").alias("places")), "anchors")
 
     width = 2 * cfg.length - cfg.anchor
@@ -215,11 +212,9 @@ def remove_repeated_bytes(docs: DataFrame, cfg: ByteRepeats = ByteRepeats()) ->
                 "name": columns["name"].to_numpy()[row],
                 "start": columns["place"].to_numpy()[row].astype(np.int64) - cfg.reach + start}
 
-    same = Window.partitionBy("string")
     hashed = map_rows(cut.join(popular, "anchor", "left_semi"), windows, "string long, name long, start long")
-    crowded = (hashed.select("*", *(f("name").over(same).alias(k + "n") for k, f in (("lo", F.min), ("hi", F.max))),
-                             *(f("start").over(same).alias(k + "s") for k, f in (("lo", F.min), ("hi", F.max))))
-               .where("lon <> hin or los <> his").select("name", "start", (F.col("start") + cfg.length).alias("stop")))
+    crowded = (with_shared_key(hashed, "string", "name", "start")
+               .select("name", "start", (F.col("start") + cfg.length).alias("stop")))
     spans = stored(compared.unionByName(crowded).unionByName(within).groupBy("name")
                    .agg(F.collect_set(F.struct("start", "stop")).alias("spans")), "spans")
 

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trendwise.session import work_path
 
@@ -38,6 +39,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def with_shared_key(rows: DataFrame, key: str, *columns: str) -> DataFrame:
+    """The rows whose ``key`` also occurs with another value in one of ``columns``.
+
+    Smallest and greatest values are combined before the shuffle, and adaptive
+    execution splits the join, so a popular key costs no single task. ``rows``
+    is read twice.
+    """
+    ends = rows.groupBy(key).agg(*(f(c).alias(f"{name}_{c}") for c in columns for name, f in (("low", F.min), ("high", F.max))))
+    shared = ends.where(" or ".join(f"low_{c} <> high_{c}" for c in columns)).select(key)
+    return rows.join(shared, key, "left_semi")
+
+
 def map_rows(df: DataFrame, make: Callable[[dict[str, list]], dict[str, object]],
              schema: str) -> DataFrame:
     """Apply ``make`` to the columns of every Arrow batch; it returns the new columns.

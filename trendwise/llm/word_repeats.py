@@ -11,10 +11,10 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendwise.llm.common import map_rows, stored
+from trendwise.llm.common import map_rows, stored, with_shared_key
 from trendwise.llm.rolling import distinct, gram_hashes, prefix_sums, window_minima, word_bounds, word_hashes
 
 
@@ -84,12 +84,13 @@ def remove_repeated_words(docs: DataFrame, window: int = 13, first_length: int =
                       .select("name", "text", "places"))
         else:
             source = texts.select("name", "text")
-        rows = map_rows(source, sequences, "sequence long, name long, place int")
-        same = Window.partitionBy("sequence")
+        rows = stored(map_rows(source, sequences, "sequence long, name long, place int"), "sequences")
         if length < window:
-            shared = rows.withColumn("lo", F.min("name").over(same)).withColumn("hi", F.max("name").over(same)).where("lo <> hi")
+            shared = with_shared_key(rows, "sequence", "name")
         else:
-            shared = (rows.join(holders, "name").withColumn("lo", F.min("first_id").over(same)).where("lo < first_id"))
+            held = rows.join(holders, "name")
+            earliest = held.groupBy("sequence").agg(F.min("first_id").alias("lo"), F.max("first_id").alias("hi")).where("lo < hi")
+            shared = held.join(earliest, "sequence").where("lo < first_id")
         found = stored(shared.groupBy("name").agg(F.collect_set("place").alias("places")), "shared-words")
 
     def cut(columns):
