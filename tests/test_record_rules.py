@@ -277,3 +277,26 @@ def test_dedupe_ignores_input_order_and_partitioning(spark, odd):
     b = posts.dedupe_posts(feed.repartition(7, "seq").sortWithinPartitions(F.col("ingested_at").desc()))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert a.count() == feed.select("uri").distinct().count()
+
+
+def test_reconciling_windows_of_any_length(spark):
+    """A window of centuries is counted like one of minutes."""
+    from trendwise.operators.quality import reconcile_counts
+    occ = spark.sql("""select 'a' normalized_keyword, concat('d', id % 3) author_did,
+                       timestamp'2024-01-01' + make_dt_interval(0, id) created_at from range(100)""")
+    archive = spark.sql("""select 'a' keyword, 0L count, timestamp(s) window_start, timestamp(e) window_end, 0L unique_authors,
+                           'a' normalized_keyword from values ('1000-01-01', '9000-01-01'), ('2024-01-01', '2024-01-01 00:10:00'),
+                           ('2024-01-01 10:00:00', '2024-01-04'), ('2024-01-02', '2030-01-01') as w(s, e)""")
+    found = reconcile_counts(archive, occ).orderBy("window_start", "window_end").collect()
+    assert [(r.recomputed_count, r.recomputed_authors) for r in found] == [(100, 3), (1, 1), (62, 3), (76, 3)]
+    assert reconcile_counts(archive.limit(0), occ).count() == 0
+
+
+def test_late_rows_of_one_arrival_time(spark):
+    """Rows that all landed at one time are still judged in the order of seq."""
+    from trendwise.streaming.late import late_rows
+    minutes = [(i * 37) % 90 + i // 10 for i in range(400)]
+    feed = spark.createDataFrame([(t(0, 0), i, t(0, 0) + timedelta(minutes=m)) for i, m in enumerate(minutes)],
+                                 "ingested_at timestamp, seq long, created_at timestamp")
+    late = {r.seq for r in late_rows(feed, buckets=8).where("late").collect()}
+    assert late == {i for i, m in enumerate(minutes) if i and m < max(minutes[:i]) - 5}

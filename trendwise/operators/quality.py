@@ -107,21 +107,34 @@ def reconcile_counts(archive_valid: DataFrame, occ: DataFrame, bucket_us: int =
     """Archived counts beside counts recomputed from occurrences in each row's own window.
 
     Archived windows may have any length, so this is a range join. It is
-    made an equi-join on (keyword, hour bucket): each archived window is
-    spread over the hour buckets it touches and each occurrence has one,
-    which keeps a popular keyword's rows split by hour rather than in one
-    task; the exact range test follows the join.
+    made an equi-join on (keyword, time cell): each archived window is spread
+    over the cells it touches, which keeps a popular keyword's rows split by
+    time rather than in one task; the exact range test follows the join. Cells
+    are an hour wide, and 32 times wider for each class of longer windows, so
+    that a window of centuries touches no more of them than one of a day. An
+    occurrence has one cell for each class in the archive.
     """
     from trendwise.functions.time import floor_index
     archived = archive_valid.select(*schemas.COUNT_COLUMNS).distinct()
     windows = archived.select("window_start", "window_end", "normalized_keyword").distinct()
-    first = floor_index("window_start", bucket_us)
-    last = floor_index(F.col("window_end") - F.expr("INTERVAL 1 MICROSECOND"), bucket_us)
+    widths = [bucket_us * 32 ** k for k in range(6)]
+    length = F.unix_micros("window_end") - F.unix_micros("window_start")
+    windows = windows.withColumn("_class", sum((length > 32 * w).cast("int") for w in widths[:-1]))
+    used = sorted(r[0] for r in windows.select("_class").distinct().collect()) or [0]      # six at most
+
+    def cell(k: int, index: Column) -> Column:
+        return F.struct(F.lit(k).alias("class"), index.alias("index"))
+
+    def touched(k: int) -> Column:
+        last = F.col("window_end") - F.expr("INTERVAL 1 MICROSECOND")
+        indexes = F.sequence(floor_index("window_start", widths[k]), floor_index(last, widths[k]))
+        return F.when(F.col("_class") == k, F.transform(indexes, lambda i: cell(k, i)))
+
     buckets = windows.select("window_start", "window_end", "normalized_keyword",
-                             F.explode(F.sequence(first, last)).alias("_b"))
+                             F.explode(F.coalesce(*map(touched, used))).alias("_b"))
     hits = (occ.where(F.col("created_at").isNotNull())
             .select("normalized_keyword", "author_did", "created_at",
-                    floor_index("created_at", bucket_us).alias("_b"))
+                    F.explode(F.array(*[cell(k, floor_index("created_at", widths[k])) for k in used])).alias("_b"))
             .join(buckets, ["normalized_keyword", "_b"])
             .where((F.col("created_at") >= F.col("window_start"))
                    & (F.col("created_at") < F.col("window_end"))))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,19 +16,29 @@ def late_rows(feed: DataFrame, delay_us: int = 300_000_000, buckets: int = 1000)
     (ingested_at, seq) are copies, so they are collapsed first: a large
     group of copies becomes one row. A running maximum over the whole
     arrival order would be one task, so arrivals are cut into ``buckets``
-    ranges of about equal size at approximate quantiles of the arrival time
-    (a burst of arrivals spreads over several ranges): a running maximum
-    inside each range, plus the maximum over all earlier ranges from a
+    ranges of about equal size at approximate quantiles of the arrival time.
+    A time that fills several ranges by itself, such as that of a file landed
+    at once, is cut further at quantiles of ``seq``. A running maximum inside
+    each range is joined by the maximum over all earlier ranges, from a
     summary with one row per range, broadcast back.
     """
     arrivals = feed.groupBy("ingested_at", "seq").agg(
         F.count(F.lit(1)).alias("n"), F.max("created_at").alias("created_at"))
     us = F.unix_micros("ingested_at")
     probs = [i / buckets for i in range(1, buckets)]
-    # At most ``buckets - 1`` cut points, whatever the data size.
-    cuts = sorted(set(arrivals.agg(F.percentile_approx(us, probs, 10_000)).first()[0] or []))
-    cut_array = F.array(*[F.lit(int(c)) for c in cuts]) if cuts else F.array().cast("array<long>")
-    keyed = arrivals.withColumn("_b", F.size(F.filter(cut_array, lambda c: c < us)))
+    # At most ``buckets - 1`` cut points of each kind, whatever the data size.
+    times, seqs = arrivals.agg(F.percentile_approx(us, probs, 10_000), F.percentile_approx("seq", probs, 10_000)).first()
+    crowded = [t for t, n in Counter(times or []).items() if n > 1]
+
+    def place(value, cuts):
+        cut_array = F.array(*[F.lit(int(c)) for c in sorted(set(cuts or []))]).cast("array<long>")
+        return F.size(F.filter(cut_array, lambda c: c < value))
+
+    # A crowded time is itself a cut, so it is the last one of its range.
+    alone = F.coalesce(us.isin(crowded), F.lit(False))
+    keyed = arrivals.withColumn("_b", F.struct(
+        place(us, times).alias("time"), alone.cast("int").alias("alone"),
+        F.when(alone, place(F.col("seq"), seqs)).otherwise(0).alias("seq")))
     inside = Window.partitionBy("_b").orderBy("ingested_at", "seq").rowsBetween(
         Window.unboundedPreceding, -1)
     keyed = keyed.withColumn("_prev_in", F.max("created_at").over(inside))
