@@ -79,13 +79,11 @@ def language_guess(text_col, profiles: dict[str, list[str]]):
     codes = sorted(profiles)
     if not codes:
         return F.lit(None).cast("string")
-    scores = {c: F.size(F.array_intersect(words, F.array(*[F.lit(w) for w in profiles[c]])))
-              for c in codes}
-    best = F.greatest(*scores.values()) if len(codes) > 1 else scores[codes[0]]
-    pick = F.lit(None).cast("string")
-    for c in reversed(codes):
-        pick = F.when(scores[c] == best, F.lit(c)).otherwise(pick)
-    return F.when(F.col(text_col).isNotNull() & (best > 0), pick)
+    scores = F.array(*[
+        F.struct(F.size(F.array_intersect(words, F.array(*[F.lit(w) for w in profiles[c]]))).alias("hits"),
+                 F.lit(-place).alias("order"), F.lit(c).alias("code"))
+        for place, c in enumerate(codes)])
+    return F.array_max(F.filter(scores, lambda s: s["hits"] > 0))["code"]
 
 
 def detect_language(posts: DataFrame, profiles: dict[str, list[str]]) -> DataFrame:
