@@ -46,8 +46,7 @@ def _land(spark, folder, batches, seq0=0):
 def _changes_query(spark, landing, out, ckpt):
     feed = (spark.readStream.schema(schemas.FEED_SCHEMA).option("maxFilesPerTrigger", 1)
             .option("recursiveFileLookup", "true").parquet(landing))
-    changes = sf.double_window_changes(sf.accepted_posts(feed), [], TrendConfig())
-    q = (changes.select("window_end", "count", "previous_count", "unique_authors")
+    q = (sf.closed_window_posts(sf.accepted_posts(feed), [], TrendConfig())
          .writeStream.format("parquet").outputMode("append")
          .option("checkpointLocation", ckpt).option("path", out)
          .trigger(availableNow=True).start())
@@ -57,7 +56,7 @@ def _changes_query(spark, landing, out, ckpt):
 def _result(spark, out):
     day = datetime(2024, 1, 1)
     got = {}
-    for r in spark.read.parquet(out).where("count > 0").collect():
+    for r in sf.window_changes(spark.read.parquet(out)).where("count > 0").collect():
         end = r.window_end.replace(tzinfo=None) if r.window_end.tzinfo is None else \
             r.window_end.astimezone(UTC).replace(tzinfo=None)
         got[int((end - day).total_seconds() // 60)] = (r["count"], r.previous_count, r.unique_authors)
@@ -140,3 +139,18 @@ def test_streamed_processor_equals_batch_processor(spark, sf01):
     batch = catalog.trend_processor_job(spark, sf01)
     assert streamed.count() > 0
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_first_arrival_of_each_post_is_kept(spark, odd):
+    """Every on-time first arrival passes unchanged, though each micro-batch holds many copies."""
+    from trendwise.operators.posts import split_bad_clocks
+    from trendwise.plans.inputs import Inputs
+    from trendwise.streaming import replay
+    from trendwise.streaming.late import late_rows
+    passed, _ = split_bad_clocks(Inputs(spark, odd).table("post_feed"))
+    on_time = late_rows(passed).where(~F.col("late")).select("ingested_at", "seq")
+    first = passed.groupBy("uri").agg(F.min(F.struct("ingested_at", "seq")).alias("f")).select("uri", "f.*")
+    expected = first.join(on_time, ["ingested_at", "seq"], "left_semi")
+    kept = replay.stream_dedupe_posts_job(spark, odd)
+    assert expected.count() > 1000
+    assert expected.join(kept, ["uri", "ingested_at", "seq"], "left_anti").count() == 0

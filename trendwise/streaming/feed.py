@@ -11,7 +11,10 @@ folder keyed by batch id, so a replayed batch overwrites itself.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -53,15 +56,30 @@ def read_message_stream(spark: SparkSession, path: str, files_per_batch: int | N
     return reader.parquet(path)
 
 
-def accepted_posts(feed: DataFrame, watermark: str = WATERMARK) -> DataFrame:
-    """Feed rows with usable clocks, watermarked, first delivery of each uri only.
+def first_arrivals(rows: DataFrame, arrival: list[str], watermark: str = WATERMARK) -> DataFrame:
+    """The first arriving row of each uri, by the ``arrival`` columns, watermarked.
 
-    Deduplication state for a uri is dropped once the watermark passes its
-    event time by the delay, so state stays bounded by the delay window.
+    Between micro-batches the deduplication state decides. It takes the rows of
+    one micro-batch in any order, so each batch is first reduced to the earliest
+    row of every uri; a task holds its share of one micro-batch for that. State
+    for a uri is dropped once the watermark passes its event time by the delay.
     """
-    passed, _ = post_ops.split_bad_clocks(feed)
-    return (passed.withWatermark("created_at", watermark)
-            .dropDuplicatesWithinWatermark(["uri"]))
+    def earliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = list(batches)
+        if not held:
+            return
+        table = pa.Table.from_batches(held).sort_by([(c, "ascending") for c in arrival])
+        places = pa.table({"uri": table["uri"], "place": pa.array(range(table.num_rows), pa.int64())})
+        first = places.group_by("uri").aggregate([("place", "min")])["place_min"]
+        yield from table.take(first).to_batches(max_chunksize=10_000)
+
+    return (rows.repartition("uri").mapInArrow(earliest, rows.schema)
+            .withWatermark("created_at", watermark).dropDuplicatesWithinWatermark(["uri"]))
+
+
+def accepted_posts(feed: DataFrame, watermark: str = WATERMARK) -> DataFrame:
+    """Feed rows with usable clocks, watermarked, first arrival of each uri only."""
+    return first_arrivals(post_ops.split_bad_clocks(feed)[0], ["ingested_at", "seq"], watermark)
 
 
 def bad_clock_rows(feed: DataFrame) -> DataFrame:
@@ -89,73 +107,115 @@ def dropped_by_watermark(query: StreamingQuery) -> int:
 
 
 def stream_keyword_counts(posts: DataFrame, stopwords: list[str], cfg: TrendConfig) -> DataFrame:
-    """Windowed count records emitted once per window as the watermark passes its end."""
+    """Windowed count records emitted once per window as the watermark passes its end.
+
+    Occurrences are summed per author first, so the state of a hot keyword
+    spreads over many small rows and authors are counted without a set.
+    """
     occ = extract.extract_keywords(posts, stopwords)
     size = f"{int(cfg.size.total_seconds())} seconds"
     slide = f"{int(cfg.slide.total_seconds())} seconds"
-    agg = occ.groupBy(F.window("created_at", size, slide).alias("w"), "normalized_keyword").agg(
-        F.count(F.lit(1)).cast("long").alias("count"),
-        F.size(F.collect_set("author_did")).cast("long").alias("unique_authors"),
+    by_author = occ.groupBy(F.window("created_at", size, slide).alias("w"), "normalized_keyword", "author_did").agg(
+        F.count(F.lit(1)).alias("n"), F.min("keyword").alias("keyword"))
+    agg = by_author.groupBy("w", "normalized_keyword").agg(
+        F.sum("n").cast("long").alias("count"), F.count("author_did").cast("long").alias("unique_authors"),
         F.min("keyword").alias("keyword"))
     return agg.select("keyword", "count", F.col("w.start").alias("window_start"),
                       F.col("w.end").alias("window_end"), "unique_authors", "normalized_keyword")
 
 
-def double_window_changes(posts: DataFrame, stopwords: list[str], cfg: TrendConfig,
-                          bounded: bool = False, lg_k: int = 12,
-                          occurrences=None) -> DataFrame:
-    """Per window and keyword: count c, previous count p, authors and samples, as windows close.
+def _double_windows(posts: DataFrame, stopwords: list[str], cfg: TrendConfig, occurrences) -> DataFrame:
+    """Occurrences with each double-width window ``w`` they lie in.
 
     Streams allow no self-join on the previous window, so one aggregate runs
-    over double-width windows ``[s, s + 2 size)``: the later half is the
-    window itself and the earlier half its previous window. Exact mode keeps
-    author sets and the earliest posts; bounded mode keeps an HLL sketch of
-    authors and the posts with the least URI hashes, so state per keyword
-    does not grow with its traffic. ``occurrences`` turns posts into
+    over windows ``[s, s + 2 size)``: the later half is the window itself and
+    the earlier half its previous window. ``occurrences`` turns posts into
     occurrence rows (keywords by default; hashtags for tag trends).
     """
     occ = (occurrences or (lambda p: extract.extract_keywords(p, stopwords)))(posts)
     double = f"{int(2 * cfg.size.total_seconds())} seconds"
     slide = f"{int(cfg.slide.total_seconds())} seconds"
-    w = F.window("created_at", double, slide).alias("w")
-    occ = occ.select("*", w)
-    half = F.col("w.start") + F.expr(f"make_dt_interval(0, 0, 0, {cfg.size.total_seconds()})")
-    current = F.col("created_at") >= half
+    return occ.select("*", F.window("created_at", double, slide).alias("w"))
+
+
+def _half(cfg: TrendConfig):
+    """Start of the later half of a double-width window."""
+    return F.col("w.start") + F.expr(f"make_dt_interval(0, 0, 0, {cfg.size.total_seconds()})")
+
+
+def closed_window_posts(posts: DataFrame, stopwords: list[str], cfg: TrendConfig, occurrences=None) -> DataFrame:
+    """One row per window, keyword and post, with its occurrences, as windows close.
+
+    ``count`` holds those inside the window, ``previous_count`` those of the
+    previous one. No state row grows with a keyword's traffic.
+    """
+    agg = (_double_windows(posts, stopwords, cfg, occurrences).groupBy("w", "normalized_keyword", "uri")
+           .agg(F.count(F.lit(1)).alias("n"), F.min("author_did").alias("author_did"),
+                F.min("created_at").alias("created_at")))
+    current = F.col("created_at") >= _half(cfg)
+    return agg.select(_half(cfg).alias("window_start"), F.col("w.end").alias("window_end"), "normalized_keyword",
+                      "uri", "author_did", "created_at", F.when(current, F.col("n")).otherwise(0).alias("count"),
+                      F.when(current, 0).otherwise(F.col("n")).alias("previous_count"))
+
+
+def window_changes(rows: DataFrame) -> DataFrame:
+    """Count, previous count and exact authors per window and keyword, from :func:`closed_window_posts`."""
+    keys = ["window_start", "window_end", "normalized_keyword"]
+    by_author = rows.groupBy(*keys, "author_did").agg(F.sum("count").alias("count"),
+                                                      F.sum("previous_count").alias("previous_count"))
+    return by_author.groupBy(*keys).agg(
+        F.sum("count").cast("long").alias("count"), F.sum("previous_count").cast("long").alias("previous_count"),
+        F.count_if((F.col("count") > 0) & F.col("author_did").isNotNull()).cast("long").alias("unique_authors"))
+
+
+def closed_window_sketches(posts: DataFrame, stopwords: list[str], cfg: TrendConfig, lg_k: int = 12,
+                           occurrences=None) -> DataFrame:
+    """One row per window and keyword as windows close, with a sketch of its authors.
+
+    Samples are the posts with the least URI hashes, so the whole state of a
+    keyword and window has a fixed size.
+    """
+    current = F.col("created_at") >= _half(cfg)
     aggs = [F.count_if(current).cast("long").alias("count"),
-            F.count_if(~current).cast("long").alias("previous_count")]
-    if bounded:
-        aggs.append(F.hll_sketch_agg(F.when(current, F.col("author_did")), lg_k).alias("_authors"))
-        for seed in range(SAMPLE_SEEDS):
-            pick = F.struct(F.xxhash64("uri", F.lit(seed)).alias("h"), F.col("uri"))
-            aggs.append(F.min(F.when(current, pick)).alias(f"_s{seed}"))
-    else:
-        aggs.append(F.size(F.collect_set(F.when(current, F.col("author_did")))).cast("long")
-                    .alias("unique_authors"))
-        aggs.append(F.collect_set(F.when(current, F.struct("created_at", "uri"))).alias("_posts"))
-    agg = occ.groupBy("w", "normalized_keyword").agg(*aggs)
-    start = half.alias("window_start")
-    return agg.select(start, F.col("w.end").alias("window_end"), "*")
+            F.count_if(~current).cast("long").alias("previous_count"),
+            F.hll_sketch_agg(F.when(current, F.col("author_did")), lg_k).alias("_authors")]
+    for seed in range(SAMPLE_SEEDS):
+        pick = F.struct(F.xxhash64("uri", F.lit(seed)).alias("h"), F.col("uri"))
+        aggs.append(F.min(F.when(current, pick)).alias(f"_s{seed}"))
+    agg = _double_windows(posts, stopwords, cfg, occurrences).groupBy("w", "normalized_keyword").agg(*aggs)
+    return agg.select(_half(cfg).alias("window_start"), F.col("w.end").alias("window_end"), "*")
 
 
 def rank_closed_windows(batch: DataFrame, cfg: TrendConfig, bounded: bool = False) -> DataFrame:
-    """Alerts for the windows that closed in one micro-batch (all of a window arrive together)."""
-    ch = batch.where(F.col("count") > 0)
+    """Alerts for the windows that closed in one micro-batch (all of a window arrive together).
+
+    ``batch`` holds rows of :func:`closed_window_posts`, or of
+    :func:`closed_window_sketches` with ``bounded``. The former is read twice:
+    for the counts, and for the samples of the ranked keywords.
+    """
     if cfg.coverage is not None:
         lo, hi = cfg.coverage
-        ch = ch.where((F.col("window_start") - F.expr(f"make_dt_interval(0, 0, 0, {cfg.size.total_seconds()})")
-                       >= F.lit(lo)) & (F.col("window_end") <= F.lit(hi)))
+        batch = batch.where((F.col("window_start") - F.expr(f"make_dt_interval(0, 0, 0, {cfg.size.total_seconds()})")
+                             >= F.lit(lo)) & (F.col("window_end") <= F.lit(hi)))
     if bounded:
-        ch = ch.withColumn("unique_authors",
-                           F.greatest(F.lit(1), F.round(F.hll_sketch_estimate("_authors"))).cast("long"))
         picks = F.array_distinct(F.array(*[F.col(f"_s{i}.uri") for i in range(SAMPLE_SEEDS)]))
-        ch = ch.withColumn("sample_posts", F.slice(F.filter(picks, lambda u: u.isNotNull()), 1, cfg.samples))
+        changes = (batch.withColumn("unique_authors",
+                                    F.greatest(F.lit(1), F.round(F.hll_sketch_estimate("_authors"))).cast("long"))
+                   .withColumn("sample_posts", F.slice(F.filter(picks, lambda u: u.isNotNull()), 1, cfg.samples)))
     else:
-        ch = ch.withColumn("sample_posts", F.transform(
-            F.slice(F.array_sort(F.col("_posts")), 1, cfg.samples), lambda s: s["uri"]))
-    scored = (ch.withColumn("growth_rate", trends.growth_expr())
+        changes = window_changes(batch)
+    scored = (changes.where(F.col("count") > 0).withColumn("growth_rate", trends.growth_expr())
               .withColumn("confidence_score", trends.confidence_expr()))
     kept = scored.where(trends.passes_counts(cfg) & (F.col("unique_authors") >= cfg.min_authors))
     ranked = trends.rank_within(kept, cfg, ["window_start"])
+    if not bounded:
+        keys = ["window_start", "normalized_keyword"]
+        order = Window.partitionBy(*keys).orderBy("created_at", "uri")
+        earliest = (batch.where(F.col("count") > 0).join(ranked.select(*keys), keys, "left_semi")
+                    .withColumn("place", F.row_number().over(order)).where(F.col("place") <= cfg.samples))
+        samples = earliest.groupBy(*keys).agg(F.transform(
+            F.array_sort(F.collect_list(F.struct("place", "uri"))), lambda s: s["uri"]).alias("sample_posts"))
+        ranked = ranked.join(samples, keys)
     return ranked.select(F.col("normalized_keyword").alias("keyword"), F.col("count").alias("frequency"),
                          "growth_rate", "confidence_score", "window_start", "window_end",
                          "sample_posts", "unique_authors", "rank")

@@ -62,9 +62,11 @@ def alerts_stream(accepted: DataFrame, stopwords: list[str], cfg: TrendConfig, o
                   checkpoint: str, bounded: bool = False,
                   trigger: dict | None = None, occurrences=None) -> StreamingQuery:
     """Ranked alerts from a watermarked, deduplicated post stream (see :func:`trend_alerts_stream`)."""
-    changes = sf.double_window_changes(accepted, stopwords, cfg, bounded, occurrences=occurrences)
+    closed = sf.closed_window_sketches if bounded else sf.closed_window_posts
+    changes = closed(accepted, stopwords, cfg, occurrences=occurrences)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         alerts = sf.rank_closed_windows(batch, cfg, bounded).persist()
         try:
             alerts.write.mode("overwrite").parquet(f"{out}/alerts/batch={batch_id}")
@@ -83,6 +85,7 @@ def alerts_stream(accepted: DataFrame, stopwords: list[str], cfg: TrendConfig, o
                     lake.replace_snapshot(snap, f"{out}/current-trends", version)
         finally:
             alerts.unpersist()
+            batch.unpersist()
 
     writer = (changes.writeStream.outputMode("append").foreachBatch(emit)
               .option("checkpointLocation", checkpoint))
@@ -167,8 +170,8 @@ def message_posts(message_stream: DataFrame, skew_seconds: int = 300,
     decoded = messages.decode_posts(message_stream).where(F.col("reason").isNull())
     limit = F.col("timestamp") + F.expr(f"make_dt_interval(0, 0, 0, {skew_seconds})")
     sane = decoded.where(F.col("created_at") <= limit)
-    return (sane.select(*schemas.POST_COLUMNS).withWatermark("created_at", watermark)
-            .dropDuplicatesWithinWatermark(["uri"]))
+    arrival = ["timestamp", "partition", "offset"]
+    return sf.first_arrivals(sane.select(*schemas.POST_COLUMNS, *arrival), arrival, watermark).select(*schemas.POST_COLUMNS)
 
 
 def message_rejects_stream(message_stream: DataFrame, out: str, checkpoint: str,
