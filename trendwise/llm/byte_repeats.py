@@ -215,8 +215,9 @@ def remove_repeated_bytes(docs: DataFrame, cfg: ByteRepeats = ByteRepeats()) ->
     hashed = map_rows(cut.join(popular, "anchor", "left_semi"), windows, "string long, name long, start long")
     crowded = (with_shared_key(hashed, "string", "name", "start")
                .select("name", "start", (F.col("start") + cfg.length).alias("stop")))
-    spans = stored(compared.unionByName(crowded).unionByName(within).groupBy("name")
-                   .agg(F.collect_set(F.struct("start", "stop")).alias("spans")), "spans")
+    spans = (compared.unionByName(crowded).unionByName(within).groupBy("name")
+             .agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
+    spans = stored(holders.join(spans, "name", "left"), "spans")
 
     def keep(columns):
         out = {k: [] for k in ("n_bytes", "n_removed", "n_spans", "kept_sha256", "kept")}
@@ -237,5 +238,5 @@ def remove_repeated_bytes(docs: DataFrame, cfg: ByteRepeats = ByteRepeats()) ->
             out["kept"].append(kept)
         return {"doc_id": columns["doc_id"], **out}
 
-    judged = docs.join(holders.join(spans, "name", "left"), "name").select("doc_id", "text", "copies", "spans")
+    judged = docs.join(spans, "name").select("doc_id", "text", "copies", "spans")
     return map_rows(judged, keep, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")

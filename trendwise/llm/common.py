@@ -42,12 +42,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def with_shared_key(rows: DataFrame, key: str, *columns: str) -> DataFrame:
     """The rows whose ``key`` also occurs with another value in one of ``columns``.
 
-    Smallest and greatest values are combined before the shuffle, and adaptive
-    execution splits the join, so a popular key costs no single task. ``rows``
-    is read twice.
+    Smallest and greatest values are combined before the shuffle. The shared
+    keys are stored, as adaptive execution splits a popular key only where both
+    sides of a join come straight from a shuffle. ``rows`` is read twice.
     """
     ends = rows.groupBy(key).agg(*(f(c).alias(f"{name}_{c}") for c in columns for name, f in (("low", F.min), ("high", F.max))))
-    shared = ends.where(" or ".join(f"low_{c} <> high_{c}" for c in columns)).select(key)
+    shared = stored(ends.where(" or ".join(f"low_{c} <> high_{c}" for c in columns)).select(key), "shared-keys")
     return rows.join(shared, key, "left_semi")
 
 

@@ -90,7 +90,7 @@ def remove_repeated_words(docs: DataFrame, window: int = 13, first_length: int =
         else:
             held = rows.join(holders, "name")
             earliest = held.groupBy("sequence").agg(F.min("first_id").alias("lo"), F.max("first_id").alias("hi")).where("lo < hi")
-            shared = held.join(earliest, "sequence").where("lo < first_id")
+            shared = held.join(stored(earliest, "earliest"), "sequence").where("lo < first_id")
         found = stored(shared.groupBy("name").agg(F.collect_set("place").alias("places")), "shared-words")
 
     def cut(columns):
@@ -114,6 +114,6 @@ def remove_repeated_words(docs: DataFrame, window: int = 13, first_length: int =
             out["kept_text"].append(kept.decode())
         return {"doc_id": columns["doc_id"], **out}
 
-    judged = (docs.join(holders.join(found, "name", "left"), "name")
+    judged = (docs.join(stored(holders.join(found, "name", "left"), "repeated-words"), "name")
               .select("doc_id", "text", "places", (F.coalesce("doc_id", F.lit(last)) > F.col("first_id")).alias("later")))
     return map_rows(judged, cut, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string")
