@@ -178,6 +178,17 @@ def test_secrets_need_counterparts_when_weak(spark):
     assert clean[3] == "é [secret] then [secret] at [secret]" and clean[7] == "[secret]" and clean[0] is None and clean[4] == texts[4]
 
 
+def test_secrets_in_assigned_variables(spark):
+    # Made-up credentials for this test.
+    key, loose = "AKIA" + "QWERTY1234567890", "aB3" * 13 + "x"
+    text = f"AWS_ACCESS_KEY_ID={key}\nAWS_SECRET_ACCESS_KEY={loose}\nURL=https://x.example.com"
+    docs = spark.createDataFrame([(1, text), (2, f"AWS_SECRET_ACCESS_KEY={loose}")], "doc_id long, text string")
+    found = by_id(credentials.find_secrets(docs))
+    assert found[1].spans == "access:18:38,loose:61:101,endpoint:106:127" and found[2].spans == ""
+    clean = {r.doc_id: r.text for r in credentials.mask_secrets(docs).collect()}
+    assert clean[1] == "AWS_ACCESS_KEY_ID=[secret]\nAWS_SECRET_ACCESS_KEY=[secret]\nURL=[secret]"
+
+
 def test_personal_data_spans(spark):
     # Made-up personal data for this test.
     texts = [None, "", "mail é a.b@c.de_x@y.org, @z.com", "host 10.0.0.255 or 10.0.0.256 or 1.2.3.4.5.6.7.8", "card 4111 1111 1111 1111 1, 4111111111111111",
