@@ -8,7 +8,6 @@ the quality classifier and ``benchmark`` for decontamination.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trendwise.llm import credentials, decontamination, mixing, near_duplicates, quality
 from trendwise.llm.common import read_table, stored
@@ -20,9 +19,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group that shares four fifths of its five-word shingles."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].cast("long").eqNullSafe(kept["kept_id"]), "left_semi")
+    """One document, with the smallest id, of each group that shares four fifths of its five-word shingles."""
+    return near_duplicates.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -100,6 +100,19 @@ def test_near_duplicates_equal_brute_force(docs, rows):
             i: (r.n_shingles, r.component_id, r.kept) for i, r in found.items()}
 
 
+def test_near_duplicates_with_repeated_and_missing_ids(spark):
+    one, two, three = (" ".join(f"{c}{k}" for k in range(60)) for c in "abc")
+    rows = [(None, one, "s"), (None, one, "s"), (None, two, "s"), (7, two + " end", "s"), (7, three, "s"), (7, three, "s"),
+            (9, three + " end", "t"), (8, None, "t"), (8, None, "t")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = sorted((tuple(r) for r in near_duplicates.near_duplicates(docs).collect()), key=str)
+    assert found == sorted([(None, 56, None, True), (None, 56, None, False), (None, 56, None, True), (7, 57, None, False),
+                            (7, 56, 7, True), (7, 56, 7, False), (9, 57, 7, False), (8, 0, 8, True), (8, 0, 8, True)], key=str)
+    kept = near_duplicates.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[2], rows[4], rows[7], rows[8]], key=str)
+
+
 def test_token_counts_equal_best_segmentation(spark):
     scores = {"▁": -3.0, "a": -2.0, "b": -2.5, "ab": -2.2, "▁a": -2.1, "ba": -3.3, "aba": -4.0, "▁ab": -5.0}
     vocabulary = token_counts.Vocabulary(scores, -20.0)

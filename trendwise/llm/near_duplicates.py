@@ -83,8 +83,15 @@ def estimated_similarity(one: np.ndarray, others: np.ndarray, count: int, bits:
     return (equal - chance) / (1 - chance)
 
 
-def sketches(docs: DataFrame, cfg: NearDuplicates) -> DataFrame:
-    """Set size, set fingerprint and band keys of every document."""
+def numbered(docs: DataFrame) -> DataFrame:
+    """Rows with a number of their own, stored so that they keep it, and a hash of their content to break ties."""
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
+    return stored(docs.select(row.alias("row"), F.xxhash64(F.to_json(row)).alias("tie"),
+                              F.monotonically_increasing_id().alias("row_number")), "numbered")
+
+
+def sketches(rows: DataFrame, cfg: NearDuplicates) -> DataFrame:
+    """Set size, set fingerprint and band keys of every numbered row."""
     count = cfg.bands * cfg.rows
 
     def make(columns):
@@ -99,15 +106,17 @@ def sketches(docs: DataFrame, cfg: NearDuplicates) -> DataFrame:
             lowest = minima(s, count).reshape(cfg.bands, cfg.rows)
             weights = np.arange(1, 2 * cfg.rows, 2, dtype=np.uint64)
             bands.append(mix((lowest * weights).sum(axis=1) + np.arange(cfg.bands, dtype=np.uint64)).view(np.int64))
-        return {"doc_id": columns["doc_id"], "n_shingles": sizes, "f1": first, "f2": second, "bands": bands}
+        return {**{name: columns[name] for name in ("row_number", "doc_id", "tie")},
+                "n_shingles": sizes, "f1": first, "f2": second, "bands": bands}
 
-    return map_rows(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), make,
-                    "doc_id long, n_shingles long, f1 long, f2 long, bands array<long>")
+    return map_rows(rows.select("row_number", F.col("row.doc_id").cast("long").alias("doc_id"), "tie",
+                                F.col("row.text").cast("string").alias("text")), make,
+                    "row_number long, doc_id long, tie long, n_shingles long, f1 long, f2 long, bands array<long>")
 
 
-def confirmed_links(ids: list[int], texts: list[str], left: np.ndarray, right: np.ndarray,
+def confirmed_links(nodes: list[int], texts: list[str], left: np.ndarray, right: np.ndarray,
                     cfg: NearDuplicates) -> list[int]:
-    """Label documents by the smallest id they reach over links between left and right.
+    """Label documents by the smallest number they reach over links between left and right.
 
     Pairs are visited by falling estimate, and a pair whose ends are already
     connected needs no confirmation, so a group of n near copies takes about n
@@ -117,7 +126,7 @@ def confirmed_links(ids: list[int], texts: list[str], left: np.ndarray, right: n
     sets = shingle_sets(texts, cfg.words)
     count = cfg.bands * cfg.rows
     sketch = np.stack([np.frombuffer(pack(minima(s, count), cfg.bits), np.uint8).reshape(cfg.bits, -1) for s in sets])
-    label = np.arange(len(ids))                       # ids ascend, so the smallest index is the smallest id
+    label = np.arange(len(nodes))                     # nodes ascend, so the smallest index is the smallest node
 
     def join_linked(i: int, others: np.ndarray) -> None:
         for j in others[label[others] != label[i]]:
@@ -132,7 +141,7 @@ def confirmed_links(ids: list[int], texts: list[str], left: np.ndarray, right: n
                 low, high = sorted((label[i], label[j]))
                 label[label == high] = low
 
-    places = np.arange(len(ids))
+    places = np.arange(len(nodes))
     floor = cfg.percent / 100 - cfg.margin
     doubtful = []
     for i in np.flatnonzero(left):
@@ -144,7 +153,7 @@ def confirmed_links(ids: list[int], texts: list[str], left: np.ndarray, right: n
         doubtful.append((i, rest[label[rest] != label[i]].astype(np.int32)))
     for i, others in doubtful:
         join_linked(i, others)
-    return [ids[x] for x in label]
+    return [nodes[x] for x in label]
 
 
 def near_duplicates(docs: DataFrame, cfg: NearDuplicates = NearDuplicates()) -> DataFrame:
@@ -152,53 +161,70 @@ def near_duplicates(docs: DataFrame, cfg: NearDuplicates = NearDuplicates()) ->
 
     Returns ``doc_id, n_shingles, component_id, kept``: documents are linked
     when 100 * shared >= percent * united shingles, ``component_id`` is the
-    smallest id reachable over links, and ``kept`` marks that document. Null
-    and empty texts have no shingles and are linked with nothing. Rows that
-    repeat a doc_id get a row each. Null ids count as the lowest number.
+    smallest id reachable over links, and ``kept`` marks one row with that id
+    in each component. Null and empty texts have no shingles and are linked
+    with nothing. Every row is a document of its own, also where rows repeat a
+    doc_id or have none. Null ids count as the lowest.
+    """
+    return _grouped(numbered(docs.select("doc_id", "text")), cfg).drop("row_number")
+
+
+def drop_near_duplicates(docs: DataFrame, cfg: NearDuplicates = NearDuplicates()) -> DataFrame:
+    """The rows of ``docs`` that ``near_duplicates`` keeps, one of each component, with all columns."""
+    rows = numbered(docs)
+    kept = _grouped(rows, cfg).where("kept").select("row_number")
+    return rows.join(kept, "row_number", "left_semi").select(*(F.col(f"row.`{c}`").alias(c) for c in docs.columns))
+
+
+def _grouped(rows: DataFrame, cfg: NearDuplicates) -> DataFrame:
+    """Components of numbered rows, with their ``row_number``.
 
     Documents with equal sets are joined by their fingerprint first and
-    represented by the smallest id. Documents that share a band form candidate
-    groups. A group is dealt out in blocks of bounded size, and every pair of
-    blocks is one task, so neither a hot bucket nor a hot group meets in one
-    task and no pairs are written out.
+    represented by the row with the smallest id. Documents that share a band
+    form candidate groups. A group is dealt out in blocks of bounded size, and
+    every pair of blocks is one task, so neither a hot bucket nor a hot group
+    meets in one task and no pairs are written out.
     """
-    lowest = -(1 << 63)
-    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(lowest)).alias("doc_id"),
-                       F.col("text").cast("string").alias("text"))
-    all_sketches = stored(sketches(docs, cfg), "sketches")
+    all_sketches = stored(sketches(rows, cfg), "sketches")
     key = ["n_shingles", "f1", "f2"]
     classes = stored(all_sketches.where("n_shingles > 0").groupBy(*key)
-                     .agg(F.min(F.struct("doc_id", "bands")).alias("first")).select(*key, "first.*"), "classes")
-    firsts = classes.select("doc_id", F.explode("bands").alias("band"))
-    heads = firsts.groupBy("band").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).where("head < last")
-    together = firsts.join(heads, "band").select(F.col("doc_id").alias("a"), F.col("head").alias("b"))
-    groups = connected_components(together).withColumnRenamed("node", "doc_id")
-    groups = stored(groups.join(classes.select("doc_id", "n_shingles"), "doc_id"), "groups")
+                     .agg(F.min(F.struct("doc_id", "tie", F.col("row_number").alias("node"), "bands")).alias("first"))
+                     .select(*key, "first.*"), "classes")
+    firsts = classes.select("node", F.explode("bands").alias("band"))
+    heads = firsts.groupBy("band").agg(F.min("node").alias("head"), F.max("node").alias("last")).where("head < last")
+    together = firsts.join(heads, "band").select(F.col("node").alias("a"), F.col("head").alias("b"))
+    groups = connected_components(together)
+    groups = stored(groups.join(classes.select("node", "n_shingles"), "node"), "groups")
     blocks = groups.groupBy("component").agg(
         F.ceil(F.greatest(F.sum("n_shingles") * 8 / cfg.block_bytes, F.count("*") / cfg.block_rows))
         .cast("int").alias("blocks"))
     members = (groups.join(blocks, "component")
-               .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
-               .select("doc_id", "component", "block", "blocks"))
-    texts = members.join(docs, "doc_id").dropDuplicates(["doc_id"])
+               .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+               .select("node", "component", "block", "blocks"))
+    texts = members.join(rows.select(F.col("row_number").alias("node"), F.col("row.text").cast("string").alias("text")), "node")
     dealt = texts.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).select(
         "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-        "block", "doc_id", "text")
+        "block", "node", "text")
 
     def link(table: pa.Table) -> pa.Table:
-        table = table.sort_by("doc_id")
-        ids = table.column("doc_id").to_pylist()
+        table = table.sort_by("node")
+        nodes = table.column("node").to_pylist()
         block = table.column("block").to_numpy()
         i, j = table.column("i")[0].as_py(), table.column("j")[0].as_py()
-        labels = confirmed_links(ids, table.column("text").to_pylist(), block == i, block == j, cfg)
-        return pa.table({"a": pa.array(ids, pa.int64()), "b": pa.array(labels, pa.int64())})
+        labels = confirmed_links(nodes, table.column("text").to_pylist(), block == i, block == j, cfg)
+        return pa.table({"a": pa.array(nodes, pa.int64()), "b": pa.array(labels, pa.int64())})
 
     links = stored(dealt.groupBy("component", "i", "j").applyInArrow(link, "a long, b long"), "confirmed")
-    components = connected_components(links).withColumnRenamed("node", "first_id")
-    named = classes.select(*key, F.col("doc_id").alias("first_id")).join(components, "first_id", "left")
-    return (all_sketches.select("doc_id", *key).join(named, key, "left")
-            .select(F.when(F.col("doc_id") != lowest, F.col("doc_id")).alias("doc_id"), "n_shingles",
-                    F.coalesce("component", "first_id", "doc_id").alias("component"), F.col("doc_id").alias("own"))
-            .select("doc_id", "n_shingles",
-                    F.when(F.col("component") != lowest, F.col("component")).alias("component_id"),
-                    (F.col("own") == F.col("component")).alias("kept")))
+    components = stored(connected_components(links).join(classes.select("node", "doc_id", "tie"), "node"), "components")
+    # Stored, so that adaptive execution can split a large component in the join.
+    lowest = stored(components.groupBy("component").agg(F.min(F.struct("doc_id", "tie", "node")).alias("lowest"))
+                    .select("component", F.col("lowest.doc_id").alias("component_id"), F.col("lowest.node").alias("kept_row")),
+                    "lowest")
+    linked = components.select("node", "component").join(lowest, "component").drop("component")
+    named = classes.join(linked, "node", "left").select(
+        *key, F.when(F.col("kept_row").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        F.coalesce("kept_row", "node").alias("kept_row"))
+    return all_sketches.select("row_number", "doc_id", *key).join(named, key, "left").select(
+        "row_number", "doc_id", "n_shingles",
+        F.when(F.col("kept_row").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        F.coalesce(F.col("kept_row") == F.col("row_number"), F.lit(True)).alias("kept"))
