@@ -212,6 +212,14 @@ def test_personal_data_spans(spark):
     assert found[6].scores == [1.0] and all(found[i].spans == "" for i in (0, 1, 7, 8, 9))
 
 
+def test_account_numbers_among_capitals_and_digits():
+    # Specimen account numbers in sentences made up for this test.
+    british, german, norse = "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", "NO93 8601 1117 947"
+    for text, expected in ((f"{british} EUR 500", [british]), (f"{german} BIC COBADEFFXXX", [german]), (f"{norse} {norse} OK", [norse] * 2),
+                           (f"REF AB12 {german} {british}", [german, british]), (f"{german[:-1]}1 EUR 500", []), (f"{german}0 EUR", [])):
+        assert [text[a:b] for a, b, kind, _ in personal_data.find_spans(text) if kind == "iban"] == expected
+
+
 def test_source_mix_meets_targets(spark):
     rng = random.Random(4)
     rows = [(i, " ".join("w" * rng.randint(1, 3) for _ in range(int(rng.lognormvariate(3, 1)))), s)

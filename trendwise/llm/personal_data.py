@@ -18,6 +18,12 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+# Characters of an account number by country, spaces left out.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 NOT_DIGIT = re.compile(r"[^0-9]+")
 # Words that announce personal data, by kind.
 CONTEXT = {
@@ -57,11 +63,30 @@ def _emails(text: str):
         at = following
 
 
+def _accounts(text: str):
+    """International account numbers, without the capitals and digits that may follow them.
+
+    A match is shortened word by word until it has its country's length and
+    passes the checksum; countries without a known length need the checksum
+    alone. The search goes on behind a number found, or else inside the match.
+    """
+    m = IBAN.search(text)
+    while m:
+        account = m[0]
+        while account:
+            size = len(account) - account.count(" ")
+            if size >= 15 and size == IBAN_LENGTHS.get(account[:2], size) and mod_97(account):
+                yield m.start(), m.start() + len(account)
+                break
+            account = account.rpartition(" ")[0]
+        m = IBAN.search(text, m.start() + (len(account) or 1))
+
+
 def find_spans(text: str) -> list[tuple[int, int, str, float]]:
     """Start, end, kind and score of each confirmed span, ordered by start, then by kind as listed.
 
     Matches of one kind do not overlap. A match that fails its check is dropped
-    and not tried again from a later start. The score is 0.5, plus 0.3 for a
+    and, account numbers aside, not tried again from a later start. The score is 0.5, plus 0.3 for a
     passed checksum, plus 0.2 for a context word shortly before the span.
     """
     found = [(a, b, "email", 0.5) for a, b in _emails(text)]
@@ -76,9 +101,7 @@ def find_spans(text: str) -> list[tuple[int, int, str, float]]:
     for m in PHONE.finditer(text):
         if 10 <= len(NOT_DIGIT.sub("", m[0])) <= 15:
             found.append((m.start(), m.end(), "phone", 0.5))
-    for m in IBAN.finditer(text):
-        if mod_97(m[0]):
-            found.append((m.start(), m.end(), "iban", 0.8))
+    found += [(a, b, "iban", 0.8) for a, b in _accounts(text)]
     found.sort(key=lambda s: (s[0], KINDS.index(s[2])))
     return [(a, b, kind, round(score + 0.2 * any(w in text[max(0, a - BEFORE):a].lower() for w in CONTEXT[kind]), 1))
             for a, b, kind, score in found]
