@@ -251,6 +251,18 @@ def test_source_mix_meets_targets(spark):
     assert mixing.take_mix(docs).count() > 0
 
 
+def test_equal_rows_are_spread_over_blocks(spark):
+    rows = [(None, "same words here", "a")] * 3000 + [(k, f"other {k}", "b") for k in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    ties, mixes = [], []
+    for parts in (3, 7):
+        dealt = docs.repartition(parts)
+        units = dealt.selectExpr("source", "xxhash64(doc_id, text) tie", "monotonically_increasing_id() row_number")
+        ties.append(sorted(r.tie for r in mixing.with_own_ties(units).collect()))
+        mixes.append(sorted(map(str, mixing.mix_sources(dealt, block=16).collect())))
+    assert len(set(ties[0])) == len(rows) and ties[0] == ties[1] and mixes[0] == mixes[1]
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     for operator in (byte_repeats.remove_repeated_bytes, word_repeats.remove_repeated_words, near_duplicates.near_duplicates,

@@ -79,6 +79,25 @@ def _round_block(seed: int):
     return lambda units: F.aggregate(units, start, step)
 
 
+def with_own_ties(units: DataFrame) -> DataFrame:
+    """Number the rows of a source that share a tie, and give all but the first a tie of their own.
+
+    So any number of equal rows is spread over blocks. The numbers count on
+    from one stored partition to the next, so no task meets all rows of a tie,
+    and they run from 0 without gaps, so the ties do not depend on partitions.
+    """
+    units = (units.withColumn("same", F.xxhash64("source", "tie"))
+             .withColumn("partition", F.shiftright("row_number", 33)))      # the upper bits of the number
+    earlier = Window.partitionBy("same").orderBy("partition").rowsBetween(Window.unboundedPreceding, -1)
+    before = units.groupBy("same", "partition").agg(F.count("*").alias("n")).select(
+        "same", "partition", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    here = F.row_number().over(Window.partitionBy("same", "partition").orderBy("row_number"))
+    return (units.withColumn("here", here).join(before, ["same", "partition"])
+            .withColumn("turn", F.col("before") + F.col("here") - 1)
+            .withColumn("tie", F.when(F.col("turn") > 0, F.xxhash64("tie", "turn")).otherwise(F.col("tie")))
+            .drop("same", "partition", "here", "before", "turn"))
+
+
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: float = 3, block: int = 256,
                 seed: int = 7) -> DataFrame:
     """Whole copies of each document such that the sources meet their target weights.
@@ -112,9 +131,10 @@ def _copies(docs: DataFrame, weights, most, block, seed, kept) -> DataFrame:
     targets = stored(source_targets(sources, weights, most), "targets")
     share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     targets = targets.withColumn("whole", F.floor(share).cast("int")).withColumn("p", share - F.floor(share))
-    open_units = (sized.where("size > 0").select("source", "size", "row_number", "tie")
+    open_units = (with_own_ties(sized.where("size > 0").select("source", "size", "row_number", "tie"))
                   .join(targets.where("p > 0").select(F.col("source").alias("s"), "p"), F.col("source").eqNullSafe(F.col("s")))
                   .select("source", "size", "row_number", "p", "tie"))
+    open_units = stored(open_units, "open")
     settled = []
     level = 0
     while True:
