@@ -10,12 +10,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trendwise.llm import (byte_repeats, credentials, decontamination, embeddings, mixing, near_duplicates, personal_data, quality,
-                           token_counts, word_repeats)
+from trendwise.llm import (byte_repeats, credentials, decontamination, embeddings, mixing, near_duplicates, pair_merging,
+                           personal_data, quality, ranked_search, token_counts, whitening, word_repeats)
 from trendwise.llm.common import read_table
 
 VOCABULARY = "piece_bpe_32k.model"
+PAIR_VOCABULARY = "word_bpe_49k.json"
 
 
 def token_counts_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,3 +69,25 @@ def near_embeddings_query(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_query(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document."""
     return personal_data.find_personal_data(read_table(spark, folder, "documents"))
+
+
+def token_ids_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of every document's byte-pair token ids, and digest of the text they decode to."""
+    vocabulary = pair_merging.load_pair_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], PAIR_VOCABULARY))
+    encoded = pair_merging.encode_texts(read_table(spark, folder, "documents"), vocabulary)
+    return pair_merging.decode_ids(encoded, vocabulary).select(
+        "doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def whitened_embeddings_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's whitened coordinates along the four leading components, one row each."""
+    whitened = whitening.whiten(read_table(spark, folder, "embeddings"))
+    return (whitened.select("*", F.posexplode("whitened").alias("at", "value"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", F.col("value").alias("whitened"),
+                    F.element_at("explained", F.col("at") + 1).alias("explained"), "identity_error"))
+
+
+def ranked_search_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    return ranked_search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
