@@ -138,7 +138,7 @@ class PairVocabulary:
     normalizer: object
     pre_tokenizer: object
     decoder: object
-    remembered: int = 16_000_000
+    remembered: int = 5_000_000
     words: dict[str, bytes] = field(default_factory=dict)       # by word as the vocabulary splits it
     runs: dict[str, bytes] = field(default_factory=dict)        # by run of characters between white space
     held: int = 0
