@@ -185,9 +185,9 @@ def test_language_guess_ties_and_case(spark):
 
 
 def test_normal_form(spark):
-    df = spark.createDataFrame([(" #Foo\t Bar ",), ("#",), ("  ",), ("ÉCOLE",)], "keyword string")
+    df = spark.createDataFrame([(" #Foo\t Bar ",), ("#",), ("  ",), ("ÉCOLE",), ("##tag",), (" # tag ",), ("# #",), ("a #b",)], "keyword string")
     out = {r.keyword: r.normalized_keyword for r in extract.normalize_keywords(df).collect()}
-    assert out == {" #Foo\t Bar ": "foo bar", "ÉCOLE": "école"}
+    assert out == {" #Foo\t Bar ": "foo bar", "ÉCOLE": "école", "##tag": "tag", " # tag ": "tag", "a #b": "a #b"}
 
 
 def _message(value, key=b"k", offset=0):
@@ -206,7 +206,10 @@ MESSAGE_CASES = [
     (b'{"uri": "a", "author_did": "d", "created_at": "2024-01-01T00:00:00Z", "mentions": "x"}', "bad_type"),
     (b'{"uri": "a", "author_did": "d", "created_at": "yesterday"}', "bad_time"),
     (b'{"uri": "a", "author_did": "d", "created_at": "2024-01-01T00:00:00"}', "bad_time"),
+    (b'{"uri": "a", "author_did": "d", "created_at": "2024-01-01T00:00:00Z", "mentions": ["x", null]}', "bad_type"),
+    (b'{"uri": "a", "author_did": "d", "created_at": "2024-01-01T00:00:00Z", "hashtags": [null]}', "bad_type"),
     (b'{"uri": "a", "author_did": "d", "created_at": "2024-01-01T02:00:00.5+02:00", "x": 1}', None),
+    (b'{"uri": "a", "author_did": "d", "created_at": "2024-01-01T00:00:00.5Z", "x": {"y": 1, "y": 2}}', None),
 ]
 
 
@@ -220,6 +223,13 @@ def test_message_decoding(spark, value, reason):
         assert row.mentions == [] and row.text is None
 
 
+@pytest.mark.parametrize("written", ["2024-01-01T00:00Z", "2024-01-01T02:00:00+0200", "2023-12-31T22:00-02"])
+def test_message_times_without_seconds_or_colon(spark, written):
+    body = f'{{"uri": "a", "author_did": "d", "created_at": "{written}"}}'
+    row = messages.decode_posts(spark.createDataFrame([_message(body.encode())], schemas.MESSAGE_SCHEMA)).first()
+    assert row.reason is None and _naive(row.created_at) == datetime(2024, 1, 1)
+
+
 def test_published_posts_parse_back_exactly(spark):
     # Made-up posts with awkward text and microsecond times.
     rows = [("u1", "a", "tab\there \"q\" ünï 😀\u0000", t(0, 0, 0, 1), None, None, [], ["x"]),

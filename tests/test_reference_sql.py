@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_matches
-from trendwise.plans import catalog, reference_sql
+from trendwise.plans import catalog, insights, reference_sql
 from trendwise.streaming import replay
 
 # (job, reference SQL constant); jobs whose result can be stated in SQL.
@@ -61,6 +61,8 @@ PAIRS = [
     (catalog.detect_trends_by_language_job, "DETECT_TRENDS_BY_LANGUAGE"),
     (replay.stream_trend_alerts_job, "DETECT_TRENDS"),
     (replay.stream_consume_posts_job, "CONSUME_POSTS"),
+    (insights.trend_episodes_job, "TREND_EPISODES"),
+    (insights.service_outages_job, "SERVICE_OUTAGES"),
 ]
 
 

@@ -71,12 +71,13 @@ def trim_ws(c) -> Column:
 def normal_form(c) -> Column:
     """Matching form of a keyword spelling.
 
-    Trim, drop one leading '#', lower-case, and collapse each run of white
-    space to one space. No stemming, accent folding or Unicode normalisation.
+    Drop every '#' and white space in front and white space at the end,
+    lower-case, and collapse each run of white space to one space, so that
+    normalising twice changes nothing. No stemming, accent folding or Unicode
+    normalisation.
     """
-    trimmed = trim_ws(c)
-    unhashed = F.regexp_replace(trimmed, "^#", "")
-    return F.regexp_replace(F.lower(unhashed), f"{WS}+", " ")
+    bare = F.regexp_replace(col_of(c), f"^(?:#|{WS})+|{WS}+$", "")
+    return F.regexp_replace(F.lower(bare), f"{WS}+", " ")
 
 
 def handle_form(c) -> Column:

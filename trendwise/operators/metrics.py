@@ -116,13 +116,16 @@ def latest_at_instants(samples: DataFrame, step_us: int, lookback_us: int = micr
     return latest.select("as_of", *series, "_s.ts", "_s.value")
 
 
+def monitored_up(samples: DataFrame, job_regex: str = HEALTH_JOBS) -> DataFrame:
+    """``up`` samples of the monitored services, without staleness markers."""
+    return samples.where((F.col("metric") == "up") & F.col("job").rlike(f"^(?:{job_regex})$") & ~F.isnan("value"))
+
+
 def service_health(samples: DataFrame, job_regex: str = HEALTH_JOBS,
                    start: datetime = FEED_COVERAGE[0], end: datetime = FEED_COVERAGE[1],
                    step_us: int = HOUR_US) -> DataFrame:
     """Latest ``up`` value per monitored series at each instant; red below 1, else green."""
-    up = samples.where((F.col("metric") == "up") & F.col("job").rlike(f"^(?:{job_regex})$")
-                       & ~F.isnan("value"))
-    latest = latest_at_instants(up, step_us, start=start, end=end)
+    latest = latest_at_instants(monitored_up(samples, job_regex), step_us, start=start, end=end)
     status = F.when(F.col("value") < 1, F.lit("red")).otherwise(F.lit("green"))
     return latest.select("as_of", "job", "instance", "ts", "value", status.alias("status"))
 

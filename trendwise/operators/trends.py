@@ -147,6 +147,18 @@ def post_keywords(occ: DataFrame, cfg: TrendConfig, keys: tuple[str, ...] = (KEY
                  F.min("created_at").alias("created_at")))
 
 
+def trend_candidates(posts: DataFrame, cfg: TrendConfig, keys: tuple[str, ...] = (KEY,)) -> DataFrame:
+    """Scored windows and keywords that pass all thresholds, from :func:`post_keywords`.
+
+    Authors are counted only where the counts pass.
+    """
+    sc = changes_from_panes(posts.groupBy("_pane", *keys).agg(F.sum("_n").alias("_n")), cfg, keys)
+    sc = sc.withColumn("growth_rate", growth_expr()).withColumn("confidence_score", confidence_expr())
+    candidates = sc.where(passes_counts(cfg))
+    authors = candidate_authors(posts, candidates, cfg, keys)
+    return candidates.join(authors, ["_w", *keys]).where(F.col("unique_authors") >= cfg.min_authors)
+
+
 def detect_trends(occ: DataFrame, cfg: TrendConfig, group: tuple[str, ...] = (),
                   materialize: bool = True) -> DataFrame:
     """Ranked trend alerts from keyword occurrences (see :func:`detect_trends_with_posts`)."""
@@ -169,13 +181,7 @@ def detect_trends_with_posts(occ: DataFrame, cfg: TrendConfig, group: tuple[str,
     posts = post_keywords(occ, cfg, keys)
     if materialize:
         posts = posts.checkpoint(eager=True)
-    sc = changes_from_panes(posts.groupBy("_pane", *keys).agg(F.sum("_n").alias("_n")), cfg, keys)
-    sc = sc.withColumn("growth_rate", growth_expr()).withColumn("confidence_score", confidence_expr())
-    candidates = sc.where(passes_counts(cfg))
-    authors = candidate_authors(posts, candidates, cfg, keys)
-    with_authors = candidates.join(authors, ["_w", *keys]).where(
-        F.col("unique_authors") >= cfg.min_authors)
-    ranked = rank_within(with_authors, cfg, [*group, "_w"])
+    ranked = rank_within(trend_candidates(posts, cfg, keys), cfg, [*group, "_w"])
     bound = alert_bound(cfg) if not group else None
     samples = sample_posts(posts, ranked.select("window_start", "window_end", *keys), cfg,
                            keys, broadcast_bound=bound)

@@ -27,12 +27,12 @@ from trendwise.operators.quality import (
 from trendwise.plans.inputs import Inputs
 from trendwise.plans.services import (
     feed_producer, language_accuracy, top_hashtags_daily, top_mentions_daily, trend_processor)
-from trendwise.session import apply_runtime_defaults, work_path
+from trendwise.session import apply_runtime_defaults, stored, work_path
 from trendwise.sources.lake import (
     newest_window, partition_summary, read_lake, read_posts_range, read_snapshot,
     replace_alerts, replace_snapshot, write_alerts, write_counts, write_posts)
 from trendwise.sources.messages import (
-    as_messages, consume_rejects, dedupe_messages, publish_alerts, publish_posts,
+    as_messages, consume_posts, consume_rejects, dedupe_messages, publish_alerts, publish_posts,
     split_messages, write_messages)
 from trendwise.sources.tables import ingest_posts, table_path
 
@@ -40,18 +40,11 @@ SLIDING = TrendConfig()  # 10 minutes sliding by 5, no coverage limit
 HOURLY = TrendConfig(size=SLIDING.size * 6, slide=SLIDING.size * 6)
 
 
-def _written(df: DataFrame, name: str) -> DataFrame:
-    """Store a job's output in a fresh folder of the shared root and return what was stored."""
-    path = work_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _stored_by_rule(checked: tuple[DataFrame, DataFrame, DataFrame], name: str) -> DataFrame:
     """Store valid rows and rejects apart; return both, the latter with the rule they broke."""
     _, valid, rejects = checked
-    valid = _written(valid, f"{name}-valid").withColumn("violation", F.lit(None).cast("string"))
-    return valid.unionByName(_written(rejects, f"{name}-rejects"))
+    valid = stored(valid, f"{name}-valid").withColumn("violation", F.lit(None).cast("string"))
+    return valid.unionByName(stored(rejects, f"{name}-rejects"))
 
 
 # --- posts -----------------------------------------------------------------
@@ -74,7 +67,7 @@ def dedupe_posts_job(spark: SparkSession, base: str) -> DataFrame:
 
 def quarantine_bad_clocks_job(spark: SparkSession, base: str) -> DataFrame:
     """Feed rows whose event time is missing or ahead of arrival, with the reason."""
-    return _written(post_ops.quarantine_bad_clocks(Inputs(spark, base).feed), "quarantined-posts")
+    return stored(post_ops.quarantine_bad_clocks(Inputs(spark, base).feed), "quarantined-posts")
 
 
 # --- extraction ------------------------------------------------------------
@@ -119,7 +112,7 @@ def normalize_keywords_job(spark: SparkSession, base: str) -> DataFrame:
 
 def enrich_posts_job(spark: SparkSession, base: str) -> DataFrame:
     """Complete post records: deduplicated, conformed, hashtags, mentions and language filled."""
-    return _written(Inputs(spark, base).enriched, "enriched-posts")
+    return stored(Inputs(spark, base).enriched, "enriched-posts")
 
 
 # --- windows and scores ----------------------------------------------------
@@ -311,8 +304,8 @@ def reconcile_archived_counts_job(spark: SparkSession, base: str) -> DataFrame:
 def consume_posts_job(spark: SparkSession, base: str) -> DataFrame:
     """Post rows decoded from the topic dump, with partition and offset."""
     posts, rejects = split_messages(Inputs(spark, base).table("post_messages"))
-    _written(rejects, "message-rejects")
-    return _written(posts, "consumed-posts")
+    stored(rejects, "message-rejects")
+    return stored(posts, "consumed-posts")
 
 
 def consume_rejects_job(spark: SparkSession, base: str) -> DataFrame:
@@ -425,7 +418,7 @@ def backfill_trends(spark: SparkSession, posts_lake: str, alerts_lake: str, topi
     alerts = trends.detect_trends(occ, cfg.with_(coverage=(start, end)))
     alerts = alerts.checkpoint(eager=True)
     replace_alerts(spark, alerts, alerts_lake, start, end, cfg.size)
-    write_messages(publish_alerts(alerts), topic_path)
+    write_messages(publish_alerts(alerts), topic_path, append=True)
     return alerts
 
 

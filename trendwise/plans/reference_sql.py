@@ -292,7 +292,7 @@ WHERE a.ok AND b.ok
 NORMALIZE_KEYWORDS = f"""
 SELECT keyword, nk AS normalized_keyword FROM (
   SELECT DISTINCT keyword,
-         regexp_replace({_jlower(f"regexp_replace(regexp_replace(keyword, '^{_WS}+|{_WS}+$', '', 'g'), '^#', '')")},
+         regexp_replace({_jlower(f"regexp_replace(keyword, '^(#|{_WS})+|{_WS}+$', '', 'g')")},
                         '{_WS}+', ' ', 'g') AS nk
   FROM count_records WHERE keyword IS NOT NULL)
 WHERE length(nk) > 0
@@ -715,3 +715,27 @@ SELECT t.lang, t.normalized_keyword AS keyword, t.c AS frequency, t.growth AS gr
        s.sample_posts, t.ua AS unique_authors, t.rnk AS rank
 FROM top t JOIN samples s USING (lang, ws, normalized_keyword)
 """)
+
+# Windows in order of their start; one that starts after all earlier ones have ended opens an episode.
+TREND_EPISODES = f"""
+WITH a AS (SELECT keyword, window_start AS s, window_end AS e, max(frequency) AS f, min(rank) AS r
+           FROM alert_records WHERE {_ALERT_RULE} IS NULL GROUP BY ALL),
+  o AS (SELECT *, coalesce(s > max(e) OVER (PARTITION BY keyword ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+                           true) AS opens FROM a),
+  n AS (SELECT *, sum(opens::INT) OVER (PARTITION BY keyword ORDER BY s, e) AS episode FROM o)
+SELECT keyword, min(s) AS started_at, max(e) AS ended_at, count(*) AS windows, max(f) AS peak_frequency,
+       arg_min(s, (-f, s)) AS peak_start, min(r) AS best_rank
+FROM n GROUP BY keyword, episode
+"""
+
+# A run of failures is told by the number of good samples before it.
+SERVICE_OUTAGES = f"""
+WITH s AS ({_CLEAN} AND metric = 'up'
+           AND regexp_full_match(job, 'kafka|flink.*|redis|minio|feed-producer|trend-processor')),
+  u AS (SELECT DISTINCT job, instance, ts, value FROM s),
+  g AS (SELECT *, lead(ts) OVER w AS next_ts, sum((value >= 1)::INT) OVER w AS good FROM u
+        WINDOW w AS (PARTITION BY job, instance ORDER BY ts)),
+  r AS (SELECT job, instance, min(ts) AS down_at, last(next_ts ORDER BY ts) AS up_at, count(*) AS failed_scrapes
+        FROM g WHERE value < 1 GROUP BY job, instance, good)
+SELECT *, (epoch_us(up_at) - epoch_us(down_at)) / 1000000.0 AS seconds FROM r
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every trendwise job relies on: UTC event time, adaptive execution
 # (runtime coalescing, skew-join splitting, broadcast conversion by measured
@@ -46,6 +46,8 @@ def apply_runtime_defaults(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    # An unknown field of a message may hold an object that repeats a key.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Totals over a stream's run are summed from its progress reports, so all are kept.
     spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "1000000")
     spark.conf.set("spark.sql.streaming.stateStore.providerClass",
@@ -76,3 +78,33 @@ def shared_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, never reused path under the shared root for one run's output."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Store a result in a fresh folder of the shared root and return what was stored."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class Steps:
+    """The state of an iterative job: every step is stored before the next one reads it.
+
+    That keeps the lineage short and lets a job survive lost executors. The
+    table of the step before last is removed, so disk use does not grow with
+    the number of steps.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.name = name
+        self.made: list[str] = []
+
+    def store(self, df: DataFrame) -> DataFrame:
+        path = work_path(self.spark, self.name)
+        df.write.parquet(path)
+        self.made.append(path)
+        if len(self.made) > 2:
+            old = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.made.pop(0))
+            old.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
+        return self.spark.read.schema(df.schema).parquet(path)

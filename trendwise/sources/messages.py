@@ -18,8 +18,8 @@ from trendwise.operators.posts import empty_list
 STRING_FIELDS = ["uri", "author_did", "text", "created_at", "language", "reply_to"]
 LIST_FIELDS = ["mentions", "hashtags"]
 REQUIRED = ["uri", "author_did", "created_at"]
-# ISO 8601 with a zone offset ('Z' or +hh:mm), fraction optional.
-ISO_WITH_ZONE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+# ISO 8601 with a zone offset ('Z', +hh:mm, +hhmm or +hh); seconds and their fraction are optional.
+ISO_WITH_ZONE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)$"
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 
@@ -62,9 +62,11 @@ def decode_posts(messages: DataFrame) -> DataFrame:
         bad_type = wrong if bad_type is None else (bad_type | wrong)
     for name in LIST_FIELDS:
         wrong = kinds[name].isNotNull() & ~kinds[name].isin("ARRAY<STRING>", "ARRAY<VOID>", "VOID")
-        bad_type = bad_type | wrong
+        holds_null = F.exists(F.try_variant_get(v, f"$.{name}", "array<string>"), lambda x: x.isNull())
+        bad_type = bad_type | wrong | F.coalesce(holds_null, F.lit(False))
     created_text = F.try_variant_get(v, "$.created_at", "string")
-    created = F.when(created_text.rlike(ISO_WITH_ZONE), created_text.try_cast("timestamp"))
+    with_seconds = F.regexp_replace(created_text, "^(.{16})([Z+-])", "$1:00$2")
+    created = F.when(created_text.rlike(ISO_WITH_ZONE), with_seconds.try_cast("timestamp"))
     staged = staged.withColumn("_created", created)
     reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
               .when(~F.col("_valid"), F.lit("bad_encoding"))
@@ -150,6 +152,10 @@ def as_messages(published: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("offset"))
 
 
-def write_messages(published: DataFrame, path: str) -> None:
-    """Append (key, value) messages to a folder of JSON lines, the file stand-in for a topic."""
-    published.write.mode("append").json(path)
+def write_messages(published: DataFrame, path: str, append: bool = False) -> None:
+    """Write (key, value) messages to a folder of JSON lines, the file stand-in for a topic.
+
+    A run writes its whole output, so that repeating it publishes the same set;
+    with ``append`` the messages follow those already there.
+    """
+    published.write.mode("append" if append else "overwrite").json(path)

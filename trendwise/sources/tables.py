@@ -45,11 +45,12 @@ def ingest_posts(spark: SparkSession, path: str, fmt: str = "parquet",
 
     Works for Parquet and JSON lines alike; the result has the eight post
     columns followed by ``seq`` and ``ingested_at``. Text is never trimmed
-    or re-encoded. A column of another type than declared fails the load.
+    or re-encoded. A column of another type than declared, in any file, fails
+    the load.
     """
     if fmt == "parquet" and not streaming:
         declared = {f.name: f.dataType for f in schemas.FEED_SCHEMA}
-        wrong = [f.name for f in spark.read.options(**options).parquet(path).schema
+        wrong = [f.name for f in spark.read.options(**{"mergeSchema": "true", **options}).parquet(path).schema
                  if f.name in declared and not _same_type(f.dataType, declared[f.name])]
         if wrong:
             raise TypeError(f"columns of another type than declared: {', '.join(wrong)}")
