@@ -13,6 +13,7 @@ from trendwise import schemas
 from trendwise.config import TrendConfig
 from trendwise.streaming import feed as sf
 from trendwise.streaming import jobs
+from trendwise.streaming.service_metrics import read_records, service_totals
 
 UTC = timezone.utc
 
@@ -70,7 +71,7 @@ def test_replay_counts_windows_and_drops_late_row(spark):
     q = _changes_query(spark, landing, os.path.join(root, "out"), os.path.join(root, "ckpt"))
     got = _result(spark, os.path.join(root, "out"))
     assert {k: v for k, v in got.items() if k <= 50} == EXPECTED
-    assert sf.dropped_by_watermark(q) == 1
+    assert sum(sf.dropped_by_watermark(q).values()) == 1
 
 
 def test_restart_neither_loses_nor_repeats(spark):
@@ -154,3 +155,55 @@ def test_first_arrival_of_each_post_is_kept(spark, odd):
     kept = replay.stream_dedupe_posts_job(spark, odd)
     assert expected.count() > 1000
     assert expected.join(kept, ["uri", "ingested_at", "seq"], "left_anti").count() == 0
+
+
+def _feed_stream(spark, landing):
+    return (spark.readStream.schema(schemas.FEED_SCHEMA).option("maxFilesPerTrigger", 1)
+            .option("recursiveFileLookup", "true").parquet(landing))
+
+
+def test_services_record_every_row_once_across_restarts(spark):
+    """The producer stops, goes on, and runs its last micro-batch again after a lost commit."""
+    root = tempfile.mkdtemp(prefix="metrics-")
+    landing, out, ckpt = (os.path.join(root, d) for d in ("landing", "out", "ckpt"))
+    _land(spark, landing, BATCHES[:3])
+    sf.run_to_end(jobs.producer_stream(_feed_stream(spark, landing), out, ckpt))
+    _land(spark, landing, BATCHES[3:], seq0=3)
+    sf.run_to_end(jobs.producer_stream(_feed_stream(spark, landing), out, ckpt))
+    expected = sum(map(len, BATCHES))
+    commits = os.path.join(ckpt, "commits")
+    for attempt in range(2):
+        totals = service_totals(read_records(spark, out)).collect()
+        assert [(r.stage, r["items"], r.observations) for r in totals] == [("post_processing", expected, len(BATCHES))]
+        assert totals[0].seconds > 0
+        keys = [r.key for r in spark.read.json(f"{out}/post-topic/batch=*").collect()]
+        assert sorted(keys) == sorted({u for b in BATCHES for u, _, _ in b} - {"late"})
+        if not attempt:
+            last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+            for name in (str(last), f".{last}.crc"):
+                if os.path.exists(os.path.join(commits, name)):
+                    os.remove(os.path.join(commits, name))
+            sf.run_to_end(jobs.producer_stream(_feed_stream(spark, landing), out, ckpt))
+
+
+def test_recorded_alerts_equal_stored_ones(spark, sf001):
+    root = tempfile.mkdtemp(prefix="alert-metrics-")
+    cfg = TrendConfig(min_frequency=1, min_authors=1, min_growth=0.0, min_confidence=0.0)
+    landing = os.path.join(root, "landing")
+    _land(spark, landing, BATCHES)
+    sf.run_to_end(jobs.trend_alerts_stream(_feed_stream(spark, landing), [], cfg, f"{root}/out", f"{root}/ckpt"))
+    total = service_totals(read_records(spark, f"{root}/out")).first()
+    assert total.stage == "trend_processing" and total["items"] == spark.read.parquet(f"{root}/out/lake").count() > 0
+
+
+def test_dropped_rows_are_counted_across_restarts(spark):
+    root = tempfile.mkdtemp(prefix="dropped-")
+    landing, out, ckpt = (os.path.join(root, d) for d in ("landing", "out", "ckpt"))
+    _land(spark, landing, BATCHES)
+    totals = []
+    for more in ([], [("later", 9, 3)], []):
+        if more:
+            _land(spark, landing, [more], seq0=50)
+        query = jobs.dedupe_stream(_feed_stream(spark, landing), out, ckpt)
+        totals.append(sf.count_dropped(query, spark, f"{root}/dropped", every=1))
+    assert totals == [1, 2, 2]

@@ -50,6 +50,13 @@ def feed_producer(spark: SparkSession, feed_path: str, handles: DataFrame, stopw
     return spark.read.schema("key string, value string").json(f"{out}/post-topic")
 
 
+def choose_decoded(decoded: DataFrame) -> DataFrame:
+    """One decoded post per uri (see :func:`decoded_posts`)."""
+    order = [F.col("created_at"), F.col("author_did"), F.col("text").isNull(), F.col("text"),
+             F.col("partition"), F.col("offset")]
+    return post_ops.choose_one(decoded, "uri", order)
+
+
 def decoded_posts(messages_df: DataFrame, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
     """(one post per uri, rejects) from a post topic dump.
 
@@ -59,9 +66,7 @@ def decoded_posts(messages_df: DataFrame, materialize: bool = False) -> tuple[Da
     the JSON again.
     """
     decoded, rejects = messages.split_messages(messages_df, materialize)
-    order = [F.col("created_at"), F.col("author_did"), F.col("text").isNull(), F.col("text"),
-             F.col("partition"), F.col("offset")]
-    return post_ops.choose_one(decoded, "uri", order), rejects
+    return choose_decoded(decoded), rejects
 
 
 def trend_processor(spark: SparkSession, messages_df: DataFrame, stopwords: DataFrame, out: str,

@@ -48,8 +48,6 @@ def apply_runtime_defaults(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     # An unknown field of a message may hold an object that repeats a key.
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Totals over a stream's run are summed from its progress reports, so all are kept.
-    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "1000000")
     spark.conf.set("spark.sql.streaming.stateStore.providerClass",
                    SESSION_DEFAULTS["spark.sql.streaming.stateStore.providerClass"])
 

@@ -61,19 +61,33 @@ def first_arrivals(rows: DataFrame, arrival: list[str], watermark: str = WATERMA
 
     Between micro-batches the deduplication state decides. It takes the rows of
     one micro-batch in any order, so each batch is first reduced to the earliest
-    row of every uri; a task holds its share of one micro-batch for that. State
+    row of every uri. Copies are dropped as they are read, before and after the
+    shuffle, so a flood of copies of one post neither travels nor piles up. State
     for a uri is dropped once the watermark passes its event time by the delay.
     """
-    def earliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = list(batches)
-        if not held:
-            return
-        table = pa.Table.from_batches(held).sort_by([(c, "ascending") for c in arrival])
+    def first_rows(table: pa.Table) -> pa.Table:
+        table = table.sort_by([(c, "ascending") for c in arrival])
         places = pa.table({"uri": table["uri"], "place": pa.array(range(table.num_rows), pa.int64())})
-        first = places.group_by("uri").aggregate([("place", "min")])["place_min"]
-        yield from table.take(first).to_batches(max_chunksize=10_000)
+        return table.take(places.group_by("uri").aggregate([("place", "min")])["place_min"])
 
-    return (rows.repartition("uri").mapInArrow(earliest, rows.schema)
+    def earliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept, new, size = None, [], 0
+        for batch in batches:
+            new.append(batch)
+            size += batch.num_rows
+            if size > max(50_000, kept.num_rows if kept else 0):
+                kept = first_rows(pa.concat_tables([*([kept] if kept else []), pa.Table.from_batches(new)]))
+                new, size = [], 0
+        if kept or new:
+            rest = [pa.Table.from_batches(new)] if new else []
+            yield from first_rows(pa.concat_tables([*([kept] if kept else []), *rest])).to_batches(max_chunksize=10_000)
+
+    def each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield from first_rows(pa.Table.from_batches([batch])).to_batches()
+
+    return (rows.mapInArrow(each_batch, rows.schema).repartition("uri").mapInArrow(earliest, rows.schema)
             .withWatermark("created_at", watermark).dropDuplicatesWithinWatermark(["uri"]))
 
 
@@ -94,16 +108,28 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped as too late, over all its batches."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else \
-                progress.stateOperators:
-            value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else \
-                op.numRowsDroppedByWatermark
-            total += int(value or 0)
-    return total
+def dropped_by_watermark(query: StreamingQuery) -> dict[int, int]:
+    """Rows the query's stateful operators dropped as too late, by recent batch."""
+    return {p.batchId: sum(int(op.numRowsDroppedByWatermark or 0) for op in p.stateOperators) for p in query.recentProgress}
+
+
+def count_dropped(query: StreamingQuery, spark: SparkSession, path: str, every: int = 10) -> int:
+    """Run a query to its end and return the rows dropped as too late, those of its earlier runs included.
+
+    Counts are stored below ``path`` by batch while the query runs, so they
+    outlast a restart, and only recent progress reports stay in memory.
+    """
+    known: set[int] = set()
+    ended = False
+    while not ended:
+        ended = query.awaitTermination(every)
+        new = {batch: n for batch, n in dropped_by_watermark(query).items() if batch not in known}
+        if new:
+            spark.createDataFrame(list(new.items()), "batch long, dropped long").coalesce(1).write.mode("append").parquet(path)
+            known |= new.keys()
+    run_to_end(query)
+    batches = spark.read.schema("batch long, dropped long").parquet(path).groupBy("batch").agg(F.max("dropped").alias("dropped"))
+    return batches.agg(F.coalesce(F.sum("dropped"), F.lit(0))).first()[0]
 
 
 def stream_keyword_counts(posts: DataFrame, stopwords: list[str], cfg: TrendConfig) -> DataFrame:

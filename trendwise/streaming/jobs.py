@@ -9,6 +9,8 @@ continuously.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +20,7 @@ from trendwise.config import TrendConfig
 from trendwise.operators import posts as post_ops
 from trendwise.sources import lake, messages
 from trendwise.streaming import feed as sf
+from trendwise.streaming.service_metrics import PROCESSOR, PRODUCER, record_batch
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -53,7 +56,8 @@ def trend_alerts_stream(feed: DataFrame, stopwords: list[str], cfg: TrendConfig,
     batch overwrites its own folder), are published to ``out/alert-topic``
     the same way, appended to the alert lake under (window_date, batch),
     and the current-trends snapshot at ``out/current-trends`` is replaced
-    by the alerts of the newest window emitted so far.
+    by the alerts of the newest window emitted so far. The number of alerts and
+    the processing time of each micro-batch are recorded as well.
     """
     return alerts_stream(sf.accepted_posts(feed), stopwords, cfg, out, checkpoint, bounded, trigger)
 
@@ -66,6 +70,7 @@ def alerts_stream(accepted: DataFrame, stopwords: list[str], cfg: TrendConfig, o
     changes = closed(accepted, stopwords, cfg, occurrences=occurrences)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
+        started = time.monotonic()
         batch.persist()
         alerts = sf.rank_closed_windows(batch, cfg, bounded).persist()
         try:
@@ -83,6 +88,7 @@ def alerts_stream(accepted: DataFrame, stopwords: list[str], cfg: TrendConfig, o
                 if not current or version >= current[-1].split(".")[0]:
                     snap = alerts.where(F.col("window_end") == F.lit(newest))
                     lake.replace_snapshot(snap, f"{out}/current-trends", version)
+            record_batch(alerts.sparkSession, out, batch_id, PROCESSOR, alerts.count(), time.monotonic() - started)
         finally:
             alerts.unpersist()
             batch.unpersist()
@@ -126,11 +132,27 @@ def consume_stream(message_stream: DataFrame, out: str, checkpoint: str,
 
 def producer_stream(feed: DataFrame, out: str, checkpoint: str,
                     trigger: dict | None = None) -> StreamingQuery:
-    """Each accepted post once as a (key, value) message in a JSON file sink."""
-    conformed = post_ops.conform_posts(sf.accepted_posts(feed))
-    published = messages.publish_posts(conformed)
-    writer = (published.writeStream.format("json").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", out))
+    """Each accepted post once as a (key, value) message in ``out/post-topic/batch=<id>``.
+
+    Every row read also passes as an empty marker, so that each micro-batch can
+    record how many rows it read, dropped repeats and bad clocks included.
+    """
+    published = messages.publish_posts(post_ops.conform_posts(sf.accepted_posts(feed))).withColumn("read", F.lit(False))
+    markers = feed.select(F.lit(None).cast("string").alias("key"), F.lit(None).cast("string").alias("value"), F.lit(True).alias("read"))
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        started = time.monotonic()
+        batch.persist()
+        try:
+            batch.where("not read").select("key", "value").write.mode("overwrite").json(f"{out}/post-topic/batch={batch_id}")
+            items = batch.where("read").count()
+            if items:
+                record_batch(batch.sparkSession, out, batch_id, PRODUCER, items, time.monotonic() - started)
+        finally:
+            batch.unpersist()
+
+    writer = (published.unionByName(markers).writeStream.outputMode("append").foreachBatch(emit)
+              .option("checkpointLocation", checkpoint))
     return _start(writer, trigger)
 
 

@@ -17,6 +17,7 @@ from trendwise.session import apply_runtime_defaults, work_path
 from trendwise.sources import lake
 from trendwise.streaming import feed as sf
 from trendwise.streaming import jobs
+from trendwise.streaming.service_metrics import read_records, service_totals
 
 SLIDING = TrendConfig()
 
@@ -32,8 +33,7 @@ def stream_keyword_counts_job(spark: SparkSession, base: str) -> DataFrame:
     root = work_path(spark, "stream-counts")
     q = jobs.keyword_counts_stream(_feed(spark, base), Inputs(spark, base).stopwords, SLIDING,
                                    f"{root}/counts", f"{root}/checkpoint")
-    dropped = sf.dropped_by_watermark(sf.run_to_end(q))
-    spark.createDataFrame([(dropped,)], "dropped_rows bigint").write.parquet(f"{root}/dropped")
+    sf.count_dropped(q, spark, f"{root}/dropped")
     return spark.read.schema(schemas.COUNT_SCHEMA).parquet(f"{root}/counts")
 
 
@@ -79,13 +79,18 @@ def stream_consume_posts_job(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(f"{cols}, partition int, offset bigint").parquet(f"{root}/posts/batch=*")
 
 
-def stream_feed_producer_job(spark: SparkSession, base: str) -> DataFrame:
-    """Each accepted post of the feed stream published once as a message."""
+def _produce(spark: SparkSession, base: str) -> str:
+    """Run the streaming producer over the feed; return its output root."""
     root = work_path(spark, "stream-producer")
     sf.run_to_end(jobs.bad_clocks_stream(_feed(spark, base), f"{root}/quarantine",
                                          f"{root}/checkpoint-quarantine"))
-    sf.run_to_end(jobs.producer_stream(_feed(spark, base), f"{root}/post-topic", f"{root}/checkpoint"))
-    return spark.read.schema("key string, value string").json(f"{root}/post-topic")
+    sf.run_to_end(jobs.producer_stream(_feed(spark, base), root, f"{root}/checkpoint"))
+    return root
+
+
+def stream_feed_producer_job(spark: SparkSession, base: str) -> DataFrame:
+    """Each accepted post of the feed stream published once as a message."""
+    return spark.read.schema("key string, value string").json(f"{_produce(spark, base)}/post-topic/batch=*")
 
 
 def stream_archive_posts_job(spark: SparkSession, base: str) -> DataFrame:
@@ -116,15 +121,15 @@ def late_rows_report_job(spark: SparkSession, base: str) -> DataFrame:
     root = work_path(spark, "stream-late")
     q = jobs.keyword_counts_stream(_feed(spark, base), inp.stopwords, SLIDING,
                                    f"{root}/counts", f"{root}/checkpoint")
-    dropped = sf.dropped_by_watermark(sf.run_to_end(q))
+    dropped = sf.count_dropped(q, spark, f"{root}/dropped")
     late = late_rows(passed).agg(
         F.coalesce(F.sum(F.when(F.col("late"), F.col("n"))), F.lit(0)).cast("long").alias("late_rows"))
     return late.select("late_rows", F.lit(quarantined.count()).cast("long").alias("quarantined"),
                        F.lit(dropped).cast("long").alias("dropped_rows"))
 
 
-def stream_trend_processor_job(spark: SparkSession, base: str) -> DataFrame:
-    """Post topic stream to alerts, with a reject sink, lake, topic and snapshot outputs."""
+def _process(spark: SparkSession, base: str) -> str:
+    """Run the streaming trend processor over the post topic; return its output root."""
     apply_runtime_defaults(spark)
     root = work_path(spark, "stream-processor")
     source = sf.read_message_stream(spark, sf.table_stream_path(base, "post_messages"))
@@ -133,7 +138,18 @@ def stream_trend_processor_job(spark: SparkSession, base: str) -> DataFrame:
     q = jobs.alerts_stream(jobs.message_posts(source), Inputs(spark, base).stopwords, DEFAULT_TRENDS,
                            root, f"{root}/checkpoint")
     sf.run_to_end(q)
-    return jobs.read_stream_alerts(spark, root)
+    return root
+
+
+def stream_trend_processor_job(spark: SparkSession, base: str) -> DataFrame:
+    """Post topic stream to alerts, with a reject sink, lake, topic and snapshot outputs."""
+    return jobs.read_stream_alerts(spark, _process(spark, base))
+
+
+def stream_service_metrics_job(spark: SparkSession, base: str) -> DataFrame:
+    """Items and processing time that the producer and the trend processor recorded while they ran."""
+    producer, processor = _produce(spark, base), _process(spark, base)
+    return service_totals(read_records(spark, producer).unionByName(read_records(spark, processor)))
 
 
 def stream_hashtag_trends_job(spark: SparkSession, base: str) -> DataFrame:
