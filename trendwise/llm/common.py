@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,56 @@ from trendwise.session import work_path
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+# Paths of the tables stored by the pipeline stage that runs, and by the one before it.
+STAGE_TABLES: dict[str, list[str]] = {"now": [], "before": []}
+RUNTIME_FILTER = {
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1TB",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "4000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": "67108864",
+}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings for the jobs started inside; the earlier ones are put back."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def stage_tables(docs: DataFrame) -> Iterator[None]:
+    """Keep track of the tables stored inside, and remove those of the stage before.
+
+    The result of a stage is stored before the next one begins, so nothing
+    reads the tables it was made from any longer, but for those that ``docs``
+    itself reads. Only tables that :func:`stored` wrote in this process go.
+    """
+    spark = docs.sparkSession
+    old = STAGE_TABLES["before"]
+    if old:
+        read = docs.inputFiles()
+        for path in [p for p in old if not any(p in file for file in read)]:
+            found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(found, True)
+            old.remove(path)
+    STAGE_TABLES["now"] = []
+    try:
+        yield
+    finally:
+        old.extend(STAGE_TABLES["now"])
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to the shared work folder and read it back.
 
@@ -22,15 +73,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = work_path(spark, name)
-    before = spark.conf.get(CLEANUP, None)
-    spark.conf.set(CLEANUP, "true")
-    try:
+    STAGE_TABLES["now"].append(path)
+    with settings(spark, {CLEANUP: "true"}):
         df.write.parquet(path)
-    finally:
-        if before is None:
-            spark.conf.unset(CLEANUP)
-        else:
-            spark.conf.set(CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

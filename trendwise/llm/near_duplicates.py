@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendwise.llm.common import map_rows, stored
+from trendwise.llm.common import RUNTIME_FILTER, map_rows, settings, stored
 from trendwise.llm.components import connected_components
 from trendwise.llm.rolling import distinct, gram_hashes, mix, prefix_sums, word_hashes
 
@@ -201,7 +201,11 @@ def _grouped(rows: DataFrame, cfg: NearDuplicates) -> DataFrame:
     members = (groups.join(blocks, "component")
                .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
                .select("node", "component", "block", "blocks"))
-    texts = members.join(rows.select(F.col("row_number").alias("node"), F.col("row.text").cast("string").alias("text")), "node")
+    # Few rows are candidates. Spark filters the others out by a Bloom filter of
+    # the nodes, of fixed size, before any text is shuffled; it does so for the
+    # left side of a join whose right side has a filter.
+    members = stored(members, "candidates").where("node >= 0")
+    texts = rows.select(F.col("row_number").alias("node"), F.col("row.text").cast("string").alias("text")).join(members, "node")
     dealt = texts.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).select(
         "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
         "block", "node", "text")
@@ -214,7 +218,8 @@ def _grouped(rows: DataFrame, cfg: NearDuplicates) -> DataFrame:
         labels = confirmed_links(nodes, table.column("text").to_pylist(), block == i, block == j, cfg)
         return pa.table({"a": pa.array(nodes, pa.int64()), "b": pa.array(labels, pa.int64())})
 
-    links = stored(dealt.groupBy("component", "i", "j").applyInArrow(link, "a long, b long"), "confirmed")
+    with settings(rows.sparkSession, RUNTIME_FILTER):
+        links = stored(dealt.groupBy("component", "i", "j").applyInArrow(link, "a long, b long"), "confirmed")
     components = stored(connected_components(links).join(classes.select("node", "doc_id", "tie"), "node"), "components")
     # Stored, so that adaptive execution can split a large component in the join.
     lowest = stored(components.groupBy("component").agg(F.min(F.struct("doc_id", "tie", "node")).alias("lowest"))
