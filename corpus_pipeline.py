@@ -2,7 +2,10 @@
 
 Each stage takes ``(spark, docs, folder)``, works on every row its predecessor
 kept and returns a DataFrame. ``folder`` holds the side tables: ``labels`` for
-the quality classifier and ``benchmark`` for decontamination.
+the quality classifier and ``benchmark`` for decontamination. Store the result
+of a stage before calling the next one, which removes the intermediate tables of
+its predecessor. Nulls in any column, repeated rows and empty tables pass through
+every stage without failing it.
 """
 
 from __future__ import annotations
@@ -10,32 +13,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trendwise.llm import credentials, decontamination, mixing, near_duplicates, quality
-from trendwise.llm.common import read_table, stored
+from trendwise.llm.common import read_table, stage_tables, stored
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the co-trained quality classifier accepts."""
-    return quality.keep_good(docs, read_table(spark, folder, "labels"))
+    with stage_tables(docs):
+        return quality.keep_good(docs, read_table(spark, folder, "labels"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document, with the smallest id, of each group that shares four fifths of its five-word shingles."""
-    return near_duplicates.drop_near_duplicates(docs)
+    with stage_tables(docs):
+        return near_duplicates.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without benchmark items."""
-    return decontamination.drop_leaks(docs, read_table(spark, folder, "benchmark"))
+    with stage_tables(docs):
+        return decontamination.drop_leaks(docs, read_table(spark, folder, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with secrets masked in their texts."""
-    return credentials.mask_secrets(docs)
+    with stage_tables(docs):
+        return credentials.mask_secrets(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The training mix: documents repeated or left out so that sources meet their weights."""
-    return mixing.take_mix(docs)
+    with stage_tables(docs):
+        return mixing.take_mix(docs)
 
 
 STAGES = [
