@@ -9,6 +9,7 @@ that the vocabulary merges.
 
 from __future__ import annotations
 
+import gc
 import json
 import re
 from dataclasses import dataclass, field
@@ -138,7 +139,7 @@ class PairVocabulary:
     normalizer: object
     pre_tokenizer: object
     decoder: object
-    remembered: int = 5_000_000
+    remembered: int = 2_500_000
     words: dict[str, bytes] = field(default_factory=dict)       # by word as the vocabulary splits it
     runs: dict[str, bytes] = field(default_factory=dict)        # by run of characters between white space
     held: int = 0
@@ -212,6 +213,8 @@ class PairVocabulary:
             self.words.clear()
             self.runs.clear()
             self.held = 0
+        if not self.words:
+            gc.collect()                # what the worker's task before remembered
         self.runs.update({"": b""} | {token: np.array([at], "<u4").tobytes() for token, at in self.specials.items()})
         split = [self.split(text) for text in texts]
         new = set().union(*split).difference(self.runs)
