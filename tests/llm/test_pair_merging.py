@@ -40,6 +40,8 @@ def test_ids_and_decoded_text_equal_the_library(spark, vocabulary):
         row = found[i if i != 7 else None]
         assert np.frombuffer(row.ids, "<u4").tolist() == ids, repr(text)
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
+    at_once = encode_texts(docs, vocabulary, decoded=True)
+    assert at_once.exceptAll(spark.createDataFrame(list(found.values()), at_once.schema)).isEmpty()
     assert encode_texts(docs.limit(0), vocabulary).count() == 0
 
 

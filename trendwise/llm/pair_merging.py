@@ -262,17 +262,20 @@ def load_pair_vocabulary(path: str) -> PairVocabulary:
                           rules.normalizer, rules.pre_tokenizer, rules.decoder)
 
 
-def encode_texts(docs: DataFrame, vocabulary: PairVocabulary) -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: PairVocabulary, decoded: bool = False) -> DataFrame:
     """``doc_id, ids`` of every row: its text's token ids as little-endian unsigned 32-bit integers.
 
-    Null and empty texts have no ids, and repeated rows are encoded each. The
-    vocabulary is a file of fixed size and travels with the tasks; nothing is
-    shuffled. Other columns are not read.
+    Null and empty texts have no ids, and repeated rows are encoded each. With
+    ``decoded``, the text that the ids stand for is added in the same pass (see
+    :func:`decode_ids`). The vocabulary is a file of fixed size and travels with
+    the tasks; nothing is shuffled. Other columns are not read.
     """
     def make(columns):
-        return {"doc_id": columns["doc_id"], "ids": vocabulary.encode([text or "" for text in columns["text"].to_pylist()])}
+        ids = vocabulary.encode([text or "" for text in columns["text"].to_pylist()])
+        return {"doc_id": columns["doc_id"], "ids": ids} | ({"decoded": list(map(vocabulary.decode, ids))} if decoded else {})
 
-    return map_rows(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), make, "doc_id long, ids binary")
+    return map_rows(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), make,
+                    "doc_id long, ids binary" + (", decoded string" if decoded else ""))
 
 
 def decode_ids(encoded: DataFrame, vocabulary: PairVocabulary) -> DataFrame:

@@ -74,8 +74,7 @@ def personal_data_query(spark: SparkSession, folder: str) -> DataFrame:
 def token_ids_query(spark: SparkSession, folder: str) -> DataFrame:
     """Number and digest of every document's byte-pair token ids, and digest of the text they decode to."""
     vocabulary = pair_merging.load_pair_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], PAIR_VOCABULARY))
-    encoded = pair_merging.encode_texts(read_table(spark, folder, "documents"), vocabulary)
-    return pair_merging.decode_ids(encoded, vocabulary).select(
+    return pair_merging.encode_texts(read_table(spark, folder, "documents"), vocabulary, decoded=True).select(
         "doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
