@@ -139,7 +139,7 @@ def replace_alerts(spark: SparkSession, alerts: DataFrame, path: str, start: dat
     kept = read_lake(spark, path, "alerts").where(dates & ~F.coalesce(inside, F.lit(False)))
     fresh = alerts.select(*schemas.ALERT_COLUMNS, F.to_date("window_start").alias("window_date"))
     held = lake_files(spark, path, lake_schema("alerts")).where(dates)
-    add_revision(kept.unionByName(fresh).repartition("window_date"), path, held, "window_start", "window_date")
+    add_revision(kept.unionByName(fresh).repartitionByRange("window_date", "window_start"), path, held, "window_start", "window_date")
 
 
 TIME_COLUMNS = {"posts": "created_at", "counts": "window_start", "alerts": "window_start"}
