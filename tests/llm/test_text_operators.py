@@ -146,13 +146,53 @@ def test_leaks_are_found_with_edits(spark):
     docs = [(1, text(200) + " " + items[0][1].upper() + "  " + text(50)), (2, text(3) + " " + "".join(edited)), (3, text(400)),
             (4, None), (5, ""), (6, items[2][1] + " " + items[2][1] + " " + items[3][1]), (7, items[4][1][:60]), (None, items[5][1])]
     docs, items = (spark.createDataFrame(x, s) for x, s in ((docs, "doc_id long, text string"), (items, "item_id long, text string")))
-    expected = {(1, 0, 0), (2, 1, 4), (6, 2, 0), (6, 3, 0), (None, 5, 0)}
+    expected = {(1, 0, 0), (2, 1, 4), (6, 2, 0), (6, 3, 0), (None, 5, 0)}                # "short" stands in no text
     for block_chars in (4_000_000, 300):
         assert {tuple(r) for r in decontamination.find_leaks(docs, items, block_chars=block_chars).collect()} == expected
     assert {r.doc_id for r in decontamination.drop_leaks(docs, items).collect()} == {3, 4, 5, 7}
     assert decontamination.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_leaks_equal_brute_force_for_items_of_every_length(spark, monkeypatch):
+    def fewest_edits(item, text):
+        row = [0] * (len(text) + 1)
+        for i, symbol in enumerate(item, 1):
+            new = [i]
+            for j, other in enumerate(text, 1):
+                new.append(min(row[j - 1] + (symbol != other), row[j] + 1, new[-1] + 1))
+            row = new
+        return min(row)
+
+    rng = random.Random(4)
+    items = [(n, "".join(rng.choices("abcdefgh", k=n))) for n in (1, 4, 9, 10, 12, 13, 19, 25, 26, 38, 49, 50, 63, 90)]
+    texts = [None, " "]
+    for n, item in items:
+        for edits in range(int(0.08 * n) + 2):
+            symbols = list(item)
+            for at in rng.sample(range(n), min(n, edits)):
+                symbols[at] = rng.choice(["", "#", symbols[at] + "#"])
+            texts.append("".join(rng.choices("stuvwxyz ", k=rng.randint(0, 150))) + " " + "".join(symbols) + " " + "".join(rng.choices("stuvwxyz ", k=30)))
+    texts += [" ".join(texts[2:]), "x" + items[2][1], items[2][1] + "!", items[1][1]]
+    expected = set()
+    for i, text in enumerate(texts):
+        plain = decontamination.normal_form(text)
+        for n, item in items:
+            if n < 10:
+                if re.search(rf"(?<![^\W_]){item}(?![^\W_])", plain):
+                    expected.add((i, n, 0))
+            elif (edits := fewest_edits(item, plain)) <= int(0.08 * n):
+                expected.add((i, n, edits))
+    index = decontamination.BenchmarkIndex([*items, (0, ""), (0, None)], 10, 0.08)
+    for piece, matches in ((1 << 18, 5_000_000), (64, 5)):            # the second cuts texts and halves the items
+        monkeypatch.setattr(decontamination, "PIECE", piece)
+        monkeypatch.setattr(decontamination, "MATCHES", matches)
+        assert {(text, index.items[item][0], edits) for text, item, edits in index.search(texts)} == expected
+    docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)] * 2, "doc_id long, text string, item_id string")
+    benchmark = spark.createDataFrame(items * 2, "item_id long, text string")
+    assert sorted(map(tuple, decontamination.find_leaks(docs, benchmark).collect())) == sorted([*expected] * 2)
+    assert decontamination.find_leaks(docs.limit(0), benchmark).count() == 0
+
+
 def test_quality_model_finds_bad_words_and_layout(spark):
     rng = random.Random(2)
 
