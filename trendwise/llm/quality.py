@@ -1,9 +1,10 @@
 """Document quality by co-training a text view and a metadata view.
 
 One classifier sees the words of a document, the other its source, language and
-layout. Starting from labelled documents, each names the unlabelled ones it is
-sure of, and the other learns from them in the next round. Their calibrated
-log odds are added to score every document.
+layout. Both begin with labelled documents. In every round each judges the whole
+corpus, and the documents that it is sure of teach the other one in the next
+round, through the number of good and bad ones with each feature. The calibrated
+log odds of both are added to score every document.
 """
 
 from __future__ import annotations
@@ -22,17 +23,15 @@ from trendwise.llm.common import map_rows
 from trendwise.llm.rolling import distinct, word_hashes
 
 BUCKETS = 1 << 20
-FEATURES = 400                    # most features that a view weighs
 # Bytes to lower case, ASCII punctuation to spaces.
 PLAIN = bytes(c if c >= 128 else ord(chr(c).lower()) if chr(c).isalnum() else 32 for c in range(256))
 
 
 @dataclass(frozen=True)
 class CoTraining:
-    """Settings. The models are fitted on at most ``labelled`` labelled and ``pool`` other documents."""
+    """Settings. The weights are fitted on at most ``labelled`` labelled documents."""
 
     labelled: int = 12_000
-    pool: int = 6_000
     rounds: int = 3
     sure: float = 0.97
     threshold: float = 0.5
@@ -67,31 +66,79 @@ def _marks(data: bytes, words: np.ndarray, lang: str | None, source: str | None)
     return np.array(sorted({zlib.crc32(m.encode("utf-8", "replace")) % BUCKETS for m in marks}), np.int32)
 
 
+def clear_features(good: np.ndarray, bad: np.ndarray, n: int, m: int, deviations: float) -> np.ndarray:
+    """Features whose shares among ``n`` good and ``m`` bad documents differ by more than chance."""
+    share = (good + bad + 1) / (n + m + 2)
+    difference = (good + 0.5) / (n + 1) - (bad + 0.5) / (m + 1)
+    return np.flatnonzero(np.abs(difference) > deviations * np.sqrt(share * (1 - share) * (1 / (n + 1) + 1 / (m + 1))))
+
+
+class Lesson:
+    """What the sure documents of one view say about the features of the other: log odds of the clear ones."""
+
+    def __init__(self, good: np.ndarray, bad: np.ndarray, n: int, m: int, deviations: float):
+        clear = clear_features(good, bad, n, m, deviations)
+        self.odds = np.zeros(BUCKETS, np.float32)
+        self.odds[clear] = np.log((good[clear] + 0.5) / (n + 1)) - np.log((bad[clear] + 0.5) / (m + 1))
+
+
+def fit_logistic(row: np.ndarray, column: np.ndarray, value: np.ndarray, good: np.ndarray, width: int) -> np.ndarray:
+    """Weights of a ridge logistic regression over a sparse matrix, by Newton steps with conjugate gradients."""
+    def forward(w):
+        return np.bincount(row, value * w[column], len(good))
+
+    def back(r):
+        return np.bincount(column, value * r[row], width)
+
+    w = np.zeros(width)
+    for _ in range(8):
+        p = 1 / (1 + np.exp(-np.clip(forward(w), -30, 30)))
+        curve = p * (1 - p)
+        scale = 1 + np.bincount(column, value ** 2 * curve[row], width)
+        rest = back(good - p) - w
+        goal = 1e-6 * (rest @ (rest / scale))
+        step, way = np.zeros(width), rest / scale
+        size = rest @ way
+        for _ in range(100):
+            if size <= goal:
+                break
+            turned = back(curve * forward(way)) + way
+            length = size / (way @ turned)
+            step += length * way
+            rest = rest - length * turned
+            new = rest @ (rest / scale)
+            way, size = rest / scale + new / size * way, new
+        w += step
+    return w
+
+
 class View:
-    """Weights of the features that most clearly favour one class, with a calibrated sum."""
-
-    def __init__(self, features: list[np.ndarray], good: np.ndarray, deviations: float):
-        counts = []
-        for wanted in (True, False):
-            chosen = [f for f, g in zip(features, good) if g == wanted]
-            counts.append((np.bincount(np.concatenate([*chosen, np.zeros(0, np.int32)]), minlength=BUCKETS), len(chosen)))
-        (a, n), (b, m) = counts
-        share = (a + b + 1) / (n + m + 2)
-        difference = (a + 0.5) / (n + 1) - (b + 0.5) / (m + 1)
-        clearness = np.abs(difference) / np.sqrt(share * (1 - share) * (1 / (n + 1) + 1 / (m + 1)))
-        chosen = np.argsort(-clearness, kind="stable")[:FEATURES]
-        chosen = np.sort(chosen[clearness[chosen] > deviations])
-        # A ridge logistic regression over the chosen features, by Newton steps.
-        x = np.ones((len(features), len(chosen) + 1), np.float32)
-        for row, present in zip(x, features):
-            row[:-1] = np.isin(chosen, present)
-        w = np.zeros(len(chosen) + 1)
-        for _ in range(8):
-            p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-            curve = (x * (p * (1 - p))[:, None].astype(np.float32)).T @ x + np.eye(len(w))
-            w += np.linalg.solve(curve, x.T @ (good - p) - w)
+    """Weights of every feature that clearly favours one class, with a calibrated sum.
+
+    The ``lesson`` of the other view enters as one more input, so the labelled
+    documents decide how far it is trusted.
+    """
+
+    def __init__(self, features: list[np.ndarray], good: np.ndarray, deviations: float, lesson: Lesson | None = None):
+        row = np.repeat(np.arange(len(features)), [len(f) for f in features])
+        flat = np.concatenate([*features, np.zeros(0, np.int32)])
+        marked = good[row].astype(bool)
+        n = int(good.sum())
+        chosen = clear_features(np.bincount(flat[marked], minlength=BUCKETS), np.bincount(flat[~marked], minlength=BUCKETS),
+                                n, len(good) - n, deviations)
+        place = np.full(BUCKETS, -1)
+        place[chosen] = np.arange(len(chosen))
+        used = place[flat] >= 0
+        every = np.arange(len(features))
+        told = np.bincount(row, lesson.odds[flat], len(good)) if lesson else np.zeros(len(good))
+        spread = told.std() / 4 or 1.0
+        w = fit_logistic(np.concatenate([row[used], every, every]),
+                         np.concatenate([place[flat[used]], np.full(len(good), len(chosen)), np.full(len(good), len(chosen) + 1)]),
+                         np.concatenate([np.ones(used.sum() + len(good)), told / spread]), good, len(chosen) + 2)
         self.weights = np.zeros(BUCKETS, np.float32)
-        self.weights[chosen] = w[:-1]
+        self.weights[chosen] = w[:-2]
+        if lesson:
+            self.weights += np.float32(w[-1] / spread) * lesson.odds
         self.slope, self.offset = 1.0, 0.0
 
     def raw(self, features: list[np.ndarray]) -> np.ndarray:
@@ -125,59 +172,88 @@ class QualityModel:
         return np.where([not t.strip() for t in texts], 0.0, 1 / (1 + np.exp(-total)))
 
 
-def co_train(features: tuple[list, list], good: np.ndarray, pool: tuple[list, list], cfg: CoTraining) -> QualityModel:
-    """Fit both views in rounds; every fourth labelled document is held out to calibrate them."""
-    held = np.arange(len(good)) % 4 == 0
-
-    def pick(items: list, mask: np.ndarray) -> list:
-        return [x for x, m in zip(items, mask) if m]
-
-    lessons = [np.zeros(len(pool[0])), np.zeros(len(pool[0]))]        # 1 good, -1 bad, as told by the other view
-    for _ in range(cfg.rounds):
-        views = []
-        for v in (0, 1):
-            told = lessons[v] != 0
-            view = View(pick(features[v], ~held) + pick(pool[v], told),
-                        np.concatenate([good[~held], lessons[v][told] > 0]), cfg.deviations)
-            view.calibrate(pick(features[v], held), good[held])
-            views.append(view)
-        limit = math.log(cfg.sure / (1 - cfg.sure))
-        for v in (0, 1):
-            odds = views[v].log_odds(pool[v])
-            lessons[1 - v] = np.where(np.abs(odds) > limit, np.sign(odds), 0)
-    return QualityModel(views, math.log((good.sum() + 1) / (len(good) - good.sum() + 1)))
+def exchange(docs: DataFrame, views: list[View], cfg: CoTraining) -> list[Lesson]:
+    """The lesson for each view, from all documents that the other is sure of.
 
+    Every task counts the features of its documents and returns at most one row
+    for each feature, so what travels is bounded by the number of buckets.
+    """
+    limit = math.log(cfg.sure / (1 - cfg.sure))
 
-def fit_quality(docs: DataFrame, labels: DataFrame, cfg: CoTraining = CoTraining()) -> QualityModel | None:
-    """Fit the model on a bounded sample, chosen by hash; none without labels of both classes.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros((2, 2, BUCKETS + 1), np.int64)                # view, good or bad, feature; the last counts documents
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1000):
+                texts, langs, sources = (c.to_pylist() for c in batch.slice(start, 1000).columns)
+                features = content_features(texts), metadata_features(texts, langs, sources)
+                for v in (0, 1):
+                    odds = views[v].log_odds(features[v])
+                    for kind, sure in enumerate((odds > limit, odds < -limit)):
+                        chosen = [f for f, s in zip(features[1 - v], sure) if s]
+                        seen[1 - v, kind, :BUCKETS] += np.bincount(np.concatenate([*chosen, np.zeros(0, np.int32)]), minlength=BUCKETS)
+                        seen[1 - v, kind, BUCKETS] += len(chosen)
+        view, feature = np.nonzero(seen.any(axis=1))
+        for start in range(0, len(view), 10_000):
+            v, f = view[start:start + 10_000], feature[start:start + 10_000]
+            yield pa.RecordBatch.from_arrays([pa.array(v, pa.int32()), pa.array(f, pa.int32()), pa.array(seen[v, 0, f]), pa.array(seen[v, 1, f])],
+                                             names=["view", "feature", "good", "bad"])
+
+    texts = docs.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
+                        *(F.col(c).cast("string").alias(c) for c in ("lang", "source")))
+    counts = (texts.mapInArrow(count, "view int, feature int, good long, bad long")
+              .groupBy("view", "feature").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")).toArrow())
+    seen = np.zeros((2, 2, BUCKETS + 1), np.int64)
+    view, feature, good, bad = (counts.column(c).to_numpy() for c in ("view", "feature", "good", "bad"))
+    seen[view, 0, feature], seen[view, 1, feature] = good, bad
+    return [Lesson(*seen[v, :, :BUCKETS], *seen[v, :, BUCKETS].tolist(), cfg.deviations) for v in (0, 1)]
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, cfg: CoTraining) -> tuple[tuple[list, list], np.ndarray]:
+    """Features in both views and class of a bounded number of labelled documents, chosen by hash.
 
     A document is good if its ``quality`` is 1 and ``toxic`` is not 1. Labels
-    without a doc_id or quality are left out; of contradicting ones the worst counts.
+    without a doc_id or quality are left out; of contradicting ones the worst
+    counts. Of documents that share an id the first by text is taken.
     """
     ids = F.col("doc_id").cast("long").alias("doc_id")
-    order = F.xxhash64("doc_id")
     known = (labels.where("doc_id is not null and quality is not null").groupBy(ids)
              .agg(F.min((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) != 1)).alias("good")))
-    sample = known.orderBy(order, "doc_id").limit(cfg.labelled)
-    others = (docs.where("doc_id is not null").select(ids).join(known, "doc_id", "left_anti")
-              .orderBy(order, "doc_id").limit(cfg.pool).withColumn("good", F.lit(None).cast("boolean")))
-    chosen = F.broadcast(sample.unionByName(others))                  # bounded by the two limits
+    chosen = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(cfg.labelled))
 
     def make(columns):
-        texts = [t or "" for t in columns["text"].to_pylist()]
-        return {"doc_id": columns["doc_id"], "good": columns["good"],
-                "content": content_features(texts),
+        texts = columns["text"].to_pylist()
+        return {"doc_id": columns["doc_id"], "good": columns["good"], "content": content_features(texts),
                 "metadata": metadata_features(texts, columns["lang"].to_pylist(), columns["source"].to_pylist())}
 
-    texts = docs.select(ids, *(F.col(c).cast("string").alias(c) for c in ("text", "lang", "source")))
-    rows = map_rows(texts.join(chosen, "doc_id"), make,
+    texts = docs.select(ids, F.struct(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
+                                      *(F.col(c).cast("string").alias(c) for c in ("lang", "source"))).alias("row"))
+    first = texts.join(chosen, "doc_id").groupBy("doc_id", "good").agg(F.min("row").alias("row"))
+    rows = map_rows(first.select("doc_id", "good", "row.*"), make,
                     "doc_id long, good boolean, content array<int>, metadata array<int>").toArrow().sort_by("doc_id")
-    good = np.array([-1 if g is None else int(g) for g in rows.column("good").to_pylist()], np.int64)
-    if not (good == 0).any() or not (good == 1).any():
+    views = tuple([x.values.to_numpy() for x in rows.column(c)] for c in ("content", "metadata"))
+    return views, np.array(rows.column("good").to_pylist(), np.int64)
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame, cfg: CoTraining = CoTraining()) -> QualityModel | None:
+    """Fit both views in rounds; none without labels of both classes.
+
+    Every fourth labelled document is held out to calibrate the views. Each
+    round after the first reads all documents once.
+    """
+    features, good = labelled_sample(docs, labels, cfg)
+    held = np.arange(len(good)) % 4 == 0
+    if good[~held].all() or not good[~held].any():
         return None
-    views = [[x.values.to_numpy() for x in rows.column(c)] for c in ("content", "metadata")]
-    labelled, pool = (tuple([x for x, m in zip(view, mask) if m] for view in views) for mask in (good >= 0, good < 0))
-    return co_train(labelled, good[good >= 0], pool, cfg)
+    lessons: list[Lesson | None] = [None, None]
+    for turn in range(cfg.rounds):
+        views = []
+        for seen, lesson in zip(features, lessons):
+            view = View([f for f, h in zip(seen, held) if not h], good[~held], cfg.deviations, lesson)
+            view.calibrate([f for f, h in zip(seen, held) if h], good[held])
+            views.append(view)
+        if turn + 1 < cfg.rounds:
+            lessons = exchange(docs, views, cfg)
+    return QualityModel(views, math.log((good.sum() + 1) / (len(good) - good.sum() + 1)))
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, cfg: CoTraining = CoTraining()) -> DataFrame:
@@ -198,7 +274,11 @@ def score_quality(docs: DataFrame, labels: DataFrame, cfg: CoTraining = CoTraini
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, cfg: CoTraining = CoTraining()) -> DataFrame:
-    """The rows of ``docs`` that the model accepts, with all their columns."""
+    """The rows of ``docs`` that the model accepts, with all their columns.
+
+    Rows with a null or blank text go. Repeated rows are judged alike. Without
+    labels of both classes nothing can be learnt, and all rows stay.
+    """
     model = fit_quality(docs, labels, cfg)
     places = [docs.columns.index(c) for c in ("text", "lang", "source")]
 
