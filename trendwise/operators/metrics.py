@@ -57,7 +57,7 @@ def with_halo(df: DataFrame, halo_us: int, bucket_us: int = HOUR_US) -> DataFram
     return home.unionByName(halo)
 
 
-def _delta(prev_v: Column, v: Column) -> Column:
+def counter_increase(prev_v: Column, v: Column) -> Column:
     """Counter increase between consecutive samples; a drop is a reset to zero."""
     return F.when(prev_v.isNull(), F.lit(None).cast("double")) \
         .when(v >= prev_v, v - prev_v).otherwise(v)
@@ -75,7 +75,7 @@ def counter_rate(samples: DataFrame, range_: timedelta = FIVE_MINUTES) -> DataFr
     order = Window.partitionBy(*SERIES, "_b").orderBy("_t")
     frame = order.rangeBetween(-r, 0)
     staged = haloed.withColumn("_t", _us("ts"))
-    staged = staged.withColumn("_d", _delta(F.lag("value").over(order), F.col("value")))
+    staged = staged.withColumn("_d", counter_increase(F.lag("value").over(order), F.col("value")))
     staged = (staged
               .withColumn("_n", F.count(F.lit(1)).over(frame))
               .withColumn("_first", F.min("_t").over(frame))
@@ -156,7 +156,7 @@ def instant_rates(samples: DataFrame, metric: str, step_us: int = MINUTE_US,
     haloed = with_halo(series, r)
     order = Window.partitionBy(*SERIES, "_b").orderBy("ts")
     staged = (haloed.withColumn("_prev_ts", F.lag("ts").over(order))
-              .withColumn("_d", _delta(F.lag("value").over(order), F.col("value")))
+              .withColumn("_d", counter_increase(F.lag("value").over(order), F.col("value")))
               .where("_home"))
     spread = staged.select("job", "instance", "ts", "_prev_ts", "_d",
                            F.explode(_instants(F.col("ts"), step_us, r)).alias("_i"))

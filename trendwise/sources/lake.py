@@ -142,14 +142,15 @@ def replace_alerts(spark: SparkSession, alerts: DataFrame, path: str, start: dat
     add_revision(kept.unionByName(fresh).repartitionByRange("window_date", "window_start"), path, held, "window_start", "window_date")
 
 
-TIME_COLUMNS = {"posts": "created_at", "counts": "window_start", "alerts": "window_start"}
+TIME_COLUMNS = {"posts": "created_at", "counts": "window_start", "alerts": "window_start", "samples": "ts"}
 
 
 def lake_schema(kind: str) -> T.StructType:
     """Declared schema of a lake table, partition column last."""
     base, part = {"posts": (schemas.POST_SCHEMA, "event_date"),
                   "counts": (schemas.COUNT_SCHEMA, "window_date"),
-                  "alerts": (schemas.ALERT_SCHEMA, "window_date")}[kind]
+                  "alerts": (schemas.ALERT_SCHEMA, "window_date"),
+                  "samples": (schemas.METRIC_SCHEMA, "sample_date")}[kind]
     return T.StructType(base.fields + [T.StructField(part, T.DateType())])
 
 
