@@ -113,6 +113,25 @@ def test_flagship_plan_stays_in_the_jvm(spark, sf001):
         assert unused not in schema
 
 
+def test_uses_of_keywords_are_stored_without_a_shuffle(spark, sf001):
+    from trendwise.config import DEFAULT_TRENDS
+    from trendwise.operators import trends
+    occurrences = Inputs(spark, sf001).occurrences
+    assert _plan(trends.post_keywords(occurrences, DEFAULT_TRENDS)).count("Exchange") == _plan(occurrences).count("Exchange")
+
+
+def test_counts_copy_occurrences_to_windows_after_the_shuffle(spark):
+    """With ten panes a window, the first shuffle holds each occurrence once or twice, not ten times."""
+    from trendwise.config import TrendConfig
+    from trendwise.operators import windows
+    cfg = TrendConfig(size=timedelta(minutes=50), slide=timedelta(minutes=5))
+    occ = spark.range(1000).selectExpr("timestamp_seconds(id * 60) created_at", "string(id) author_did", "'Spark' keyword",
+                                       "'spark' normalized_keyword")
+    counts = windows.keyword_counts(occ, cfg)
+    assert counts.agg(F.sum("count")).first()[0] == 10 * 1000
+    assert "hashpartitioning(_cell" in _plan(counts)
+
+
 def test_no_query_plan_uses_python_or_pairs(spark, sf001):
     for job in [catalog.keyword_counts_job, catalog.enrich_posts_job, catalog.counter_rate_job,
                 catalog.reconcile_archived_counts_job, catalog.consume_posts_job,

@@ -9,6 +9,11 @@ from trendwise.config import TrendConfig, epoch_micros
 from trendwise.operators.windows import (
     KEY, _offsets, coverage_filter, sample_posts, spread, timed, window_bounds, with_pane,
 )
+from trendwise.plans.joins import size_checked_broadcast
+from trendwise.session import stored
+
+# Trend rows, spread over their panes, that a join may broadcast.
+BROADCAST_ROWS = 250_000
 
 
 def growth_expr(c="count", p="previous_count") -> Column:
@@ -47,9 +52,14 @@ def window_change(occ: DataFrame, cfg: TrendConfig, keys: tuple[str, ...] = (KEY
 
 def changes_from_panes(per_pane: DataFrame, cfg: TrendConfig, keys: tuple[str, ...] = (KEY,),
                        spelling: bool = False) -> DataFrame:
-    """:func:`window_change` from per-pane counts ``_n`` (and spellings ``_kw``)."""
+    """:func:`window_change` from per-pane counts ``_n`` (and spellings ``_kw``).
+
+    A keyword has one row per pane, however often it is used, so its panes are
+    brought together before they are spread to windows: each row travels once
+    instead of once for every window.
+    """
     k = cfg.panes
-    spreads = per_pane.select("*", _offsets(2 * k))
+    spreads = per_pane.repartition(*keys).select("*", _offsets(2 * k))
     spreads = spreads.withColumn("_w", F.col("_pane") - F.lit(k - 1) + F.col("_j"))
     spreads = spreads.where(coverage_filter(cfg))
     cur = F.col("_j") < F.lit(k)
@@ -87,21 +97,23 @@ def passes_counts(cfg: TrendConfig) -> Column:
             & (F.col("confidence_score") >= cfg.min_confidence))
 
 
-def candidate_authors(occ: DataFrame, candidates: DataFrame, cfg: TrendConfig,
+def candidate_panes(candidates: DataFrame, cfg: TrendConfig, keys: tuple[str, ...] = (KEY,)) -> DataFrame:
+    """``_window, keys, _pane``: the panes of every candidate's window."""
+    first = candidates.select(F.col("_w").alias("_window"), *keys, F.col("_w").alias("_first"))
+    return spread(first, ["_window", *keys], cfg.panes, pane="_first", sign=1).withColumnRenamed("_w", "_pane")
+
+
+def candidate_authors(uses: DataFrame, candidates: DataFrame, cfg: TrendConfig,
                       keys: tuple[str, ...] = (KEY,)) -> DataFrame:
     """Exact distinct authors, computed only for candidate (window, keyword) rows.
 
-    Authors are first made distinct per (pane, keyword), spread to the
-    pane's windows, kept where a candidate exists (semi-join; adaptive
-    execution splits a hot keyword's partition) and counted in two steps.
+    ``uses`` comes from :func:`post_keywords`. The candidates are spread to
+    their panes and meet the uses there, so that no other use is copied or
+    shuffled; authors are then counted in two steps.
     """
-    k = cfg.panes
-    if "_pane" not in occ.columns:
-        occ = with_pane(timed(occ), cfg)
-    per_pane = occ.select("_pane", *keys, "author_did").distinct()
-    spreads = spread(per_pane, [*keys, "author_did"], k)
-    kept = spreads.join(candidates.select("_w", *keys), ["_w", *keys], "left_semi")
-    distinct = kept.select("_w", *keys, "author_did").distinct()
+    hits = (uses.select("_pane", *keys, "author_did")
+            .join(size_checked_broadcast(candidate_panes(candidates, cfg, keys), BROADCAST_ROWS), ["_pane", *keys]))
+    distinct = hits.select(F.col("_window").alias("_w"), *keys, "author_did").distinct()
     return distinct.groupBy("_w", *keys).agg(F.count(F.lit(1)).cast("long").alias("unique_authors"))
 
 
@@ -136,58 +148,53 @@ def alert_bound(cfg: TrendConfig) -> int | None:
 
 
 def post_keywords(occ: DataFrame, cfg: TrendConfig, keys: tuple[str, ...] = (KEY,)) -> DataFrame:
-    """One row per (pane, keyword, post): occurrences ``_n``, author and time.
+    """Pane, keyword, post, author and time of every occurrence, each counting as ``_n`` = 1.
 
-    The compact form every later step reads: counts sum ``_n``, authors
-    take distinct ``author_did``, samples take (uri, created_at). Grouping
-    on the post as well spreads a hot keyword over many tasks.
+    The compact form every later step reads: counts sum ``_n``, authors take
+    distinct ``author_did``, samples take (uri, created_at). It needs no
+    shuffle, and the rows of one post stay together, which stores them well.
     """
-    return (with_pane(timed(occ), cfg).groupBy("_pane", *keys, "uri")
-            .agg(F.count(F.lit(1)).alias("_n"), F.min("author_did").alias("author_did"),
-                 F.min("created_at").alias("created_at")))
+    return with_pane(timed(occ), cfg).select("_pane", *keys, "uri", F.lit(1).cast("long").alias("_n"),
+                                             "author_did", "created_at")
 
 
-def trend_candidates(posts: DataFrame, cfg: TrendConfig, keys: tuple[str, ...] = (KEY,)) -> DataFrame:
+def trend_candidates(uses: DataFrame, cfg: TrendConfig, keys: tuple[str, ...] = (KEY,)) -> DataFrame:
     """Scored windows and keywords that pass all thresholds, from :func:`post_keywords`.
 
-    Authors are counted only where the counts pass.
+    Authors are counted only where the counts pass; these rows are stored, as
+    several steps read them.
     """
-    sc = changes_from_panes(posts.groupBy("_pane", *keys).agg(F.sum("_n").alias("_n")), cfg, keys)
+    sc = changes_from_panes(uses.groupBy("_pane", *keys).agg(F.sum("_n").alias("_n")), cfg, keys)
     sc = sc.withColumn("growth_rate", growth_expr()).withColumn("confidence_score", confidence_expr())
-    candidates = sc.where(passes_counts(cfg))
-    authors = candidate_authors(posts, candidates, cfg, keys)
+    candidates = stored(sc.where(passes_counts(cfg)), "rising-keywords")
+    authors = candidate_authors(uses, candidates, cfg, keys)
     return candidates.join(authors, ["_w", *keys]).where(F.col("unique_authors") >= cfg.min_authors)
 
 
-def detect_trends(occ: DataFrame, cfg: TrendConfig, group: tuple[str, ...] = (),
-                  materialize: bool = True) -> DataFrame:
+def detect_trends(occ: DataFrame, cfg: TrendConfig, group: tuple[str, ...] = ()) -> DataFrame:
     """Ranked trend alerts from keyword occurrences (see :func:`detect_trends_with_posts`)."""
-    return detect_trends_with_posts(occ, cfg, group, materialize)[0]
+    return detect_trends_with_posts(occ, cfg, group)[0]
 
 
-def detect_trends_with_posts(occ: DataFrame, cfg: TrendConfig, group: tuple[str, ...] = (),
-                             materialize: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Ranked trend alerts, and the reduced (pane, keyword, post) table behind them.
+def detect_trends_with_posts(occ: DataFrame, cfg: TrendConfig,
+                             group: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """Ranked trend alerts, and the stored (pane, keyword, post) table behind them.
 
-    Occurrences are first reduced to one row per (pane, keyword, post) and,
-    with ``materialize``, checkpointed to the session's shared checkpoint
-    folder: the three consumers (window counts, authors of the candidates,
-    samples of the ranked rows) then read that table instead of each
-    re-reading and re-deduplicating the feed. Then: thresholds on counts,
-    authors for the survivors only, the author threshold, ranking per window
-    (and per ``group`` value), and samples for the ranked rows.
+    Occurrences are stored once in their compact form, so the three steps that
+    need them (window counts, authors of the candidates, samples of the ranked
+    rows) do not each deduplicate the feed again. Only counts per pane and
+    keyword are shuffled for all keywords. Then: thresholds on counts, authors
+    for the survivors only, the author threshold, ranking per window (and per
+    ``group`` value), and samples for the ranked rows.
     """
     keys = (*group, KEY)
-    posts = post_keywords(occ, cfg, keys)
-    if materialize:
-        posts = posts.checkpoint(eager=True)
-    ranked = rank_within(trend_candidates(posts, cfg, keys), cfg, [*group, "_w"])
-    bound = alert_bound(cfg) if not group else None
-    samples = sample_posts(posts, ranked.select("window_start", "window_end", *keys), cfg,
-                           keys, broadcast_bound=bound)
+    uses = stored(post_keywords(occ, cfg, keys), "keyword-uses")
+    ranked = stored(rank_within(trend_candidates(uses, cfg, keys), cfg, [*group, "_w"]), "ranked-keywords")
+    samples = sample_posts(uses, ranked.select("window_start", "window_end", *keys), cfg, keys,
+                           broadcast_bound=ranked.count())
     out = ranked.join(samples, ["window_start", *keys], "left")
     alerts = out.select(*group, F.col(KEY).alias("keyword"), F.col("count").alias("frequency"),
                         "growth_rate", "confidence_score", "window_start", "window_end",
                         F.coalesce("sample_posts", F.array().cast("array<string>")).alias("sample_posts"),
                         "unique_authors", "rank")
-    return alerts, posts
+    return alerts, uses

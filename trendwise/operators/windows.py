@@ -59,14 +59,27 @@ def coverage_filter(cfg: TrendConfig, index: str = "_w") -> Column:
 def keyword_counts(occ: DataFrame, cfg: TrendConfig, keys: tuple[str, ...] = (KEY,)) -> DataFrame:
     """Windowed count records: occurrences, distinct authors and least spelling per window and keyword.
 
-    One row per window and keyword with at least one occurrence. Two
+    One row per window (inside the coverage, if one is set) and keyword with at
+    least one occurrence. Two
     aggregation steps keep a hot keyword from landing in one task: authors
     are first combined per (window, keyword, author), then counted.
+    Occurrences are dealt by keyword, author and a cell of ``8 k`` windows, and
+    copied to their windows only there: all but those near the end of a cell
+    travel once.
     """
     k = cfg.panes
-    spreads = spread(with_pane(timed(occ), cfg).withColumnRenamed("keyword", "_kw"),
-                     [*keys, "author_did", "_kw"], k)
-    per_author = spreads.groupBy("_w", *keys, "author_did").agg(
+
+    def cell(index: Column) -> Column:
+        return F.floor(index / F.lit(8 * k)).cast("long")
+
+    pane = F.col("_pane")
+    dealt = (with_pane(timed(occ), cfg)
+             .select(*keys, "author_did", F.col("keyword").alias("_kw"), "_pane",
+                     F.explode(F.array_distinct(F.array(cell(pane - F.lit(k - 1)), cell(pane)))).alias("_cell"))
+             .repartition("_cell", *keys, "author_did"))
+    spreads = spread(dealt, ["_cell", *keys, "author_did", "_kw"], k).where(
+        (F.col("_cell") == cell(F.col("_w"))) & coverage_filter(cfg))
+    per_author = spreads.groupBy("_cell", "_w", *keys, "author_did").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_kw").alias("_kw"))
     counts = per_author.groupBy("_w", *keys).agg(
         F.sum("_n").alias("count"), F.count(F.lit(1)).alias("unique_authors"),
