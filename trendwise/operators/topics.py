@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from trendwise.config import TrendConfig
 from trendwise.operators.graph import components
-from trendwise.operators.trends import post_keywords, trend_candidates
+from trendwise.operators.trends import BROADCAST_ROWS, post_keywords, trend_candidates
 from trendwise.operators.windows import KEY, spread
+from trendwise.plans.joins import size_checked_broadcast
 from trendwise.session import stored
 
 # Keywords in the order in which trends are ranked, as one comparable value.
@@ -50,10 +51,10 @@ def trending_topics(occurrences: DataFrame, cfg: TrendConfig) -> DataFrame:
     candidates = stored(trend_candidates(posts, cfg).select("_w", "window_start", "window_end", KEY, _place().alias("place")),
                         "trend-candidates")
     uses = (spread(posts, ["uri", "author_did", KEY], cfg.panes)
-            .join(candidates.select("_w", KEY), ["_w", KEY], "left_semi"))
+            .join(size_checked_broadcast(candidates.select("_w", KEY), BROADCAST_ROWS), ["_w", KEY], "left_semi").distinct())
     uses = stored(uses, "candidate-posts")
     sizes = uses.groupBy("_w", KEY).agg(F.count(F.lit(1)).alias("posts"))
-    found = components(keyword_links(uses.join(sizes, ["_w", KEY])))
+    found = components(keyword_links(uses.join(size_checked_broadcast(sizes, BROADCAST_ROWS), ["_w", KEY])))
     member = found.select("node._w", F.col(f"node.{KEY}").alias(KEY), F.col(f"component.{KEY}").alias("_group"))
     grouped = candidates.join(member, ["_w", KEY], "left").withColumn("_group", F.coalesce("_group", KEY))
     topics = grouped.groupBy("_w", "window_start", "window_end", "_group").agg(
