@@ -207,3 +207,40 @@ def test_dropped_rows_are_counted_across_restarts(spark):
         query = jobs.dedupe_stream(_feed_stream(spark, landing), out, ckpt)
         totals.append(sf.count_dropped(query, spark, f"{root}/dropped", every=1))
     assert totals == [1, 2, 2]
+
+
+def test_streamed_alerts_keep_each_post_once(spark):
+    """Alerts of closed windows equal batch alerts, and no post of an open window is stored twice."""
+    from trendwise.operators import extract, trends
+    root = tempfile.mkdtemp(prefix="open-windows-")
+    cfg = TrendConfig(min_frequency=1, min_authors=1, min_growth=0.0, min_confidence=0.0)
+    _land(spark, f"{root}/landing", BATCHES)
+    query = jobs.trend_alerts_stream(_feed_stream(spark, f"{root}/landing"), [], cfg, f"{root}/out", f"{root}/ckpt")
+    sf.run_to_end(query)
+    posts = spark.createDataFrame(
+        [(u, f"did:{a}", "spark", datetime(2024, 1, 1, tzinfo=UTC) + timedelta(minutes=m))
+         for u, a, m in {row for rows in BATCHES for row in rows} if u != "late"],
+        "uri string, author_did string, text string, created_at timestamp")
+    batch = trends.detect_trends(extract.extract_keywords(posts, []), cfg)
+    closed = batch.where(F.col("window_end") <= F.lit(datetime(2024, 1, 1, 4, 55, tzinfo=UTC)))
+    streamed = jobs.read_stream_alerts(spark, f"{root}/out")
+    assert streamed.count() > 0 and sorted(streamed.collect()) == sorted(closed.select(*streamed.columns).collect())
+    kept = spark.read.parquet(f"{root}/out/open-windows")
+    assert kept.groupBy("batch", "uri").count().where("count > 1").count() == 0
+    states = query.lastProgress.stateOperators
+    assert [s.operatorName for s in states] == ["dedupeWithinWatermark"]
+
+
+def test_busy_keywords_are_condensed_between_micro_batches(spark):
+    """A keyword of many posts keeps a few rows, and its alert keeps exact counts, close author numbers and samples."""
+    root = tempfile.mkdtemp(prefix="bounded-")
+    cfg = TrendConfig(min_growth=0.0, min_confidence=0.0)
+    busy = [(f"p{i}", i % 200, 11 + i % 3) for i in range(600)]
+    _land(spark, f"{root}/landing", [busy[:300], busy[300:], [("q", 1, 14)], [("r", 1, 14)], [("z", 1, 300)]])
+    sf.run_to_end(jobs.trend_alerts_stream(_feed_stream(spark, f"{root}/landing"), [], cfg, f"{root}/out", f"{root}/ckpt", bounded=True))
+    alerts = {r.window_start.minute: r for r in jobs.read_stream_alerts(spark, f"{root}/out").collect()}
+    assert {m: r.frequency for m, r in alerts.items()} == {5: 602, 10: 602}
+    for r in alerts.values():
+        assert abs(r.unique_authors - 200) <= 30 and len(set(r.sample_posts)) == 3
+    kept = spark.read.parquet(f"{root}/out/open-windows")
+    assert kept.groupBy("batch", "_pane").count().agg(F.max("count")).first()[0] <= 100

@@ -17,9 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trendwise import schemas
 from trendwise.config import TrendConfig
-from trendwise.operators import posts as post_ops
+from trendwise.operators import extract, posts as post_ops, trends, windows
 from trendwise.sources import lake, messages
-from trendwise.streaming import feed as sf
+from trendwise.streaming import feed as sf, open_windows
 from trendwise.streaming.service_metrics import PROCESSOR, PRODUCER, record_batch
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -31,11 +31,24 @@ def _start(writer, trigger: dict | None) -> StreamingQuery:
 
 def keyword_counts_stream(feed: DataFrame, stopwords: list[str], cfg: TrendConfig, out: str,
                           checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append each closed window's count records once to a Parquet sink."""
-    counts = sf.stream_keyword_counts(sf.accepted_posts(feed), stopwords, cfg)
-    writer = (counts.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", out))
-    return _start(writer, trigger)
+    """Store each closed window's count records once, in ``out/batch=<id>``."""
+    spark = feed.sparkSession
+    waiting = open_windows.OpenWindows(spark, f"{out}-open-windows", cfg.with_(coverage=None))
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        posts, closing = waiting.add(batch, batch_id)
+        if closing is not None:
+            counts = windows.keyword_counts(extract.extract_keywords(posts, stopwords), closing)
+            counts.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
+    accepted = sf.accepted_posts(feed).select(*open_windows.POST_COLUMNS)
+    return _start(accepted.writeStream.outputMode("append").foreachBatch(emit).option("checkpointLocation", checkpoint), trigger)
+
+
+def read_stream_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Count records of all closed windows (none if no window has closed)."""
+    cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.COUNT_SCHEMA.fields)
+    return spark.read.schema(f"{cols}, batch long").parquet(out).drop("batch")
 
 
 def bad_clocks_stream(feed: DataFrame, out: str, checkpoint: str,
@@ -65,14 +78,30 @@ def trend_alerts_stream(feed: DataFrame, stopwords: list[str], cfg: TrendConfig,
 def alerts_stream(accepted: DataFrame, stopwords: list[str], cfg: TrendConfig, out: str,
                   checkpoint: str, bounded: bool = False,
                   trigger: dict | None = None, occurrences=None) -> StreamingQuery:
-    """Ranked alerts from a watermarked, deduplicated post stream (see :func:`trend_alerts_stream`)."""
-    closed = sf.closed_window_sketches if bounded else sf.closed_window_posts
-    changes = closed(accepted, stopwords, cfg, occurrences=occurrences)
+    """Ranked alerts from a watermarked, deduplicated post stream (see :func:`trend_alerts_stream`).
+
+    The posts of open windows are kept once, below ``out/open-windows``. With
+    ``bounded``, the uses of keywords are kept instead, and many uses of one
+    keyword are condensed to a row of fixed size.
+    """
+    spark = accepted.sparkSession
+
+    def used(posts: DataFrame) -> DataFrame:
+        return occurrences(posts) if occurrences else extract.extract_keywords(posts, stopwords)
+
+    carry = {"carry": lambda uses: open_windows.condense(uses, cfg.samples)} if bounded else {}
+    waiting = open_windows.OpenWindows(spark, f"{out}/open-windows", cfg, **carry)
+    changes = open_windows.keyword_uses(used(accepted), cfg) if bounded else accepted.select(*open_windows.POST_COLUMNS)
+
+    def closed_alerts(batch: DataFrame, batch_id: int) -> DataFrame:
+        rows, closing = waiting.add(batch, batch_id)
+        if closing is None:
+            return spark.createDataFrame([], schemas.ALERT_SCHEMA)
+        return open_windows.sketched_trends(rows, closing) if bounded else trends.detect_trends(used(rows), closing)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         started = time.monotonic()
-        batch.persist()
-        alerts = sf.rank_closed_windows(batch, cfg, bounded).persist()
+        alerts = closed_alerts(batch, batch_id).persist()
         try:
             alerts.write.mode("overwrite").parquet(f"{out}/alerts/batch={batch_id}")
             messages.publish_alerts(alerts).write.mode("overwrite").json(
@@ -91,7 +120,6 @@ def alerts_stream(accepted: DataFrame, stopwords: list[str], cfg: TrendConfig, o
             record_batch(alerts.sparkSession, out, batch_id, PROCESSOR, alerts.count(), time.monotonic() - started)
         finally:
             alerts.unpersist()
-            batch.unpersist()
 
     writer = (changes.writeStream.outputMode("append").foreachBatch(emit)
               .option("checkpointLocation", checkpoint))

@@ -34,7 +34,7 @@ def stream_keyword_counts_job(spark: SparkSession, base: str) -> DataFrame:
     q = jobs.keyword_counts_stream(_feed(spark, base), Inputs(spark, base).stopwords, SLIDING,
                                    f"{root}/counts", f"{root}/checkpoint")
     sf.count_dropped(q, spark, f"{root}/dropped")
-    return spark.read.schema(schemas.COUNT_SCHEMA).parquet(f"{root}/counts")
+    return jobs.read_stream_counts(spark, f"{root}/counts")
 
 
 def _alerts(spark: SparkSession, base: str, bounded: bool) -> tuple[str, DataFrame]:
