@@ -89,7 +89,7 @@ def alerts_stream(accepted: DataFrame, stopwords: list[str], cfg: TrendConfig, o
     def used(posts: DataFrame) -> DataFrame:
         return occurrences(posts) if occurrences else extract.extract_keywords(posts, stopwords)
 
-    carry = {"carry": lambda uses: open_windows.condense(uses, cfg.samples)} if bounded else {}
+    carry = {"carry": open_windows.condense} if bounded else {}
     waiting = open_windows.OpenWindows(spark, f"{out}/open-windows", cfg, **carry)
     changes = open_windows.keyword_uses(used(accepted), cfg) if bounded else accepted.select(*open_windows.POST_COLUMNS)
 

@@ -14,11 +14,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendwise.config import TrendConfig, epoch_micros
-from trendwise.operators import trends, windows
+from trendwise.operators import trends
 from trendwise.operators.windows import KEY
 from trendwise.plans.joins import size_checked_broadcast
 from trendwise.session import remove_made, stored
@@ -27,6 +27,9 @@ EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 POST_COLUMNS = ["uri", "author_did", "text", "created_at"]
 # Rows that a pane and keyword may have when they are carried on in bounded mode.
 BUSY = 100
+# Independent min-hash picks of posts in bounded mode; the first ``samples``
+# distinct ones are reported.
+SAMPLE_SEEDS = 32
 
 
 class OpenWindows:
@@ -97,10 +100,18 @@ def _sketch() -> Column:
     return F.when(F.count("_authors") > 0, F.hll_union(single, many)).otherwise(single)
 
 
-def condense(uses: DataFrame, samples: int) -> DataFrame:
+def _picks(uses: DataFrame, keys: list[str]) -> DataFrame:
+    """Distinct posts ``_posts`` with the least hash of each seed, in the order of the seeds."""
+    picks = [F.min(F.when(F.col("uri").isNotNull(), F.struct(F.xxhash64("uri", F.lit(seed)).alias("h"), "uri", "created_at")))
+             .alias(f"_s{seed}") for seed in range(SAMPLE_SEEDS)]
+    posts = F.array(*[F.when(F.col(f"_s{i}").isNotNull(), F.struct(f"_s{i}.uri", f"_s{i}.created_at")) for i in range(SAMPLE_SEEDS)])
+    return uses.groupBy(*keys).agg(*picks).select(*keys, F.array_distinct(F.filter(posts, lambda p: p.isNotNull())).alias("_posts"))
+
+
+def condense(uses: DataFrame) -> DataFrame:
     """Replace the uses of every busy pane and keyword by their number, a sketch of their authors and a few posts.
 
-    The posts are those with the least URI hashes and count as no use. No
+    The posts are those that samples may be taken from and count as no use. No
     keyword keeps more than ``BUSY`` rows in a pane, however often it is used.
     """
     keys = ["_pane", KEY]
@@ -108,9 +119,7 @@ def condense(uses: DataFrame, samples: int) -> DataFrame:
     held = uses.join(busy, keys, "left_semi")
     sums = held.groupBy(*keys).agg(F.sum("_n").alias("_n"), _sketch().alias("_authors"), F.max("created_at").alias("created_at"))
     sums = sums.withColumn("uri", F.lit(None).cast("string")).withColumn("author_did", F.lit(None).cast("string"))
-    order = Window.partitionBy(*keys).orderBy(F.xxhash64("uri"), "uri")
-    posts = (held.where(F.col("uri").isNotNull()).select(*keys, "uri", "created_at").distinct()
-             .withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= samples).drop("_r"))
+    posts = _picks(held, keys).select(*keys, F.inline("_posts"))
     posts = (posts.withColumn("_n", F.lit(0).cast("long")).withColumn("author_did", F.lit(None).cast("string"))
              .withColumn("_authors", F.lit(None).cast("binary")))
     return uses.join(busy, keys, "left_anti").unionByName(sums).unionByName(posts)
@@ -126,8 +135,9 @@ def sketched_trends(uses: DataFrame, cfg: TrendConfig) -> DataFrame:
         "_w", KEY, F.greatest(F.lit(1), F.round(F.hll_sketch_estimate("_authors"))).cast("long").alias("unique_authors"))
     kept = rising.join(authors, ["_w", KEY]).where(F.col("unique_authors") >= cfg.min_authors)
     ranked = stored(trends.rank_within(kept, cfg, ["_w"]), "ranked-keywords")
-    samples = windows.sample_posts(uses.where(F.col("uri").isNotNull()), ranked.select("window_start", "window_end", KEY), cfg,
-                                   bounded=True, broadcast_bound=ranked.count())
-    return ranked.join(samples, ["window_start", KEY]).select(
+    shown = uses.join(size_checked_broadcast(trends.candidate_panes(ranked, cfg), trends.BROADCAST_ROWS), ["_pane", KEY])
+    samples = _picks(shown, ["_window", KEY]).select(
+        F.col("_window").alias("_w"), KEY, F.slice(F.transform("_posts", lambda p: p["uri"]), 1, cfg.samples).alias("sample_posts"))
+    return ranked.join(samples, ["_w", KEY]).select(
         F.col(KEY).alias("keyword"), F.col("count").alias("frequency"), "growth_rate", "confidence_score",
         "window_start", "window_end", "sample_posts", "unique_authors", "rank")
