@@ -37,9 +37,9 @@ def keyword_counts_stream(feed: DataFrame, stopwords: list[str], cfg: TrendConfi
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         posts, closing = waiting.add(batch, batch_id)
-        if closing is not None:
-            counts = windows.keyword_counts(extract.extract_keywords(posts, stopwords), closing)
-            counts.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        counts = (spark.createDataFrame([], schemas.COUNT_SCHEMA) if closing is None
+                  else windows.keyword_counts(extract.extract_keywords(posts, stopwords), closing))
+        counts.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
     accepted = sf.accepted_posts(feed).select(*open_windows.POST_COLUMNS)
     return _start(accepted.writeStream.outputMode("append").foreachBatch(emit).option("checkpointLocation", checkpoint), trigger)
