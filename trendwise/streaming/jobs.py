@@ -18,15 +18,34 @@ from pyspark.sql.streaming import StreamingQuery
 from trendwise import schemas
 from trendwise.config import TrendConfig
 from trendwise.operators import extract, posts as post_ops, trends, windows
+from trendwise.session import passing_results
 from trendwise.sources import lake, messages
 from trendwise.streaming import feed as sf, open_windows
 from trendwise.streaming.service_metrics import PROCESSOR, PRODUCER, record_batch
 
 AVAILABLE_NOW = {"availableNow": True}
+# Feed columns that windows need. The deduplication passes on all it is given, so the others are left out before it.
+WINDOW_COLUMNS = [*open_windows.POST_COLUMNS, "ingested_at", "seq"]
 
 
-def _start(writer, trigger: dict | None) -> StreamingQuery:
-    return writer.trigger(**(trigger or AVAILABLE_NOW)).start()
+def state_partitions(spark: SparkSession) -> int:
+    """Partitions of a stream's state: the configured number, at most 64 or four for each core.
+
+    Every partition opens a store of its own, which takes about 4 MB of disk and
+    a fixed time in each micro-batch, however little it holds.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(configured, max(64, 4 * spark.sparkContext.defaultParallelism))
+
+
+def _start(spark: SparkSession, writer, trigger: dict | None) -> StreamingQuery:
+    # A stream takes the session's settings as they are when it starts.
+    configured = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", state_partitions(spark))
+    try:
+        return writer.trigger(**(trigger or AVAILABLE_NOW)).start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", configured)
 
 
 def keyword_counts_stream(feed: DataFrame, stopwords: list[str], cfg: TrendConfig, out: str,
@@ -41,8 +60,8 @@ def keyword_counts_stream(feed: DataFrame, stopwords: list[str], cfg: TrendConfi
                   else windows.keyword_counts(extract.extract_keywords(posts, stopwords), closing))
         counts.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
-    accepted = sf.accepted_posts(feed).select(*open_windows.POST_COLUMNS)
-    return _start(accepted.writeStream.outputMode("append").foreachBatch(emit).option("checkpointLocation", checkpoint), trigger)
+    accepted = sf.accepted_posts(feed.select(*WINDOW_COLUMNS)).select(*open_windows.POST_COLUMNS)
+    return _start(spark, accepted.writeStream.outputMode("append").foreachBatch(emit).option("checkpointLocation", checkpoint), trigger)
 
 
 def read_stream_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -57,7 +76,7 @@ def bad_clocks_stream(feed: DataFrame, out: str, checkpoint: str,
     rejects = sf.bad_clock_rows(feed)
     writer = (rejects.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", out))
-    return _start(writer, trigger)
+    return _start(feed.sparkSession, writer, trigger)
 
 
 def trend_alerts_stream(feed: DataFrame, stopwords: list[str], cfg: TrendConfig, out: str,
@@ -72,7 +91,7 @@ def trend_alerts_stream(feed: DataFrame, stopwords: list[str], cfg: TrendConfig,
     by the alerts of the newest window emitted so far. The number of alerts and
     the processing time of each micro-batch are recorded as well.
     """
-    return alerts_stream(sf.accepted_posts(feed), stopwords, cfg, out, checkpoint, bounded, trigger)
+    return alerts_stream(sf.accepted_posts(feed.select(*WINDOW_COLUMNS)), stopwords, cfg, out, checkpoint, bounded, trigger)
 
 
 def alerts_stream(accepted: DataFrame, stopwords: list[str], cfg: TrendConfig, out: str,
@@ -101,29 +120,28 @@ def alerts_stream(accepted: DataFrame, stopwords: list[str], cfg: TrendConfig, o
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         started = time.monotonic()
-        alerts = closed_alerts(batch, batch_id).persist()
-        try:
-            alerts.write.mode("overwrite").parquet(f"{out}/alerts/batch={batch_id}")
-            messages.publish_alerts(alerts).write.mode("overwrite").json(
-                f"{out}/alert-topic/batch={batch_id}")
-            (alerts.withColumn("window_date", F.to_date("window_start"))
-             .withColumn("batch", F.lit(batch_id))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("window_date", "batch").parquet(f"{out}/lake"))
-            newest = alerts.agg(F.max("window_end").alias("e")).first()["e"]
-            if newest is not None:
-                current = lake.committed_versions(alerts.sparkSession, f"{out}/current-trends")
-                version = newest.strftime("%Y%m%dT%H%M%S")
-                if not current or version >= current[-1].split(".")[0]:
-                    snap = alerts.where(F.col("window_end") == F.lit(newest))
-                    lake.replace_snapshot(snap, f"{out}/current-trends", version)
-            record_batch(alerts.sparkSession, out, batch_id, PROCESSOR, alerts.count(), time.monotonic() - started)
-        finally:
-            alerts.unpersist()
+        folder = f"{out}/alerts/batch={batch_id}"
+        with passing_results(spark):
+            closed_alerts(batch, batch_id).write.mode("overwrite").parquet(folder)
+        alerts = spark.read.schema(schemas.ALERT_SCHEMA).parquet(folder)
+        messages.publish_alerts(alerts).write.mode("overwrite").json(
+            f"{out}/alert-topic/batch={batch_id}")
+        (alerts.withColumn("window_date", F.to_date("window_start"))
+         .withColumn("batch", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("window_date", "batch").parquet(f"{out}/lake"))
+        newest = alerts.agg(F.max("window_end").alias("e")).first()["e"]
+        if newest is not None:
+            current = lake.committed_versions(spark, f"{out}/current-trends")
+            version = newest.strftime("%Y%m%dT%H%M%S")
+            if not current or version >= current[-1].split(".")[0]:
+                snap = alerts.where(F.col("window_end") == F.lit(newest))
+                lake.replace_snapshot(snap, f"{out}/current-trends", version)
+        record_batch(spark, out, batch_id, PROCESSOR, alerts.count(), time.monotonic() - started)
 
     writer = (changes.writeStream.outputMode("append").foreachBatch(emit)
               .option("checkpointLocation", checkpoint))
-    return _start(writer, trigger)
+    return _start(spark, writer, trigger)
 
 
 def read_stream_alerts(spark: SparkSession, out: str) -> DataFrame:
@@ -136,7 +154,7 @@ def dedupe_stream(feed: DataFrame, out: str, checkpoint: str,
     passed = sf.accepted_posts(feed).select(*schemas.FEED_COLUMNS)
     writer = (passed.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", out))
-    return _start(writer, trigger)
+    return _start(feed.sparkSession, writer, trigger)
 
 
 def consume_stream(message_stream: DataFrame, out: str, checkpoint: str,
@@ -155,7 +173,7 @@ def consume_stream(message_stream: DataFrame, out: str, checkpoint: str,
             decoded.unpersist()
 
     writer = message_stream.writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint)
-    return _start(writer, trigger)
+    return _start(message_stream.sparkSession, writer, trigger)
 
 
 def producer_stream(feed: DataFrame, out: str, checkpoint: str,
@@ -172,7 +190,8 @@ def producer_stream(feed: DataFrame, out: str, checkpoint: str,
         started = time.monotonic()
         batch.persist()
         try:
-            batch.where("not read").select("key", "value").write.mode("overwrite").json(f"{out}/post-topic/batch={batch_id}")
+            batch.where("not read").select("key", "value").write.mode("overwrite").json(
+                f"{out}/post-topic/batch={batch_id}")
             items = batch.where("read").count()
             if items:
                 record_batch(batch.sparkSession, out, batch_id, PRODUCER, items, time.monotonic() - started)
@@ -181,7 +200,7 @@ def producer_stream(feed: DataFrame, out: str, checkpoint: str,
 
     writer = (published.unionByName(markers).writeStream.outputMode("append").foreachBatch(emit)
               .option("checkpointLocation", checkpoint))
-    return _start(writer, trigger)
+    return _start(feed.sparkSession, writer, trigger)
 
 
 def archive_stream(feed: DataFrame, out: str, checkpoint: str,
@@ -192,7 +211,7 @@ def archive_stream(feed: DataFrame, out: str, checkpoint: str,
     dated = conformed.withColumn("event_date", F.to_date("created_at"))
     writer = (dated.writeStream.format("parquet").outputMode("append").partitionBy("event_date")
               .option("checkpointLocation", checkpoint).option("path", out))
-    return _start(writer, trigger)
+    return _start(feed.sparkSession, writer, trigger)
 
 
 def throughput_stream(feed: DataFrame, out: str, checkpoint: str,
@@ -204,7 +223,7 @@ def throughput_stream(feed: DataFrame, out: str, checkpoint: str,
               .select(F.col("w.start").alias("interval_start"), "posts_processed"))
     writer = (hourly.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", out))
-    return _start(writer, trigger)
+    return _start(feed.sparkSession, writer, trigger)
 
 
 def with_running_total(hourly: DataFrame) -> DataFrame:
@@ -231,12 +250,12 @@ def message_rejects_stream(message_stream: DataFrame, out: str, checkpoint: str,
                .select("partition", "offset", "key", "raw", "reason"))
     writer = (rejects.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", out))
-    return _start(writer, trigger)
+    return _start(message_stream.sparkSession, writer, trigger)
 
 
 def hashtag_alerts_stream(feed: DataFrame, cfg: TrendConfig, out: str, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
     """Rising hashtags per closed window, counting tagged posts, written like keyword alerts."""
     from trendwise.operators.extract import hashtag_occurrences
-    return alerts_stream(sf.accepted_posts(feed), [], cfg, out, checkpoint, trigger=trigger,
+    return alerts_stream(sf.accepted_posts(feed.select(*WINDOW_COLUMNS)), [], cfg, out, checkpoint, trigger=trigger,
                          occurrences=hashtag_occurrences)
