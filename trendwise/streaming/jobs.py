@@ -191,7 +191,7 @@ def producer_stream(feed: DataFrame, out: str, checkpoint: str,
         batch.persist()
         try:
             batch.where("not read").select("key", "value").write.mode("overwrite").json(
-                f"{out}/post-topic/batch={batch_id}")
+                f"{out}/post-topic/batch={batch_id}", compression="gzip")
             items = batch.where("read").count()
             if items:
                 record_batch(batch.sparkSession, out, batch_id, PRODUCER, items, time.monotonic() - started)
