@@ -44,3 +44,9 @@ def test_stream_state_has_bounded_partitions(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", configured)
     assert len([p for p in os.listdir(f"{tmp_path}/checkpoint/state/0") if p.isdigit()]) == 64
+
+
+def test_small_partitions_bound_the_memory_of_keyword_rows(spark):
+    spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    Inputs(spark, "")
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
