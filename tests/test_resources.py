@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import os
+from bisect import bisect_left
 from datetime import datetime, timedelta
 
+from pyspark.sql import functions as F
+
 from trendwise import schemas
 from trendwise.config import TrendConfig
 from trendwise.plans.inputs import Inputs
 from trendwise.session import shared_root
 from trendwise.streaming import feed as sf, jobs
+from trendwise.streaming.late import cuts_below
 
 START = datetime(2026, 3, 2)
 
@@ -46,6 +50,15 @@ def test_stream_state_has_bounded_partitions(spark, tmp_path):
     assert len([p for p in os.listdir(f"{tmp_path}/checkpoint/state/0") if p.isdigit()]) == 64
 
 
+def test_cuts_below_counts_like_a_search(spark):
+    cuts = [3 * i for i in range(1000)]
+    values = [-1, 0, 1, 92, 93, 94, 95, 96, 97, 2996, 2997, 2998, 10_000]
+    rows = spark.createDataFrame([(v,) for v in values], "v long")
+    found = rows.select("v", cuts_below(F.col("v"), cuts).alias("n"), cuts_below(F.col("v"), None).alias("none")).collect()
+    assert {r.v: r.n for r in found} == {v: bisect_left(cuts, v) for v in values}
+    assert {r.none for r in found} == {0}
+
+
 def test_small_partitions_bound_the_memory_of_keyword_rows(spark):
     spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     Inputs(spark, "")

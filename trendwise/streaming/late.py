@@ -4,10 +4,22 @@ from __future__ import annotations
 
 from collections import Counter
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def cuts_below(value: Column, cuts: list[int] | None, step: int = 32) -> Column:
+    """Number of distinct ``cuts`` below the value.
+
+    Every ``step``-th cut is compared first and then only those that follow the
+    last one passed, so a row meets a few dozen cuts instead of all.
+    """
+    ordered = [F.lit(int(c)) for c in sorted(set(cuts or []))]
+    coarse, fine = (F.array(*some).cast("array<long>") for some in (ordered[step - 1::step], ordered))
+    passed = F.lit(step) * F.size(F.filter(coarse, lambda c: c < value))
+    return passed + F.size(F.filter(F.slice(fine, passed + 1, step), lambda c: c < value))
+
+
 def late_rows(feed: DataFrame, delay_us: int = 300_000_000, buckets: int = 1000) -> DataFrame:
     """One row per arrival (ingested_at, seq) with its copies ``n`` and ``late``.
 
@@ -30,15 +42,11 @@ def late_rows(feed: DataFrame, delay_us: int = 300_000_000, buckets: int = 1000)
     times, seqs = arrivals.agg(F.percentile_approx(us, probs, 10_000), F.percentile_approx("seq", probs, 10_000)).first()
     crowded = [t for t, n in Counter(times or []).items() if n > 1]
 
-    def place(value, cuts):
-        cut_array = F.array(*[F.lit(int(c)) for c in sorted(set(cuts or []))]).cast("array<long>")
-        return F.size(F.filter(cut_array, lambda c: c < value))
-
     # A crowded time is itself a cut, so it is the last one of its range.
     alone = F.coalesce(us.isin(crowded), F.lit(False))
     keyed = arrivals.withColumn("_b", F.struct(
-        place(us, times).alias("time"), alone.cast("int").alias("alone"),
-        F.when(alone, place(F.col("seq"), seqs)).otherwise(0).alias("seq")))
+        cuts_below(us, times).alias("time"), alone.cast("int").alias("alone"),
+        F.when(alone, cuts_below(F.col("seq"), seqs)).otherwise(0).alias("seq")))
     inside = Window.partitionBy("_b").orderBy("ingested_at", "seq").rowsBetween(
         Window.unboundedPreceding, -1)
     keyed = keyed.withColumn("_prev_in", F.max("created_at").over(inside))
