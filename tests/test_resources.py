@@ -12,6 +12,7 @@ from trendwise import schemas
 from trendwise.config import TrendConfig
 from trendwise.plans.inputs import Inputs
 from trendwise.session import shared_root
+from trendwise.sources import lake
 from trendwise.streaming import feed as sf, jobs
 from trendwise.streaming.late import cuts_below
 
@@ -50,6 +51,19 @@ def test_stream_state_has_bounded_partitions(spark, tmp_path):
     assert len([p for p in os.listdir(f"{tmp_path}/checkpoint/state/0") if p.isdigit()]) == 64
 
 
+def test_lake_rows_are_computed_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(i):
+        seen.add(1)
+        return i, START + timedelta(hours=i)
+
+    rows = spark.sparkContext.parallelize(range(100), 4).map(counted).toDF("id long, at timestamp")
+    lake.write_lake(rows, f"{tmp_path}/lake", "at", "day")
+    assert spark.read.parquet(f"{tmp_path}/lake").count() == 100
+    assert seen.value == 100
+
+
 def test_cuts_below_counts_like_a_search(spark):
     cuts = [3 * i for i in range(1000)]
     values = [-1, 0, 1, 92, 93, 94, 95, 96, 97, 2996, 2997, 2998, 10_000]

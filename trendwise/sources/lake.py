@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from trendwise import schemas
 from trendwise.config import micros
 from trendwise.functions.time import ts_lit
-from trendwise.session import stored
+from trendwise.session import passing_results, stored
 
 
 def write_lake(df: DataFrame, path: str, time_col: str, partition_col: str) -> None:
@@ -32,19 +32,20 @@ def write_lake(df: DataFrame, path: str, time_col: str, partition_col: str) -> N
     the lake has any. Rows are range partitioned on (date, time) before the
     write: each task writes few files, a busy date is split over several tasks
     instead of one, and files hold narrow time ranges, so row-group statistics
-    prune time filters well.
+    prune time filters well. The ranges are found in a first pass over the rows,
+    which are stored for it rather than computed twice.
     """
-    dated = df.withColumn(partition_col, F.to_date(F.col(time_col)))
     spark = df.sparkSession
-    if committed_versions(spark, f"{path.rstrip('/')}/{REVISIONS}"):
-        dated = stored(dated, "dated-rows")
-        dates = [r[0] for r in dated.select(partition_col).distinct().collect()]        # at most the dates written
-        held = lake_files(spark, path, dated.schema).where(F.col(partition_col).isin(dates)).select("file")
-        return add_revision(dated, path, held, time_col, partition_col)
-    (dated.repartitionByRange(partition_col, time_col)
-     .sortWithinPartitions(partition_col, time_col)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+    with passing_results(spark):
+        dated = stored(df.withColumn(partition_col, F.to_date(F.col(time_col))), "dated-rows")
+        if committed_versions(spark, f"{path.rstrip('/')}/{REVISIONS}"):
+            dates = [r[0] for r in dated.select(partition_col).distinct().collect()]        # at most the dates written
+            held = lake_files(spark, path, dated.schema).where(F.col(partition_col).isin(dates)).select("file")
+            return add_revision(dated, path, held, time_col, partition_col)
+        (dated.repartitionByRange(partition_col, time_col)
+         .sortWithinPartitions(partition_col, time_col)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_col).parquet(path))
 
 
 REVISIONS = "_revisions"
