@@ -15,6 +15,7 @@ from trendwise.session import shared_root
 from trendwise.sources import lake
 from trendwise.streaming import feed as sf, jobs
 from trendwise.streaming.late import cuts_below
+from trendwise.streaming.open_windows import POST_COLUMNS
 
 START = datetime(2026, 3, 2)
 
@@ -77,3 +78,11 @@ def test_small_partitions_bound_the_memory_of_keyword_rows(spark):
     spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     Inputs(spark, "")
     assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
+
+
+def test_message_posts_carry_only_the_columns_asked_for(spark, tmp_path):
+    spark.createDataFrame([], schemas.MESSAGE_SCHEMA).write.parquet(f"{tmp_path}/topic")
+    source = sf.read_message_stream(spark, f"{tmp_path}/topic")
+    posts = jobs.message_posts(source, columns=POST_COLUMNS)
+    assert posts.columns == POST_COLUMNS
+    assert "hashtags" not in posts._jdf.queryExecution().analyzed().toString().split("MapInArrow")[1]

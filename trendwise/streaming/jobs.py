@@ -233,14 +233,14 @@ def with_running_total(hourly: DataFrame) -> DataFrame:
 
 
 def message_posts(message_stream: DataFrame, skew_seconds: int = 300,
-                  watermark: str = sf.WATERMARK) -> DataFrame:
+                  watermark: str = sf.WATERMARK, columns: list[str] = schemas.POST_COLUMNS) -> DataFrame:
     """Decoded posts from a post topic stream: clock checked against the broker
     time, watermarked, first message per uri only."""
     decoded = messages.decode_posts(message_stream).where(F.col("reason").isNull())
     limit = F.col("timestamp") + F.expr(f"make_dt_interval(0, 0, 0, {skew_seconds})")
     sane = decoded.where(F.col("created_at") <= limit)
     arrival = ["timestamp", "partition", "offset"]
-    return sf.first_arrivals(sane.select(*schemas.POST_COLUMNS, *arrival), arrival, watermark).select(*schemas.POST_COLUMNS)
+    return sf.first_arrivals(sane.select(*columns, *arrival), arrival, watermark).select(*columns)
 
 
 def message_rejects_stream(message_stream: DataFrame, out: str, checkpoint: str,

@@ -17,6 +17,7 @@ from trendwise.session import apply_runtime_defaults, work_path
 from trendwise.sources import lake
 from trendwise.streaming import feed as sf
 from trendwise.streaming import jobs
+from trendwise.streaming.open_windows import POST_COLUMNS
 from trendwise.streaming.service_metrics import read_records, service_totals
 
 SLIDING = TrendConfig()
@@ -135,7 +136,7 @@ def _process(spark: SparkSession, base: str) -> str:
     source = sf.read_message_stream(spark, sf.table_stream_path(base, "post_messages"))
     sf.run_to_end(jobs.message_rejects_stream(source, f"{root}/rejects", f"{root}/checkpoint-rejects"))
     source = sf.read_message_stream(spark, sf.table_stream_path(base, "post_messages"))
-    q = jobs.alerts_stream(jobs.message_posts(source), Inputs(spark, base).stopwords, DEFAULT_TRENDS,
+    q = jobs.alerts_stream(jobs.message_posts(source, columns=POST_COLUMNS), Inputs(spark, base).stopwords, DEFAULT_TRENDS,
                            root, f"{root}/checkpoint")
     sf.run_to_end(q)
     return root
