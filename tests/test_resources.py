@@ -80,6 +80,20 @@ def test_small_partitions_bound_the_memory_of_keyword_rows(spark):
     assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
 
 
+def test_large_shuffles_get_more_partitions_than_configured(spark):
+    configured = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    try:
+        Inputs(spark, "")
+        noise = spark.range(0, 1_000_000, 1, 4).select("id", F.sha2(F.col("id").cast("string"), 512).alias("noise"))
+        dealt = noise.repartition("id").select(F.spark_partition_id().alias("p"), "noise")
+        sizes = [r["count"] for r in dealt.groupBy("p").count().collect()]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", configured)
+    assert sum(sizes) == 1_000_000
+    assert len(sizes) > 2
+
+
 def test_message_posts_carry_only_the_columns_asked_for(spark, tmp_path):
     spark.createDataFrame([], schemas.MESSAGE_SCHEMA).write.parquet(f"{tmp_path}/topic")
     source = sf.read_message_stream(spark, f"{tmp_path}/topic")
