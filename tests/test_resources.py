@@ -94,6 +94,16 @@ def test_large_shuffles_get_more_partitions_than_configured(spark):
     assert len(sizes) > 2
 
 
+def test_keywords_and_phrases_share_one_deduplication(spark, tmp_path):
+    _feed(spark, f"{tmp_path}/post_feed.parquet")
+    spark.createDataFrame([("en", "the")], schemas.STOPWORD_SCHEMA).write.parquet(f"{tmp_path}/stopwords.parquet")
+    occ = Inputs(spark, str(tmp_path)).phrase_occurrences
+    found = {r.normalized_keyword for r in occ.collect()}
+    assert found == {"eclipse", "tonight", "eclipse tonight"}
+    final = occ._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "ReusedExchange" in final
+
+
 def test_message_posts_carry_only_the_columns_asked_for(spark, tmp_path):
     spark.createDataFrame([], schemas.MESSAGE_SCHEMA).write.parquet(f"{tmp_path}/topic")
     source = sf.read_message_stream(spark, f"{tmp_path}/topic")
